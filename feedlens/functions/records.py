@@ -79,3 +79,8 @@ def slim_post(msg: Column) -> Column:
         msg["filter_level"].alias("filter_level"),
         F.struct(*[msg["user"][f.name].alias(f.name) for f in schemas.USER.fields]).alias("user"),
     )
+
+
+def parse_flight(value) -> Column:
+    """A flight record parsed from one JSON text line (see ``parse_json``)."""
+    return parse_json(value, schemas.FLIGHT)

@@ -1,0 +1,72 @@
+"""Bounded-memory summaries: frequent items and size-checked joins of small tables.
+
+Frequent items use Misra-Gries summaries, which are mergeable (Agarwal et al., "Mergeable
+Summaries", PODS 2012). Each task folds its Arrow batches into at most ``counters`` counters: the
+batch's exact counts are added, then every counter is lowered by the (counters+1)-th largest value
+and non-positive ones are dropped. Each lowering takes at least ``counters + 1`` units of mass from
+distinct items, so a task that saw n items under-counts any item by at most n / (counters + 1).
+The per-task summaries (at most ``counters`` rows each) are then summed by a hash aggregate, so the
+total error is at most N / (counters + 1), whatever the skew, and no task ever holds more than one
+batch plus ``counters`` entries.
+
+Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``) and quantiles its
+Greenwald-Khanna summary (``percentile_approx``); both are built-in partial aggregates.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from feedlens.operators import counts
+
+DEFAULT_COUNTERS = 2000
+
+
+def _reduce(summary: pd.Series, counters: int) -> pd.Series:
+    if len(summary) <= counters:
+        return summary
+    cut = summary.nlargest(counters + 1).iloc[-1]
+    lowered = summary - cut
+    return lowered[lowered > 0]
+
+
+def misra_gries(key: str, counters: int):
+    """A ``mapInPandas`` function folding one task's rows into a Misra-Gries summary."""
+
+    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        summary = pd.Series(dtype="int64")
+        for batch in batches:
+            exact = batch[key].value_counts(dropna=True)
+            summary = _reduce(summary.add(exact, fill_value=0).astype("int64"), counters)
+        yield pd.DataFrame({key: summary.index.astype(object), "count": summary.values.astype("int64")})
+
+    return fold
+
+
+def heavy_hitters(
+    df: DataFrame, key: str, k: int = 10, counters: int = DEFAULT_COUNTERS, name: str = "count"
+) -> DataFrame:
+    """The k items with the highest estimated counts (estimates never exceed the true count).
+
+    Nulls are not counted. Each estimate is within N / (counters + 1) of the exact count, N being
+    the number of non-null items.
+    """
+    schema = T.StructType([T.StructField(key, T.StringType()), T.StructField("count", T.LongType())])
+    partial = df.select(F.col(key).cast("string").alias(key)).mapInPandas(misra_gries(key, counters), schema)
+    merged = partial.groupBy(key).agg(F.sum("count").cast("bigint").alias(name))
+    return counts.top_k(merged, key, k, name=name)
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` with a broadcast hint when it proves to hold at most ``max_rows`` rows.
+
+    The row count is bounded with a limited count, so a large side is never broadcast; without the
+    hint Spark plans a shuffle join (or AQE picks a broadcast from runtime sizes).
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
