@@ -18,7 +18,10 @@ from feedlens.sources import read_table
 from feedlens.streaming import run
 
 PARTITIONS = ["year", "month", "day", "hour"]
-ARCHIVE_FIELDS = ["created_at", "source", "filter_level", "user", "retweeted_status", "in_reply_to_screen_name"]
+ARCHIVE_FIELDS = [
+    "created_at", "source", "lang", "filter_level", "user", "retweeted_status", "in_reply_to_screen_name"
+]
+SLIM_FIELDS = [f.name for f in schemas.POST.fields]
 # The archive as text files: one JSON line per record, partition folders read as strings.
 ARCHIVE_READ = T.StructType([T.StructField("value", T.StringType())] + list(schemas.ARCHIVE_PARTITIONS.fields))
 
@@ -36,7 +39,7 @@ def archive_rows(p: DataFrame, keywords: str | None = "", tz: str = "UTC") -> Da
     return kept.select(
         "delivery_id",
         *records.hour_parts(ts, tz),
-        records.to_json_lines(records.slim_post(F.struct(*[F.col(f.name) for f in schemas.POST_MESSAGE.fields])))
+        records.to_json_lines(records.slim_post(F.struct(*SLIM_FIELDS)))
         .alias("record"),
     )
 

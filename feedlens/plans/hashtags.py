@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions import records
 from feedlens.functions import text as text_fn
-from feedlens.operators import counts, posts as post_ops, windows
+from feedlens.operators import counts, posts as post_ops, sketches, windows
 from feedlens.sources import read_table
 
 
@@ -110,9 +110,29 @@ def distinct_users(p: DataFrame) -> DataFrame:
     occ = p.select(F.col("user.id").alias("user_id"), F.explode(text_fn.trending_tokens("text")).alias("hashtag"))
     # Deduplicate (token, user) first: the distinct count then shuffles each pair once, and a hot
     # token's rows are pre-reduced on the map side.
-    pairs = occ.groupBy("hashtag", "user_id").agg()
+    pairs = occ.groupBy("hashtag", "user_id").agg(F.count(F.lit(1)).alias("n"))
     return pairs.groupBy("hashtag").agg(F.count("user_id").alias("users"))
 
 
 def hashtag_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_users(load_posts(spark, data_dir, ["user"]))
+
+
+def distinct_users_approx(p: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """HyperLogLog++ estimate of distinct non-null authors per trending token.
+
+    Each task keeps one fixed-size sketch per token and the sketches are merged after the shuffle, so
+    memory per token is bounded whatever the number of its users.
+    """
+    occ = p.select(F.col("user.id").alias("user_id"), F.explode(text_fn.trending_tokens("text")).alias("hashtag"))
+    return occ.groupBy("hashtag").agg(F.approx_count_distinct("user_id", rsd).cast("bigint").alias("users"))
+
+
+def hashtag_distinct_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return distinct_users_approx(load_posts(spark, data_dir, ["user"]))
+
+
+def top_hashtags_approx(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k most used tokens from mergeable Misra-Gries summaries (error at most N / 2001 per count)."""
+    occ = load_posts(spark, data_dir, []).select(F.explode(text_fn.trending_tokens("text")).alias("hashtag"))
+    return sketches.heavy_hitters(occ, "hashtag", k)
