@@ -219,3 +219,44 @@ def velocity_stats(el: DataFrame) -> DataFrame:
 
 def velocity_stats_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return velocity_stats(load_elements(spark, data_dir).select("country", "velocity"))
+
+
+# Reference SQL (DuckDB dialect) stating what the flight jobs return, used by the tests.
+ELEMENTS_SQL = """
+SELECT poll_id, polled_at, s.icao24, s.callsign, s.origin_country AS country, s.longitude, s.latitude,
+       s.velocity, s.vertical_rate, s.on_ground
+FROM (SELECT poll_id, polled_at, unnest(states) AS s FROM flight_polls)
+"""
+
+FLIGHT_RECORDS_SQL = ELEMENTS_SQL
+
+AIRCRAFT_BY_COUNTRY_SQL = f"""
+SELECT country, count(DISTINCT icao24) AS aircraft, count(*) AS observations FROM ({ELEMENTS_SQL}) GROUP BY country
+"""
+
+VELOCITY_STATS_BY_COUNTRY_SQL = f"""
+SELECT country, count(*) AS observations, avg(velocity) AS avg_velocity, max(velocity) AS max_velocity
+FROM ({ELEMENTS_SQL}) WHERE velocity IS NOT NULL AND NOT isnan(velocity) GROUP BY country
+"""
+
+FLIGHT_TRACKS_SQL = f"""
+SELECT icao24, list({{'polled_at': polled_at, 'latitude': latitude, 'longitude': longitude}}
+                    ORDER BY polled_at, poll_id, latitude, longitude) AS points
+FROM ({ELEMENTS_SQL}) WHERE icao24 IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL
+GROUP BY icao24
+"""
+
+CLIMB_TRANSITIONS_SQL = f"""
+SELECT prev_state AS from_state, state AS to_state, count(*) AS transitions FROM (
+    SELECT polled_at, state,
+           lag(polled_at) OVER w AS prev_at, lag(state) OVER w AS prev_state
+    FROM (
+        SELECT icao24, polled_at, poll_id,
+               (CASE WHEN vertical_rate = 0 THEN 0 WHEN vertical_rate > 0 OR isnan(vertical_rate) THEN 1
+                     ELSE -1 END)::INT AS state
+        FROM ({ELEMENTS_SQL}) WHERE icao24 IS NOT NULL AND vertical_rate IS NOT NULL
+    )
+    WINDOW w AS (PARTITION BY icao24 ORDER BY polled_at, poll_id)
+) WHERE prev_at IS NOT NULL AND prev_at <> polled_at
+GROUP BY from_state, to_state
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from feedlens.functions import records
 from feedlens.functions import text as text_fn
 from feedlens.operators import counts, posts as post_ops, sketches, windows
+from feedlens.plans.posts import POSTS_SQL
 from feedlens.sources import read_table
 
 
@@ -136,3 +137,38 @@ def top_hashtags_approx(spark: SparkSession, data_dir: str, k: int = 10) -> Data
     """The k most used tokens from mergeable Misra-Gries summaries (error at most N / 2001 per count)."""
     occ = load_posts(spark, data_dir, []).select(F.explode(text_fn.trending_tokens("text")).alias("hashtag"))
     return sketches.heavy_hitters(occ, "hashtag", k)
+
+
+# Reference SQL (DuckDB dialect) stating what the hashtag jobs return, used by the tests.
+TRENDING_TOKENS_SQL = (
+    "list_filter(regexp_extract_all(text, '[A-Za-z0-9#_]+'), lambda t: regexp_matches(t, '#[A-Za-z0-9_]'))"
+)
+
+HASHTAG_COUNTS_SQL = f"""
+SELECT hashtag, count(*) AS count
+FROM (SELECT unnest({TRENDING_TOKENS_SQL}) AS hashtag FROM ({POSTS_SQL}))
+GROUP BY hashtag
+"""
+
+TRENDING_HASHTAGS_SQL = f"{HASHTAG_COUNTS_SQL} ORDER BY count DESC, hashtag LIMIT 10"
+
+HASHTAG_DISTINCT_USERS_SQL = f"""
+SELECT hashtag, count(DISTINCT user_id) AS users
+FROM (SELECT user_id, unnest({TRENDING_TOKENS_SQL}) AS hashtag FROM ({POSTS_SQL}))
+GROUP BY hashtag
+"""
+
+HOURLY_TOP_HASHTAGS_SQL = f"""
+SELECT hour, hashtag, count, rank::INT AS rank FROM (
+    SELECT hour, hashtag, count,
+           row_number() OVER (PARTITION BY hour ORDER BY count DESC, hashtag) AS rank
+    FROM (
+        SELECT hour, hashtag, count(*) AS count FROM (
+            SELECT date_trunc('hour', try_strptime(substr(json_extract_string(value, '$.created_at'), 5),
+                                                   '%b %d %H:%M:%S %z %Y'))::TIMESTAMP AS hour,
+                   unnest({TRENDING_TOKENS_SQL}) AS hashtag
+            FROM ({POSTS_SQL})
+        ) WHERE hour IS NOT NULL GROUP BY hour, hashtag
+    )
+) WHERE rank <= 10
+"""

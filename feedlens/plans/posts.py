@@ -267,3 +267,73 @@ def clean_post_text(spark: SparkSession, data_dir: str) -> DataFrame:
         text_fn.clean_text("text").alias("clean_text"),
         text_fn.clean_text("text", urls_first=True).alias("clean_text_urls_first"),
     )
+
+
+# Reference SQL (DuckDB dialect) stating what the post jobs return, used by the tests. A post is a
+# feed row whose body is a JSON object with an integer id and a string text.
+POSTS_SQL = """
+SELECT delivery_id, received_at, value,
+       TRY_CAST(json_extract(j, '$.id') AS BIGINT) AS id,
+       json_extract_string(j, '$.text') AS text,
+       json_extract_string(j, '$.lang') AS lang,
+       json_extract_string(j, '$.source') AS source,
+       json_extract_string(j, '$.timestamp_ms') AS timestamp_ms,
+       TRY_CAST(json_extract(j, '$.user.id') AS BIGINT) AS user_id,
+       TRY_CAST(json_extract(j, '$.user.followers_count') AS BIGINT) AS followers_count,
+       TRY_CAST(json_extract(j, '$.retweeted_status.id') AS BIGINT) AS reposted_id,
+       coalesce(json_type(j, '$.retweeted_status'), 'NULL') = 'NULL'
+           AND coalesce(json_type(j, '$.in_reply_to_screen_name'), 'NULL') = 'NULL' AS is_original
+FROM (SELECT *, CASE WHEN json_valid(value) THEN value END AS j FROM post_feed)
+WHERE json_type(j) = 'OBJECT' AND json_type(j, '$.id') IN ('BIGINT', 'UBIGINT')
+  AND json_type(j, '$.text') = 'VARCHAR'
+"""
+
+POSTS_BY_LANGUAGE_SQL = f"SELECT lang, count(*) AS posts FROM ({POSTS_SQL}) GROUP BY lang"
+
+TOP_POSTERS_SQL = f"""
+SELECT user_id, count(DISTINCT id) AS posts FROM ({POSTS_SQL}) WHERE user_id IS NOT NULL
+GROUP BY user_id ORDER BY posts DESC, user_id LIMIT 10
+"""
+
+MENTION_COUNTS_SQL = f"""
+SELECT name, count(*) AS mentions
+FROM (SELECT unnest(regexp_extract_all(text, '@([A-Za-z0-9_]+)', 1)) AS name FROM ({POSTS_SQL}))
+GROUP BY name
+"""
+
+MOST_REPOSTED_SQL = f"""
+SELECT reposted_id, count(DISTINCT id) AS reposts FROM ({POSTS_SQL}) WHERE reposted_id IS NOT NULL
+GROUP BY reposted_id ORDER BY reposts DESC, reposted_id LIMIT 10
+"""
+
+SOURCE_APP_COUNTS_SQL = f"""
+SELECT CASE WHEN regexp_matches(source, '^[^>]*>[^<]*<') THEN regexp_extract(source, '^[^>]*>([^<]*)<', 1) END AS app,
+       count(*) AS posts
+FROM ({POSTS_SQL}) GROUP BY app
+"""
+
+TEXT_LENGTH_BY_LANGUAGE_SQL = f"""
+SELECT lang, count(*) AS posts, avg(length(text)) AS avg_chars, max(length(text))::INT AS max_chars
+FROM ({POSTS_SQL}) GROUP BY lang
+"""
+
+DEDUPE_POSTS_SQL = f"""
+SELECT id, arg_min(delivery_id, (received_at, delivery_id)) AS delivery_id,
+       min(received_at) AS received_at, count(*) AS deliveries
+FROM ({POSTS_SQL}) GROUP BY id
+"""
+
+ORIGINAL_POSTS_SQL = f"SELECT delivery_id, id, text FROM ({POSTS_SQL}) WHERE is_original"
+
+QUARANTINE_MALFORMED_POSTS_SQL = (
+    "SELECT delivery_id, received_at, value FROM post_feed WHERE NOT coalesce(json_valid(value), false)"
+)
+
+CAP_FIRST_POSTS_SQL = f"""
+SELECT delivery_id, id FROM ({POSTS_SQL}) WHERE is_original ORDER BY received_at, delivery_id LIMIT 200
+"""
+
+BATCH_VOLUME_SQL = """
+SELECT time_bucket(INTERVAL 5 SECOND, received_at) AS interval_start, count(*) AS messages
+FROM post_feed GROUP BY interval_start
+"""

@@ -90,3 +90,29 @@ def top_words_approx(spark: SparkSession, data_dir: str, k: int = 10) -> DataFra
     """Frequent words from mergeable Misra-Gries summaries (error at most N / 2001 per count)."""
     w = words(load_lines(spark, data_dir), None)
     return sketches.heavy_hitters(w, "word", k)
+
+
+# Reference SQL (DuckDB dialect) stating what the word jobs return, used by the tests.
+WORD_PIECES_SQL = "SELECT line_id, received_at, unnest(string_split(value, ' ')) AS word FROM text_lines"
+
+WORD_COUNTS_SQL = f"SELECT word, count(*) AS count FROM ({WORD_PIECES_SQL}) GROUP BY word"
+
+TOP_WORDS_SQL = f"{WORD_COUNTS_SQL} ORDER BY count DESC, word LIMIT 10"
+
+FREQUENT_PREFIXED_WORDS_SQL = (
+    f"SELECT word, count(*) AS count FROM ({WORD_PIECES_SQL}) WHERE starts_with(word, 'A') "
+    "GROUP BY word HAVING count(*) > 5"
+)
+
+LONG_WORDS_SQL = f"SELECT word, received_at AS timestamp FROM ({WORD_PIECES_SQL}) WHERE length(word) > 3"
+
+WORD_FEED_SQL = f"SELECT word FROM ({WORD_PIECES_SQL})"
+
+WORD_WINDOW_COUNTS_SQL = f"""
+SELECT s AS window_start, s + INTERVAL 10 SECOND AS window_end, word, count(*) AS count
+FROM (
+    SELECT word, time_bucket(INTERVAL 5 SECOND, received_at) - INTERVAL 5 SECOND * k AS s
+    FROM ({WORD_PIECES_SQL}), (VALUES (0), (1)) AS t(k)
+)
+GROUP BY s, word
+"""
