@@ -4,7 +4,9 @@ merges, feed profiling (languages, posters, mentions, reposts, apps, domains, le
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions import records
@@ -64,27 +66,31 @@ def original_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_matches(p: DataFrame, rules: DataFrame) -> DataFrame:
     """(rule, delivery) pairs where the post matches one of the rule's keywords.
 
-    Rules are a small configuration table (checked), compiled into one match expression per rule;
-    each post is tested against all rules in a single pass, with no join and no shuffle.
+    Rules are a small configuration table (checked). Spark parses each rule's keyword list into
+    lower-cased words, and the words are compiled into plain ``array_contains`` tests, one OR per
+    rule and one AND per keyword; each post is tested against all rules in a single code-generated
+    pass, with no join and no shuffle.
     """
-    compiled = [
-        (r["rule_id"], r["keywords"])
-        for r in tables.collect_small(rules.select("rule_id", "keywords"), "track_rules")
-    ]
+    parsed = rules.select(
+        "rule_id",
+        F.transform(post_ops.parse_keywords(F.col("keywords")), lambda k: text_fn.blank_tokens(k)).alias("words"),
+    )
+    compiled = [(r["rule_id"], r["words"]) for r in tables.collect_small(parsed, "track_rules")]
     if not compiled:
         return p.select(F.lit(None).cast("bigint").alias("rule_id"), "delivery_id").limit(0)
-    tokens = text_fn.blank_tokens("text")
-    hits = F.array(
-        *[
-            F.when(
-                post_ops.keyword_match(F.col("_tokens"), post_ops.parse_keywords(F.lit(kw).cast("string"))),
-                F.lit(rule_id).cast("bigint"),
-            )
-            for rule_id, kw in compiled
-        ]
-    )
+    tokens = F.col("_tokens")
+
+    def matches(items) -> Column:
+        if not items:
+            return F.lit(True)
+        return reduce(
+            lambda a, b: a | b,
+            [reduce(lambda a, b: a & b, [F.array_contains(tokens, F.lit(w)) for w in words]) for words in items],
+        )
+
+    hits = F.array(*[F.when(matches(items), F.lit(rule_id).cast("bigint")) for rule_id, items in compiled])
     return (
-        p.select("delivery_id", tokens.alias("_tokens"))
+        p.select("delivery_id", text_fn.blank_tokens("text").alias("_tokens"))
         .select(F.explode(F.filter(hits, lambda h: h.isNotNull())).alias("rule_id"), "delivery_id")
     )
 

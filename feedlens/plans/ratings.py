@@ -140,6 +140,13 @@ def predict(posts: DataFrame, model: DataFrame) -> DataFrame:
 
 
 def sentiment_bayes_predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    posts = english_post_tokens(spark, data_dir)
-    model = train(posts, consensus(load_ratings(spark, data_dir)))
+    """Train on the rated English posts, then label every English post.
+
+    The tokenised posts and the model are each written once below the shared folder and read back:
+    training and prediction both read the posts, and the small driver-side steps (label totals,
+    vocabulary size, broadcast check) would otherwise parse the whole feed again each time. The
+    written copies also cut the lineage, so a lost executor recomputes from files, not the feed.
+    """
+    posts = tables.write_version(spark, english_post_tokens(spark, data_dir), "english_post_tokens")
+    model = tables.write_version(spark, train(posts, consensus(load_ratings(spark, data_dir))), "sentiment_bayes_model")
     return predict(posts, model)
