@@ -4,8 +4,9 @@ A text is lower-cased and cut into tokens, the maximal runs of ``a-z`` and apost
 lexicon role is ``term`` is a hit with the word's polarity (-1..1) and subjectivity (0..1). An
 intensifier right before a hit multiplies both by its factor, clamped to their ranges; a negator
 right before the hit, or right before its intensifier, multiplies the polarity by -0.5. A text
-scores the mean over its hits, 0 and 0 without hits. Arithmetic is decimal, so the label (negative
-below 0, positive above 0, else neutral) is judged exactly.
+scores the mean over its hits, 0 and 0 without hits. A missing term score counts as 0 and a missing
+intensifier factor as 1. Arithmetic is decimal, so the label (negative below 0, positive above 0,
+else neutral) is judged exactly.
 
 The scores are the library's own lexicon method (after Taboada et al., "Lexicon-Based Methods for
 Sentiment Analysis", Computational Linguistics 37(2), 2011); they are not those of any other
@@ -59,30 +60,42 @@ def lexicon_entries(lexicon: DataFrame, max_entries: int = MAX_MAP_ENTRIES) -> l
     return rows if len(rows) <= max_entries else None
 
 
-def _entry_struct(role, polarity, subjectivity, factor) -> Column:
-    return F.struct(
-        F.lit(role).cast("string").alias("role"),
-        F.lit(polarity).cast(T.DecimalType(4, 3)).alias("p"),
-        F.lit(subjectivity).cast(T.DecimalType(4, 3)).alias("s"),
-        F.lit(factor).cast(T.DecimalType(4, 3)).alias("f"),
-    )
+def _sql_string(v) -> str:
+    if v is None:
+        return "CAST(NULL AS STRING)"
+    return "'" + str(v).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _sql_decimal(v) -> str:
+    if v is None:
+        return "CAST(NULL AS DECIMAL(4,3))"
+    return f"CAST('{format(v, 'f')}' AS DECIMAL(4,3))"
 
 
 def lexicon_map(rows) -> Column:
-    """A literal map from word to (role, polarity, subjectivity, factor)."""
-    keys = F.array(*[F.lit(r["word"]) for r in rows])
-    vals = F.array(
-        *[_entry_struct(r["role"], r["polarity"], r["subjectivity"], r["factor"]) for r in rows]
+    """A literal map from word to (role, polarity, subjectivity, factor).
+
+    The map is written as one SQL expression, so building it costs one call into the JVM whatever
+    the lexicon size; constant folding turns it into a single literal.
+    """
+    keys = ", ".join(_sql_string(r["word"]) for r in rows)
+    vals = ", ".join(
+        f"named_struct('role', {_sql_string(r['role'])}, 'p', {_sql_decimal(r['polarity'])}, "
+        f"'s', {_sql_decimal(r['subjectivity'])}, 'f', {_sql_decimal(r['factor'])})"
+        for r in rows
     )
-    return F.map_from_arrays(keys, vals)
+    return F.expr(f"map_from_arrays(array({keys}), array({vals}))")
 
 
 def _hit_scores(entry: Column, prev: Column, prev2: Column) -> Column:
     """Scores of one hit given the lexicon entries of the two tokens before it (null if none)."""
+    # A term without a polarity or subjectivity scores 0 there; an intensifier without a factor
+    # leaves the hit as it is. (``greatest`` skips nulls, so a null must not reach the clamp.)
     boosted = prev["role"] == F.lit("intensifier")
-    factor = F.when(boosted, prev["f"]).otherwise(_one())
-    pol = F.least(F.greatest(entry["p"] * factor, F.lit(-1)), F.lit(1))
-    subj = F.least(F.greatest(entry["s"] * factor, F.lit(0)), F.lit(1))
+    factor = F.when(boosted, F.coalesce(prev["f"], _one())).otherwise(_one())
+    zero = F.lit(0).cast(T.DecimalType(4, 3))
+    pol = F.least(F.greatest(F.coalesce(entry["p"], zero) * factor, F.lit(-1)), F.lit(1))
+    subj = F.least(F.greatest(F.coalesce(entry["s"], zero) * factor, F.lit(0)), F.lit(1))
     negated = F.coalesce(prev["role"] == F.lit("negator"), F.lit(False)) | F.coalesce(
         boosted & (prev2["role"] == F.lit("negator")), F.lit(False)
     )
