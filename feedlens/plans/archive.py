@@ -104,16 +104,20 @@ def archive_hour_counts(
 def compact(spark: SparkSession, path: str, records_per_file: int = 1_000_000) -> str:
     """Rewrite an archive into few files per hour folder, in a new folder whose path is returned.
 
-    Rows are clustered by folder, so each task writes whole folders; ``records_per_file`` caps file
-    size, so a hot hour is still split across files. The old archive is left untouched and the new
-    one is complete only when the write commits, so readers switch from one complete version to the
-    other.
+    Rows are range-partitioned on the folder columns plus a hash of the record, so each task writes
+    one contiguous run of folders, and an hour holding a large share of all records is split across
+    several tasks by the range sampler instead of landing in one; ``records_per_file`` caps file size.
+    The old archive is left untouched and the new one is complete only when the write commits, so
+    readers switch from one complete version to the other.
     """
     out = storage.fresh_dir(spark, "archive-compacted")
     archive = spark.read.schema(ARCHIVE_READ).text(path)
+    spread = F.xxhash64("value").alias("_spread")
     (
-        archive.repartition(*PARTITIONS)
+        archive.select("*", spread)
+        .repartitionByRange(*PARTITIONS, "_spread")
         .sortWithinPartitions(*PARTITIONS)
+        .drop("_spread")
         .write.mode("errorifexists")
         .option("maxRecordsPerFile", int(records_per_file))
         .partitionBy(*PARTITIONS)

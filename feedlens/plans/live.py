@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from feedlens import storage
 from feedlens.operators import counts, posts as post_ops, windows
 from feedlens.plans import archive, hashtags, words
+from feedlens.plans.words import WORD_PIECES_SQL
 from feedlens.sources import stream_table
 from feedlens.streaming import run
 
@@ -98,11 +99,20 @@ def trending_with_archive(spark: SparkSession, data_dir: str, k: int = 10) -> Da
 
 
 def long_words_to_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream words longer than three characters into text files, then read the files back."""
+    """Stream words longer than three characters into text files, then read the files back.
+
+    Lines are written and read back with a newline separator only, so a word ending in a carriage
+    return (kept inside words) comes back whole.
+    """
     path = storage.fresh_dir(spark, "long-words")
     lines = stream_table(spark, data_dir, "text_lines")
-    run.to_files(words.longer_than(lines).select(F.col("word").alias("value")), path, storage.fresh_dir(spark, "checkpoint"))
-    return spark.read.format("text").load(path)
+    long = words.longer_than(lines).select(F.col("word").alias("value"))
+    run.to_files(long, path, storage.fresh_dir(spark, "checkpoint"), options={"lineSep": "\n"})
+    return spark.read.format("text").option("lineSep", "\n").load(path)
+
+
+# The lines the text files hold: every word piece longer than three characters.
+LONG_WORDS_TO_TEXT_SQL = f"SELECT word AS value FROM ({WORD_PIECES_SQL}) WHERE length(word) > 3"
 
 
 def tick_window_stream(ticks: DataFrame, size_s: int = 10, slide_s: int = 5, delay: str = "10 seconds") -> DataFrame:

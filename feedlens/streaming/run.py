@@ -49,9 +49,10 @@ def to_files(
     partition_by: Sequence[str] = (),
     max_records_per_file: int | None = None,
     trigger: dict | None = None,
+    options: dict | None = None,
 ) -> StreamingQuery:
     """Append a stream to files; the file sink's own log makes the output exactly-once."""
-    w = writer(df, checkpoint, "append", trigger).format(fmt).option("path", path)
+    w = writer(df, checkpoint, "append", trigger).format(fmt).option("path", path).options(**(options or {}))
     if partition_by:
         w = w.partitionBy(*partition_by)
     if max_records_per_file:

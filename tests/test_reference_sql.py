@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from feedlens.plans import flights, hashtags, posts, words
+from feedlens.plans import flights, hashtags, live, posts, words
 
 TABLES = ["post_feed", "post_ratings", "text_lines", "ticks", "flight_polls", "flight_lines", "lexicon", "track_rules"]
 
@@ -15,6 +15,7 @@ CASES = {
     "word_counts": (words.word_counts, words.WORD_COUNTS_SQL),
     "frequent_prefixed_words": (words.frequent_prefixed_words, words.FREQUENT_PREFIXED_WORDS_SQL),
     "long_words": (words.long_words, words.LONG_WORDS_SQL),
+    "long_words_to_text": (live.long_words_to_text, live.LONG_WORDS_TO_TEXT_SQL),
     "word_feed": (words.word_feed, words.WORD_FEED_SQL),
     "word_window_counts": (words.word_window_counts, words.WORD_WINDOW_COUNTS_SQL),
     "posts_by_language": (posts.posts_by_language, posts.POSTS_BY_LANGUAGE_SQL),
