@@ -101,14 +101,24 @@ def smoothed_stream(
         + [T.StructField("count", T.LongType()), T.StructField("last_batch", T.LongType())]
     )
 
+    by_time = ["batch"] + [f"o{i}" for i in range(n_o)]
+
+    def firsts_of(pdf: pd.DataFrame) -> pd.DataFrame:
+        return pdf.sort_values(by_time, kind="mergesort").drop_duplicates("batch", keep="first")
+
     def update(key_tuple, chunks, state):
-        pdf = pd.concat(list(chunks), ignore_index=True)
+        # Fold the key's rows chunk by chunk into one row per batch, so a key holding most of a
+        # micro-batch never has all its rows in memory at once.
+        firsts = None
+        for chunk in chunks:
+            part = firsts_of(chunk)
+            firsts = part if firsts is None else firsts_of(pd.concat([firsts, part], ignore_index=True))
         if state.exists:
             *vals, count, last = state.get
         else:
             vals, count, last = [None] * n_v, 0, None
-        pdf = pdf.sort_values(["batch"] + [f"o{i}" for i in range(n_o)], kind="mergesort")
-        firsts = pdf.drop_duplicates("batch", keep="first")
+        if firsts is None:
+            return
         if last is not None:
             firsts = firsts[firsts["batch"] > last]
         for row in firsts.itertuples(index=False):
