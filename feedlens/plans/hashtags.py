@@ -144,6 +144,14 @@ TRENDING_TOKENS_SQL = (
     "list_filter(regexp_extract_all(text, '[A-Za-z0-9#_]+'), lambda t: regexp_matches(t, '#[A-Za-z0-9_]'))"
 )
 
+# Post hashtags: emoji, mentions and links blanked in that order, then the '#word' runs.
+_NO_LINKS_SQL = "text"
+for _pattern in (text_fn.EMOJI_RUN, text_fn.MENTION, text_fn.HTTP_LINK, text_fn.WWW_LINK):
+    _NO_LINKS_SQL = f"regexp_replace({_NO_LINKS_SQL}, '{_pattern}', ' ', 'g')"
+EXTRACT_HASHTAGS_SQL = (
+    f"SELECT delivery_id, regexp_extract_all({_NO_LINKS_SQL}, '{text_fn.HASHTAG}') AS hashtags FROM ({POSTS_SQL})"
+)
+
 HASHTAG_COUNTS_SQL = f"""
 SELECT hashtag, count(*) AS count
 FROM (SELECT unnest({TRENDING_TOKENS_SQL}) AS hashtag FROM ({POSTS_SQL}))

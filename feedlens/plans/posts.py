@@ -339,6 +339,13 @@ CAP_FIRST_POSTS_SQL = f"""
 SELECT delivery_id, id FROM ({POSTS_SQL}) WHERE is_original ORDER BY received_at, delivery_id LIMIT 200
 """
 
+URL_DOMAIN_COUNTS_SQL = f"""
+SELECT lower(host) AS domain, count(*) AS links
+FROM (SELECT unnest(regexp_extract_all(text, 'https?://([^{text_fn.WS}/?#:@]*)', 1)) AS host FROM ({POSTS_SQL}))
+WHERE host <> ''
+GROUP BY domain
+"""
+
 BATCH_VOLUME_SQL = """
 SELECT time_bucket(INTERVAL 5 SECOND, received_at) AS interval_start, count(*) AS messages
 FROM post_feed GROUP BY interval_start

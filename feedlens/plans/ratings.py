@@ -150,3 +150,26 @@ def sentiment_bayes_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     posts = tables.write_version(spark, english_post_tokens(spark, data_dir), "english_post_tokens")
     model = tables.write_version(spark, train(posts, consensus(load_ratings(spark, data_dir))), "sentiment_bayes_model")
     return predict(posts, model)
+
+
+# Reference SQL (DuckDB dialect) stating what the rating jobs return, used by the tests.
+_TRIMMED_LABEL_SQL = f"lower(regexp_replace(label, '^[{text_fn.WS}]+|[{text_fn.WS}]+$', '', 'g'))"
+NORMALIZED_LABEL_SQL = (
+    f"CASE WHEN {_TRIMMED_LABEL_SQL} IN ('negative', 'neutral', 'positive') THEN {_TRIMMED_LABEL_SQL} END"
+)
+
+INVALID_RATINGS_SQL = f"SELECT rating_id, post_id, label FROM post_ratings WHERE ({NORMALIZED_LABEL_SQL}) IS NULL"
+
+RATINGS_CONSENSUS_SQL = f"""
+WITH per_label AS (
+    SELECT post_id, label, count(*) AS n
+    FROM (SELECT post_id, {NORMALIZED_LABEL_SQL} AS label FROM post_ratings)
+    WHERE label IS NOT NULL GROUP BY post_id, label
+), per_post AS (
+    SELECT post_id, sum(n)::BIGINT AS ratings, max(n) AS top FROM per_label GROUP BY post_id
+)
+SELECT p.post_id, p.ratings,
+       CASE WHEN count(*) FILTER (WHERE l.n = p.top) = 1 THEN max(l.label) FILTER (WHERE l.n = p.top) END AS label
+FROM per_post p JOIN per_label l ON l.post_id = p.post_id
+GROUP BY p.post_id, p.ratings
+"""

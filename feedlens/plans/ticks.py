@@ -113,3 +113,15 @@ def late(ticks: DataFrame, delay_s: int = 10, bucket_s: int = 60) -> DataFrame:
 
 def late_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return late(load_ticks(spark, data_dir))
+
+
+# Reference SQL (DuckDB dialect) of the late-tick audit, used by the tests: the running maximum of
+# event times over the ticks that arrived before each one, in (arrived_at, value) order.
+LATE_TICKS_SQL = """
+SELECT value, event_time, arrived_at, (epoch_us(high) - epoch_us(event_time)) / 1e6 AS lag_seconds
+FROM (
+    SELECT *, max(event_time) OVER (ORDER BY arrived_at, value ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high
+    FROM ticks
+)
+WHERE event_time < high - INTERVAL 10 SECOND
+"""

@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from feedlens.plans import flights, hashtags, live, posts, words
+from feedlens.plans import flights, hashtags, live, posts, ratings, ticks, words
 
 TABLES = ["post_feed", "post_ratings", "text_lines", "ticks", "flight_polls", "flight_lines", "lexicon", "track_rules"]
 
@@ -31,6 +31,11 @@ CASES = {
     "batch_volume": (posts.batch_volume, posts.BATCH_VOLUME_SQL),
     "trending_hashtags": (hashtags.trending_hashtags, hashtags.TRENDING_HASHTAGS_SQL),
     "hashtag_counts": (hashtags.hashtag_counts, hashtags.HASHTAG_COUNTS_SQL),
+    "extract_hashtags": (hashtags.extract_hashtags, hashtags.EXTRACT_HASHTAGS_SQL),
+    "url_domain_counts": (posts.url_domain_counts, posts.URL_DOMAIN_COUNTS_SQL),
+    "invalid_ratings": (ratings.invalid_ratings, ratings.INVALID_RATINGS_SQL),
+    "ratings_consensus": (ratings.ratings_consensus, ratings.RATINGS_CONSENSUS_SQL),
+    "late_ticks": (ticks.late_ticks, ticks.LATE_TICKS_SQL),
     "hashtag_distinct_users": (hashtags.hashtag_distinct_users, hashtags.HASHTAG_DISTINCT_USERS_SQL),
     "hourly_top_hashtags": (hashtags.hourly_top_hashtags, hashtags.HOURLY_TOP_HASHTAGS_SQL),
     "flight_records": (flights.flight_records, flights.FLIGHT_RECORDS_SQL),
