@@ -14,6 +14,7 @@ from feedlens.functions import records, sentiment
 from feedlens.functions import text as text_fn
 from feedlens.operators import counts, posts as post_ops, smoothing, windows
 from feedlens.operators.tables import checked_small
+from feedlens.plans.posts import POSTS_SQL
 from feedlens.sources import read_table
 
 
@@ -133,3 +134,136 @@ def term_hits(p: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 def lexicon_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     return term_hits(english_posts(spark, data_dir), load_lexicon(spark, data_dir))
+
+
+# Reference SQL (DuckDB dialect) stating what the sentiment jobs return, used by the tests. The
+# scorer is written as the join plan: tokens with their positions, joined to the lexicon, each hit
+# joined to the entries one and two positions before it.
+def _sql_quote(s: str) -> str:
+    return "'" + s.replace("'", "''") + "'"
+
+
+def _blanked_sql(col: str, patterns) -> str:
+    for pattern in patterns:
+        col = f"regexp_replace({col}, {_sql_quote(pattern)}, ' ', 'g')"
+    return col
+
+
+_FRONT = [text_fn.EMOJI_RUN, text_fn.MENTION]
+CLEAN_TEXT_SQL = (
+    f"trim(regexp_replace({_blanked_sql('text', _FRONT + [text_fn.HASHTAG, text_fn.HTTP_LINK, text_fn.WWW_LINK])}, "
+    f"'[{text_fn.WS}]+', ' ', 'g'))"
+)
+CLEAN_TEXT_URLS_FIRST_SQL = (
+    f"trim(regexp_replace({_blanked_sql('text', _FRONT + [text_fn.HTTP_LINK, text_fn.WWW_LINK, text_fn.HASHTAG])}, "
+    f"'[{text_fn.WS}]+', ' ', 'g'))"
+)
+FIRST_HASHTAG_SQL = (
+    f"regexp_extract_all({_blanked_sql('text', _FRONT + [text_fn.HTTP_LINK, text_fn.WWW_LINK])}, "
+    f"{_sql_quote(text_fn.HASHTAG)})[1]"
+)
+CREATED_HOUR_SQL = (
+    "date_trunc('hour', try_strptime(substr(json_extract_string(value, '$.created_at'), 5), "
+    "'%b %d %H:%M:%S %z %Y'))::TIMESTAMP"
+)
+
+
+def scored_sql(posts_sql: str) -> str:
+    """The rows of ``posts_sql`` (with a unique ``delivery_id`` and a ``clean`` text) plus polarity,
+    subjectivity and sentiment."""
+    return f"""
+WITH src AS ({posts_sql}),
+toks AS (
+    SELECT delivery_id, unnest(t) AS tok, unnest(range(1, len(t) + 1)) AS pos
+    FROM (SELECT delivery_id, regexp_extract_all(lower(clean), {_sql_quote(sentiment.TOKEN)}) AS t FROM src)
+),
+known AS (
+    SELECT toks.delivery_id, toks.pos, l.role, l.polarity AS p, l.subjectivity AS s, l.factor AS f
+    FROM toks JOIN lexicon l ON l.word = toks.tok
+    WHERE l.role IN ('term', 'intensifier', 'negator')
+),
+hits AS (
+    SELECT k.delivery_id,
+           CASE WHEN p1.role = 'intensifier' THEN coalesce(p1.f, 1) ELSE 1 END AS factor,
+           coalesce(p1.role = 'negator', false)
+               OR coalesce(p1.role = 'intensifier' AND p2.role = 'negator', false) AS negated,
+           coalesce(k.p, 0) AS p, coalesce(k.s, 0) AS s
+    FROM known k
+    LEFT JOIN known p1 ON p1.delivery_id = k.delivery_id AND p1.pos = k.pos - 1
+    LEFT JOIN known p2 ON p2.delivery_id = k.delivery_id AND p2.pos = k.pos - 2
+    WHERE k.role = 'term'
+),
+scores AS (
+    SELECT delivery_id,
+           sum(CASE WHEN negated THEN -0.5 * least(greatest(p * factor, -1), 1)
+                    ELSE least(greatest(p * factor, -1), 1) END) AS ps,
+           sum(least(greatest(s * factor, 0), 1)) AS ss,
+           count(*) AS n
+    FROM hits GROUP BY delivery_id
+)
+SELECT src.*,
+       coalesce(ps::DOUBLE / n, 0.0) AS polarity,
+       coalesce(ss::DOUBLE / n, 0.0) AS subjectivity,
+       CASE WHEN ps < 0 THEN 'negative' WHEN ps > 0 THEN 'positive' ELSE 'neutral' END AS sentiment
+FROM src LEFT JOIN scores USING (delivery_id)
+"""
+
+
+ENGLISH_POSTS_SQL = f"SELECT *, {CLEAN_TEXT_SQL} AS clean FROM ({POSTS_SQL}) WHERE lang = 'en'"
+
+POST_SENTIMENT_SQL = (
+    f"SELECT delivery_id, polarity, subjectivity, sentiment FROM ({scored_sql(ENGLISH_POSTS_SQL)})"
+)
+
+SENTIMENT_WINDOW_SQL = f"""
+SELECT window_end, sentiment, count(*) AS count
+FROM (
+    SELECT time_bucket(INTERVAL 5 SECOND, received_at) + INTERVAL 5 SECOND * (k + 1) AS window_end, sentiment
+    FROM ({scored_sql(ENGLISH_POSTS_SQL)}), range(18) AS t(k)
+)
+GROUP BY window_end, sentiment
+"""
+
+SENTIMENT_BY_HOUR_SQL = f"""
+SELECT hour, sentiment, count(*) AS posts, avg(polarity) AS avg_polarity
+FROM (SELECT {CREATED_HOUR_SQL} AS hour, sentiment, polarity FROM ({scored_sql(ENGLISH_POSTS_SQL)}))
+WHERE hour IS NOT NULL
+GROUP BY hour, sentiment
+"""
+
+USER_SENTIMENT_SQL = f"""
+SELECT user_id, count(*) AS posts, avg(polarity) AS avg_polarity, avg(subjectivity) AS avg_subjectivity
+FROM ({scored_sql(f'''
+    SELECT e.* FROM ({ENGLISH_POSTS_SQL}) e
+    JOIN (SELECT min(delivery_id) AS delivery_id FROM ({ENGLISH_POSTS_SQL}) WHERE user_id IS NOT NULL
+          GROUP BY user_id, id) one USING (delivery_id)
+''')})
+GROUP BY user_id
+"""
+
+HASHTAG_SENTIMENT_EXACT_SQL = f"""
+SELECT hashtag, avg(polarity) AS polarity, avg(subjectivity) AS subjectivity, count(*) AS count
+FROM ({scored_sql(f'''
+    SELECT * FROM (
+        SELECT *, {FIRST_HASHTAG_SQL} AS hashtag, {CLEAN_TEXT_URLS_FIRST_SQL} AS clean
+        FROM ({POSTS_SQL})
+        WHERE lang = 'en' AND regexp_matches(text, {_sql_quote(text_fn.UNICODE_TAG)})
+    ) WHERE hashtag IS NOT NULL
+''')})
+GROUP BY hashtag
+"""
+
+LEXICON_HITS_SQL = f"""
+SELECT l.word, count(t.tok) AS hits
+FROM lexicon l
+LEFT JOIN (
+    SELECT unnest(regexp_extract_all(lower(clean), {_sql_quote(sentiment.TOKEN)})) AS tok FROM ({ENGLISH_POSTS_SQL})
+) t ON t.tok = l.word
+WHERE l.role = 'term'
+GROUP BY l.word
+"""
+
+CLEAN_POST_TEXT_SQL = (
+    f"SELECT delivery_id, {CLEAN_TEXT_SQL} AS clean_text, {CLEAN_TEXT_URLS_FIRST_SQL} AS clean_text_urls_first "
+    f"FROM ({POSTS_SQL})"
+)

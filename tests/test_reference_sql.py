@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from feedlens.plans import flights, hashtags, live, posts, ratings, ticks, words
+from feedlens.plans import flights, hashtags, live, posts, ratings, sentiment, ticks, words
 
 TABLES = ["post_feed", "post_ratings", "text_lines", "ticks", "flight_polls", "flight_lines", "lexicon", "track_rules"]
 
@@ -36,6 +36,13 @@ CASES = {
     "invalid_ratings": (ratings.invalid_ratings, ratings.INVALID_RATINGS_SQL),
     "ratings_consensus": (ratings.ratings_consensus, ratings.RATINGS_CONSENSUS_SQL),
     "late_ticks": (ticks.late_ticks, ticks.LATE_TICKS_SQL),
+    "post_sentiment": (sentiment.post_sentiment, sentiment.POST_SENTIMENT_SQL),
+    "sentiment_window": (sentiment.sentiment_window, sentiment.SENTIMENT_WINDOW_SQL),
+    "sentiment_by_hour": (sentiment.sentiment_by_hour, sentiment.SENTIMENT_BY_HOUR_SQL),
+    "user_sentiment": (sentiment.user_sentiment, sentiment.USER_SENTIMENT_SQL),
+    "hashtag_sentiment_exact": (sentiment.hashtag_sentiment_exact, sentiment.HASHTAG_SENTIMENT_EXACT_SQL),
+    "lexicon_hits": (sentiment.lexicon_hits, sentiment.LEXICON_HITS_SQL),
+    "clean_post_text": (posts.clean_post_text, sentiment.CLEAN_POST_TEXT_SQL),
     "hashtag_distinct_users": (hashtags.hashtag_distinct_users, hashtags.HASHTAG_DISTINCT_USERS_SQL),
     "hourly_top_hashtags": (hashtags.hourly_top_hashtags, hashtags.HOURLY_TOP_HASHTAGS_SQL),
     "flight_records": (flights.flight_records, flights.FLIGHT_RECORDS_SQL),
@@ -47,8 +54,6 @@ CASES = {
 
 
 def _norm(v):
-    if isinstance(v, float):
-        return "NaN" if math.isnan(v) else round(v, 6)
     if isinstance(v, dict):
         return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
@@ -58,8 +63,26 @@ def _norm(v):
     return v
 
 
+def _coarse(v):
+    """A sort key that ignores float noise: floats rounded to 4 places."""
+    if isinstance(v, float):
+        return "NaN" if math.isnan(v) else round(v, 4)
+    if isinstance(v, tuple):
+        return tuple(_coarse(x) for x in v)
+    return v
+
+
 def _rows(rows):
-    return sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
+    return sorted((tuple(_norm(x) for x in r) for r in rows), key=lambda r: repr(_coarse(r)))
+
+
+def _same(a, b):
+    """Equal, with floats equal up to 1e-9 (sums of doubles depend on the order of addition)."""
+    if isinstance(a, float) and isinstance(b, float):
+        return (math.isnan(a) and math.isnan(b)) or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def _duck(data_dir):
@@ -80,4 +103,6 @@ def test_job_matches_reference_sql(spark, data_dir, name):
     job, sql = CASES[name]
     got = _rows(job(spark, data_dir).collect())
     want = _rows(_duck(data_dir).sql(sql).fetchall())
-    assert got == want
+    assert len(got) == len(want)
+    bad = [(g, w) for g, w in zip(got, want) if not _same(g, w)]
+    assert not bad, bad[:3]
