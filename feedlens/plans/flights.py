@@ -123,6 +123,26 @@ def aircraft_distinct_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return el.groupBy("country").agg(F.approx_count_distinct("icao24", 0.01).cast("bigint").alias("aircraft"))
 
 
+def dwell_in_bbox(el: DataFrame, bbox: dict = BBOX) -> DataFrame:
+    """Per aircraft seen inside the box: first and last poll time there and the number of polls.
+
+    Elements are reduced to one row per (aircraft, poll) first, a partial aggregate, so the per-
+    aircraft step counts distinct polls without gathering an aircraft's rows in one task.
+    """
+    inside = within_bbox(el, **bbox).where(F.col("icao24").isNotNull())
+    per_poll = inside.groupBy("icao24", "poll_id").agg(F.min("polled_at").alias("polled_at"))
+    return per_poll.groupBy("icao24").agg(
+        F.min("polled_at").alias("first_seen"),
+        F.max("polled_at").alias("last_seen"),
+        F.count(F.lit(1)).alias("polls"),
+    )
+
+
+def aircraft_dwell_in_bbox(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each aircraft stayed in view of the fixed bounding box of the flight feed."""
+    return dwell_in_bbox(load_elements(spark, data_dir))
+
+
 LATEST_FIELDS = ["poll_id", "polled_at", "callsign", "country", "longitude", "latitude", "velocity",
                  "vertical_rate", "on_ground"]
 
@@ -230,6 +250,15 @@ FROM (SELECT poll_id, polled_at, unnest(states) AS s FROM flight_polls)
 
 FLIGHT_RECORDS_SQL = ELEMENTS_SQL
 
+AIRCRAFT_DWELL_IN_BBOX_SQL = f"""
+SELECT icao24, min(polled_at) AS first_seen, max(polled_at) AS last_seen, count(DISTINCT poll_id) AS polls
+FROM ({ELEMENTS_SQL})
+WHERE icao24 IS NOT NULL
+  AND latitude BETWEEN {BBOX["lat_min"]} AND {BBOX["lat_max"]}
+  AND longitude BETWEEN {BBOX["lon_min"]} AND {BBOX["lon_max"]}
+GROUP BY icao24
+"""
+
 AIRCRAFT_BY_COUNTRY_SQL = f"""
 SELECT country, count(DISTINCT icao24) AS aircraft, count(*) AS observations FROM ({ELEMENTS_SQL}) GROUP BY country
 """

@@ -93,6 +93,21 @@ def hourly_top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_top(load_posts(spark, data_dir, ["created_at"]))
 
 
+def trending_by_language(p: DataFrame, k: int = 10) -> DataFrame:
+    """The k most used tokens within each post language code; a null language is its own group."""
+    per_lang = counts.count_by(
+        p.select("lang", F.explode(text_fn.trending_tokens("text")).alias("hashtag")), "lang", "hashtag"
+    )
+    return counts.top_k_per_group(per_lang, "lang", "hashtag", k).select(
+        "lang", "hashtag", "count", F.col("rank").cast("int").alias("rank")
+    )
+
+
+def trending_hashtags_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most used hashtag tokens of each language of the feed, ties by token."""
+    return trending_by_language(load_posts(spark, data_dir, ["lang"]))
+
+
 def trending_window(p: DataFrame, k: int = 10, size_s: int = 90, slide_s: int = 5) -> DataFrame:
     occ = p.select("received_at", F.explode(text_fn.trending_tokens("text")).alias("hashtag"))
     per_window = windows.trailing_count(occ, "received_at", ["hashtag"], size_s, slide_s)
@@ -166,6 +181,17 @@ FROM (SELECT user_id, unnest({TRENDING_TOKENS_SQL}) AS hashtag FROM ({POSTS_SQL}
 GROUP BY hashtag
 """
 
+TRENDING_HASHTAGS_BY_LANGUAGE_SQL = f"""
+SELECT lang, hashtag, count, rank::INT AS rank FROM (
+    SELECT lang, hashtag, count, row_number() OVER (PARTITION BY lang ORDER BY count DESC, hashtag) AS rank
+    FROM (
+        SELECT lang, hashtag, count(*) AS count
+        FROM (SELECT lang, unnest({TRENDING_TOKENS_SQL}) AS hashtag FROM ({POSTS_SQL}))
+        GROUP BY lang, hashtag
+    )
+) WHERE rank <= 10
+"""
+
 HOURLY_TOP_HASHTAGS_SQL = f"""
 SELECT hour, hashtag, count, rank::INT AS rank FROM (
     SELECT hour, hashtag, count,

@@ -68,6 +68,16 @@ def hashtag_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def hashtag_sentiment_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every 5 s, tagged English posts per first hashtag and label over the last 90 s of arrivals.
+
+    Counted per 5 s pane first and then added into windows, so a hot hashtag ships one partial
+    count per pane and task.
+    """
+    s = first_tag_scores(english_posts(spark, data_dir), load_lexicon(spark, data_dir))
+    return windows.trailing_count(s, "received_at", ["hashtag", "sentiment"])
+
+
 def mean_scores(s: DataFrame, key: str = "hashtag") -> DataFrame:
     return s.groupBy(key).agg(
         F.avg("polarity").alias("polarity"),
@@ -241,18 +251,29 @@ FROM ({scored_sql(f'''
 GROUP BY user_id
 """
 
+_FIRST_TAG_POSTS_SQL = f"""
+SELECT * FROM (
+    SELECT *, {FIRST_HASHTAG_SQL} AS hashtag, {CLEAN_TEXT_URLS_FIRST_SQL} AS clean
+    FROM ({POSTS_SQL})
+    WHERE lang = 'en' AND regexp_matches(text, {_sql_quote(text_fn.UNICODE_TAG)})
+) WHERE hashtag IS NOT NULL
+"""
+
 HASHTAG_SENTIMENT_EXACT_SQL = f"""
 SELECT hashtag, avg(polarity) AS polarity, avg(subjectivity) AS subjectivity, count(*) AS count
-FROM ({scored_sql(f'''
-    SELECT * FROM (
-        SELECT *, {FIRST_HASHTAG_SQL} AS hashtag, {CLEAN_TEXT_URLS_FIRST_SQL} AS clean
-        FROM ({POSTS_SQL})
-        WHERE lang = 'en' AND regexp_matches(text, {_sql_quote(text_fn.UNICODE_TAG)})
-    ) WHERE hashtag IS NOT NULL
-''')})
+FROM ({scored_sql(_FIRST_TAG_POSTS_SQL)})
 GROUP BY hashtag
 """
 
+HASHTAG_SENTIMENT_WINDOW_SQL = f"""
+SELECT window_end, hashtag, sentiment, count(*) AS count
+FROM (
+    SELECT time_bucket(INTERVAL 5 SECOND, received_at) + INTERVAL 5 SECOND * (k + 1) AS window_end, hashtag, sentiment
+    FROM ({scored_sql(_FIRST_TAG_POSTS_SQL)}), range(18) AS t(k)
+)
+GROUP BY window_end, hashtag, sentiment
+"""
+
 LEXICON_HITS_SQL = f"""
 SELECT l.word, count(t.tok) AS hits
 FROM lexicon l

@@ -80,6 +80,18 @@ def word_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return window_counts(load_lines(spark, data_dir))
 
 
+def window_top(lines: DataFrame, k: int = 10, size_s: int = 10, slide_s: int = 5) -> DataFrame:
+    """The k most frequent words of each sliding window, ties by word."""
+    return counts.top_k_per_group(window_counts(lines, size_s, slide_s), "window_start", "word", k).select(
+        "window_start", "window_end", "word", "count", F.col("rank").cast("int").alias("rank")
+    )
+
+
+def word_window_top(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most frequent words of every 10 s window sliding by 5 s of line arrival time."""
+    return window_top(load_lines(spark, data_dir))
+
+
 def distinct_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """HyperLogLog++ estimate of the number of distinct words (1% standard error)."""
     w = words(load_lines(spark, data_dir), None)
@@ -116,3 +128,10 @@ FROM (
 )
 GROUP BY s, word
 """
+
+WORD_WINDOW_TOP_SQL = f"""
+SELECT window_start, window_end, word, count, rank::INT AS rank FROM (
+    SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY count DESC, word) AS rank
+    FROM ({WORD_WINDOW_COUNTS_SQL})
+) WHERE rank <= 10
+"""

@@ -36,12 +36,16 @@ CASES = {
     "invalid_ratings": (ratings.invalid_ratings, ratings.INVALID_RATINGS_SQL),
     "ratings_consensus": (ratings.ratings_consensus, ratings.RATINGS_CONSENSUS_SQL),
     "late_ticks": (ticks.late_ticks, ticks.LATE_TICKS_SQL),
+    "trending_hashtags_by_language": (hashtags.trending_hashtags_by_language, hashtags.TRENDING_HASHTAGS_BY_LANGUAGE_SQL),
+    "word_window_top": (words.word_window_top, words.WORD_WINDOW_TOP_SQL),
+    "aircraft_dwell_in_bbox": (flights.aircraft_dwell_in_bbox, flights.AIRCRAFT_DWELL_IN_BBOX_SQL),
     "post_sentiment": (sentiment.post_sentiment, sentiment.POST_SENTIMENT_SQL),
     "sentiment_window": (sentiment.sentiment_window, sentiment.SENTIMENT_WINDOW_SQL),
     "sentiment_by_hour": (sentiment.sentiment_by_hour, sentiment.SENTIMENT_BY_HOUR_SQL),
     "user_sentiment": (sentiment.user_sentiment, sentiment.USER_SENTIMENT_SQL),
     "hashtag_sentiment_exact": (sentiment.hashtag_sentiment_exact, sentiment.HASHTAG_SENTIMENT_EXACT_SQL),
     "lexicon_hits": (sentiment.lexicon_hits, sentiment.LEXICON_HITS_SQL),
+    "hashtag_sentiment_window": (sentiment.hashtag_sentiment_window, sentiment.HASHTAG_SENTIMENT_WINDOW_SQL),
     "clean_post_text": (posts.clean_post_text, sentiment.CLEAN_POST_TEXT_SQL),
     "hashtag_distinct_users": (hashtags.hashtag_distinct_users, hashtags.HASHTAG_DISTINCT_USERS_SQL),
     "hourly_top_hashtags": (hashtags.hourly_top_hashtags, hashtags.HOURLY_TOP_HASHTAGS_SQL),
