@@ -164,20 +164,34 @@ def aircraft_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.write_version(spark, merged, "aircraft_latest_state")
 
 
-def tracks(el: DataFrame) -> DataFrame:
-    """Per aircraft, its positions ordered by time, poll, latitude and longitude."""
+def tracks(el: DataFrame, bucket_s: int = 3600) -> DataFrame:
+    """Per aircraft, its positions ordered by time, poll, latitude and longitude.
+
+    Each row of the result holds an aircraft's whole track, as asked. The ordering work is split:
+    positions are first gathered and sorted per (aircraft, time bucket) in parallel, and the per-
+    aircraft step only concatenates its already sorted buckets in bucket order, so no task sorts a
+    whole long track.
+    """
     pts = el.where(
         F.col("icao24").isNotNull() & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
-    ).select("icao24", F.struct("polled_at", "poll_id", "latitude", "longitude").alias("p"))
-    ordered = F.array_sort(F.collect_list("p"))
-    return pts.groupBy("icao24").agg(
+    ).select(
+        "icao24",
+        F.floor(F.unix_micros("polled_at") / F.lit(bucket_s * 1_000_000)).cast("long").alias("bucket"),
+        F.struct("polled_at", "poll_id", "latitude", "longitude").alias("p"),
+    )
+    per_bucket = pts.groupBy("icao24", "bucket").agg(
         F.transform(
-            ordered,
+            F.array_sort(F.collect_list("p")),
             lambda p: F.struct(
                 p["polled_at"].alias("polled_at"), p["latitude"].alias("latitude"), p["longitude"].alias("longitude")
             ),
         ).alias("points")
     )
+    return per_bucket.groupBy("icao24").agg(
+        F.flatten(
+            F.transform(F.array_sort(F.collect_list(F.struct("bucket", "points"))), lambda b: b["points"])
+        ).alias("points")
+    )
 
 
 def flight_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
