@@ -31,13 +31,24 @@ def _micros(seconds: int) -> int:
     return seconds * 1_000_000
 
 
-def batch_watermarks(ticks: DataFrame, trigger_s: int = 5, delay_s: int = 10) -> DataFrame:
-    """Per arrival batch: the watermark in force while it runs (null for the first batches)."""
+def batch_watermarks(ticks: DataFrame, trigger_s: int = 5, delay_s: int = 10, block_s: int = 86400) -> DataFrame:
+    """Per arrival batch: the watermark in force while it runs (null for the first batches).
+
+    The running maximum over batches is taken in two levels, like the late-tick audit: inside
+    blocks of ``block_s`` seconds of batches (one window per block, blocks run in parallel), then
+    across blocks from one summary row per block, so no single task orders every batch of a long
+    span.
+    """
     per_batch = ticks.groupBy(F.col("batch")).agg(F.max("event_time").alias("batch_max"))
-    w = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
-    return per_batch.select(
-        "batch",
-        (F.max("batch_max").over(w) - F.expr(f"INTERVAL {delay_s} SECONDS")).alias("watermark"),
+    per_batch = per_batch.withColumn("block", F.floor(F.col("batch") / F.lit(block_s // trigger_s)).cast("long"))
+    inside = Window.partitionBy("block").orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
+    marks = per_batch.withColumn("high_in", F.max("batch_max").over(inside))
+    per_block = per_batch.groupBy("block").agg(F.max("batch_max").alias("block_max"))
+    across = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    before = per_block.select("block", F.max("block_max").over(across).alias("high_before"))
+    high = F.greatest(F.col("high_in"), F.col("high_before"))
+    return marks.join(before, "block", "left").select(
+        "batch", (high - F.expr(f"INTERVAL {delay_s} SECONDS")).alias("watermark")
     )
 
 
