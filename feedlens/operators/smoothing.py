@@ -7,8 +7,10 @@ Only the first row of a key in each batch is used (lowest ``order`` tuple).
 Unrolled, the state after n batches is ``v_1 / 2^(n-1) + sum_{j>=2} v_j / 2^(n-j+1)``: a batch's
 weight halves with every later batch, so only the latest 64 batches of a key matter in double
 precision (the rest weigh under 2^-63 together). The batch plan therefore ranks a key's batches
-newest first and keeps ranks up to 64, which Spark turns into a partial per-key limit before the
-shuffle; a hot key ships at most 64 rows per task. The count is a separate hash aggregate.
+newest first and sums ranks up to 64; the batch count comes from the same sorted window. The input
+is first reduced to one row per (key, batch) by a map-side combined aggregate, so a key's window
+holds at most one row per batch interval of the span, however many rows the key has, and the
+feed is read once.
 
 The streaming plan keeps ``(values, count, last_batch)`` in ``applyInPandasWithState``; micro-
 batches that arrive in time order give the same result as the batch plan.
@@ -49,17 +51,21 @@ def smoothed(
     """Batch plan: one row per key with the smoothed values and the batch count."""
     firsts = first_per_batch(df, key, values, ts, order, interval_s)
     w = Window.partitionBy(key).orderBy(F.col("batch").desc())
-    recent = firsts.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= HORIZON)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Rank and batch count come from one sort per key (a key has at most one row per batch).
+    ranked = firsts.select(
+        "*", F.row_number().over(w).alias("rn"), F.count(F.lit(1)).over(whole).alias("_n")
+    )
+    recent = ranked.where(F.col("rn") <= HORIZON)
     # Weight 2^-rn for the newest 64 batches; the oldest batch of a key with n <= 64 batches seeds
     # the state, so it gets weight 2^-(n-1) = 2 * 2^-n instead of 2^-n.
     weight = F.pow(F.lit(0.5), F.col("rn"))
-    sums = recent.groupBy(key).agg(
+    out = recent.groupBy(key).agg(
         *[F.sum(F.col(f"v.{v}") * weight).alias(f"_s_{v}") for v in values],
         F.max("rn").alias("_m"),
         F.max_by("v", "rn").alias("_oldest"),
+        F.max("_n").alias("count"),
     )
-    n = firsts.groupBy(key).agg(F.count(F.lit(1)).alias("count"))
-    out = sums.join(n, key)
     seed = F.col("_m") == F.col("count")
     return out.select(
         key,
