@@ -157,9 +157,14 @@ def latest_profiles(p: DataFrame) -> DataFrame:
 
 
 def upsert_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The author table, merged from the feed into an empty table."""
+    """The author table, merged from the feed into an empty table and stored as a version.
+
+    The merge state (one row per author and post id) and the author table are each written as a
+    new version below the shared folder; merging the next batch starts from the stored state.
+    """
     p = load_posts(spark, data_dir, ["user"])
-    return tables.merge_user_profiles(spark, None, p)
+    state = tables.write_version(spark, tables.merge_user_state(None, p), "user_posts")
+    return tables.write_version(spark, tables.profiles_from_state(state), "user_profiles")
 
 
 def posts_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -339,6 +344,23 @@ CAP_FIRST_POSTS_SQL = f"""
 SELECT delivery_id, id FROM ({POSTS_SQL}) WHERE is_original ORDER BY received_at, delivery_id LIMIT 200
 """
 
+UPSERT_USER_PROFILES_SQL = f"""
+SELECT user_id,
+       arg_max_null(screen_name, id) AS screen_name,
+       arg_max_null(followers_count, id) AS followers_count,
+       arg_max_null(friends_count, id) AS friends_count,
+       max(id) AS last_post_id,
+       count(DISTINCT id) AS posts
+FROM (
+    SELECT user_id, id, followers_count,
+           json_extract_string(value, '$.user.screen_name') AS screen_name,
+           TRY_CAST(json_extract(value, '$.user.friends_count') AS BIGINT) AS friends_count
+    FROM ({POSTS_SQL})
+    WHERE user_id IS NOT NULL
+)
+GROUP BY user_id
+"""
+
 URL_DOMAIN_COUNTS_SQL = f"""
 SELECT lower(host) AS domain, count(*) AS links
 FROM (SELECT unnest(regexp_extract_all(text, 'https?://([^{text_fn.WS}/?#:@]*)', 1)) AS host FROM ({POSTS_SQL}))
