@@ -65,7 +65,9 @@ def feed_lines(el: DataFrame, bbox: dict = BBOX) -> DataFrame:
 
 
 def flight_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed_lines(load_elements(spark, data_dir))
+    """The bounding-box feed written to a folder (one JSON line per element in ``value``) and read
+    back; ``parse_flights`` reads the same ``value`` column as the flight text stream."""
+    return tables.write_version(spark, feed_lines(load_elements(spark, data_dir)), "flight_feed")
 
 
 def load_lines(spark: SparkSession, data_dir: str) -> DataFrame:

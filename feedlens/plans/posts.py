@@ -54,7 +54,9 @@ def well_formed(feed: DataFrame) -> DataFrame:
 
 
 def quarantine_malformed_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return malformed(load_feed(spark, data_dir)).select("delivery_id", "received_at", "value")
+    """Deliveries whose body is not valid JSON, written to a quarantine table and read back."""
+    bad = malformed(load_feed(spark, data_dir)).select("delivery_id", "received_at", "value")
+    return tables.write_version(spark, bad, "quarantine_posts")
 
 
 def original_posts(spark: SparkSession, data_dir: str) -> DataFrame:

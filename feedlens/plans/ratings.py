@@ -40,8 +40,9 @@ def invalid(ratings: DataFrame) -> DataFrame:
 
 
 def invalid_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ratings whose label is null or not positive, negative or neutral after trimming and lower-casing."""
-    return invalid(load_ratings(spark, data_dir))
+    """Ratings whose label is null or not positive, negative or neutral after trimming and lower-casing,
+    written to a quarantine table and read back."""
+    return tables.write_version(spark, invalid(load_ratings(spark, data_dir)), "quarantine_ratings")
 
 
 def consensus(ratings: DataFrame) -> DataFrame:

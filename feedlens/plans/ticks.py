@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedlens.operators import sketches
+from feedlens.operators import sketches, tables
 from feedlens.sources import read_table
 
 # Batch summaries (one row per arrival batch) are broadcast up to this many rows.
@@ -123,7 +123,8 @@ def late(ticks: DataFrame, delay_s: int = 10, bucket_s: int = 60) -> DataFrame:
 
 
 def late_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return late(load_ticks(spark, data_dir))
+    """The late-tick audit, written to a side table and read back."""
+    return tables.write_version(spark, late(load_ticks(spark, data_dir)), "late_ticks")
 
 
 # Reference SQL (DuckDB dialect) of the late-tick audit, used by the tests: the running maximum of
