@@ -40,6 +40,33 @@ def trending_totals_stream(
     return run.each_batch(totals, run.write_batch_result(out), checkpoint, "complete", trigger)
 
 
+def first_deliveries_stream(
+    spark: SparkSession,
+    data_dir: str,
+    out: str,
+    checkpoint: str,
+    horizon: str = "24 hours",
+    max_files_per_trigger: int | None = None,
+    trigger: dict | None = None,
+):
+    """Append each post id's first delivery to parquet files, dropping later redeliveries.
+
+    Seen ids live in the query's state store (checkpointed), so a restarted query still drops
+    redeliveries of ids it emitted before the stop. A seen id is kept for ``horizon`` of arrival time
+    past its first delivery, which bounds the state; a redelivery arriving later than that passes
+    as new. Within one micro-batch, which of two copies is kept is not fixed; across batches the
+    earlier batch wins.
+    """
+    feed = stream_table(spark, data_dir, "post_feed", max_files_per_trigger)
+    firsts = (
+        post_ops.posts(feed, [])
+        .withWatermark("received_at", horizon)
+        .dropDuplicatesWithinWatermark(["id"])
+        .select("id", "delivery_id", "received_at")
+    )
+    return run.to_files(firsts, out, checkpoint, "parquet", trigger=trigger)
+
+
 def trending_hashtags_throttled(
     spark: SparkSession, data_dir: str, max_files_per_trigger: int = 1, k: int = 10
 ) -> DataFrame:
