@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from feedlens import storage
 from feedlens.operators import counts, posts as post_ops, windows
-from feedlens.plans import archive, hashtags, words
+from feedlens.plans import archive, hashtags, posts, words
 from feedlens.plans.words import WORD_PIECES_SQL
 from feedlens.sources import stream_table
 from feedlens.streaming import run
@@ -40,6 +40,32 @@ def trending_totals_stream(
     return run.each_batch(totals, run.write_batch_result(out), checkpoint, "complete", trigger)
 
 
+WORD_TOTALS = T.StructType([T.StructField("word", T.StringType()), T.StructField("count", T.LongType())])
+
+
+def word_totals_stream(
+    spark: SparkSession,
+    data_dir: str,
+    out: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    trigger: dict | None = None,
+):
+    """Running word totals from a stream of text lines, each batch's complete result kept by batch id.
+
+    The totals live in the query's checkpointed state, so a restart resumes them: no reset and no
+    double counting. ``counts.top_k`` over the latest batch result gives the running top ten.
+    """
+    lines = stream_table(spark, data_dir, "text_lines", max_files_per_trigger)
+    return run.each_batch(words.word_totals(lines), run.write_batch_result(out), checkpoint, "complete", trigger)
+
+
+def parsed_posts_stream(spark: SparkSession, data_dir: str, out: str, checkpoint: str, trigger: dict | None = None):
+    """Parse the feed as a stream with the declared schema and append the typed posts to parquet."""
+    feed = stream_table(spark, data_dir, "post_feed")
+    return run.to_files(posts.typed_posts(post_ops.posts(feed)), out, checkpoint, "parquet", trigger=trigger)
+
+
 def first_deliveries_stream(
     spark: SparkSession,
     data_dir: str,
