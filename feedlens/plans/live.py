@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedlens import storage
-from feedlens.operators import counts, posts as post_ops, windows
-from feedlens.plans import archive, hashtags, posts, words
+from feedlens.operators import counts, posts as post_ops, smoothing, windows
+from feedlens.plans import archive, hashtags, posts, sentiment, words
 from feedlens.plans.words import WORD_PIECES_SQL
 from feedlens.sources import stream_table
 from feedlens.streaming import run
@@ -66,6 +66,55 @@ def parsed_posts_stream(spark: SparkSession, data_dir: str, out: str, checkpoint
     return run.to_files(posts.typed_posts(post_ops.posts(feed)), out, checkpoint, "parquet", trigger=trigger)
 
 
+HASHTAG_SCORES = T.StructType(
+    [
+        T.StructField("hashtag", T.StringType()),
+        T.StructField("polarity", T.DoubleType()),
+        T.StructField("subjectivity", T.DoubleType()),
+        T.StructField("count", T.LongType()),
+    ]
+)
+
+
+def hashtag_sentiment_stream(
+    spark: SparkSession,
+    data_dir: str,
+    out: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    trigger: dict | None = None,
+):
+    """The running per-hashtag sentiment as a stream (update mode).
+
+    Each non-empty micro-batch writes the new state of the hashtags it touched under
+    ``out/batch_id=<id>``; empty batches write nothing. The per-hashtag state is checkpointed, so a
+    restarted query continues the same averages. ``latest_hashtag_sentiment`` reads the current table.
+    """
+    feed = stream_table(spark, data_dir, "post_feed", max_files_per_trigger)
+    scores = sentiment.first_tag_scores(
+        post_ops.english(post_ops.posts(feed, ["lang"])), sentiment.load_lexicon(spark, data_dir)
+    )
+    updates = smoothing.smoothed_stream(
+        scores, "hashtag", ["polarity", "subjectivity"], "received_at", ["received_at", "delivery_id"], 5
+    )
+    sink = run.write_batch_result(out)
+
+    def write_nonempty(batch_df: DataFrame, batch_id: int) -> None:
+        if not batch_df.isEmpty():
+            sink(batch_df, batch_id)
+
+    return run.each_batch(updates, write_nonempty, checkpoint, "update", trigger)
+
+
+def latest_hashtag_sentiment(spark: SparkSession, out: str) -> DataFrame:
+    """Per hashtag, the state written by the latest batch that touched it."""
+    rows = spark.read.schema(HASHTAG_SCORES.add("batch_id", T.LongType())).parquet(out)
+    latest = rows.groupBy("hashtag").agg(
+        F.max_by(F.struct("polarity", "subjectivity", "count"), "batch_id").alias("s")
+    )
+    return latest.select("hashtag", "s.polarity", "s.subjectivity", "s.count")
+
+
 def first_deliveries_stream(
     spark: SparkSession,
     data_dir: str,
