@@ -76,3 +76,43 @@ def test_watermarks_cross_block_boundaries(spark, odd_ticks):
     one_block = {r["batch"]: r["watermark"] for r in ticks.batch_watermarks(t).collect()}
     small_blocks = {r["batch"]: r["watermark"] for r in ticks.batch_watermarks(t, block_s=60).collect()}
     assert one_block == small_blocks
+
+
+def test_tick_stream_emits_each_closed_window_once_within_bounds(spark, odd_ticks, tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from feedlens.plans import live
+    from feedlens.sources import stream_table
+    from feedlens.streaming import run
+
+    # The ticks as a landing folder of files in arrival order, a few seconds of arrivals each.
+    folder = tmp_path / "data" / "ticks.parquet"
+    folder.mkdir(parents=True)
+    table = pa.Table.from_pandas(odd_ticks, preserve_index=False)
+    parts = 6
+    for i in range(parts):
+        lo, hi = len(odd_ticks) * i // parts, len(odd_ticks) * (i + 1) // parts
+        path = folder / f"part-{i:03d}.parquet"
+        pq.write_table(table.slice(lo, hi - lo), path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    out = str(tmp_path / "out")
+    stream = stream_table(spark, str(tmp_path / "data"), "ticks", max_files_per_trigger=1)
+    run.to_files(live.tick_window_stream(stream), out, str(tmp_path / "checkpoint"), "parquet")
+
+    got = spark.read.parquet(out).collect()
+    pairs = [(_naive(r["window_start"]), r["value"]) for r in got]
+    assert len(pairs) == len(set(pairs))  # append mode: each window and value written once
+    assert all(r["count"] == 1 for r in got)
+    sure, _ = _bounds(odd_ticks)
+    # These micro-batches are far longer than 5 s, so the watermark lags and more late rows are kept
+    # than with 5 s triggers; still every pair kept under any batching must be there, and every
+    # emitted pair must be a real (window, tick) pair of a closed window.
+    final = odd_ticks["event_time"].max() - DELAY
+    real = set()
+    for e, v in zip(odd_ticks["event_time"], odd_ticks["value"]):
+        start = pd.Timestamp(e).floor("5s")
+        for w in (start - timedelta(seconds=5), start):
+            if w + timedelta(seconds=10) <= final:
+                real.add((w, v))
+    assert sure <= set(pairs) <= real
