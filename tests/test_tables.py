@@ -34,3 +34,21 @@ def test_latest_by_key_keeps_the_greatest_order(spark):
     )
     got = {r["k"]: r["v"] for r in tables.latest_by_key(df, "k", ["t", "s"]).collect()}
     assert got == {1: "b", 2: "e"}
+
+
+def test_latest_states_merge_is_idempotent_and_split_invariant(spark):
+    from feedlens.plans import flights
+
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    el = flights.load_elements(spark, odd)
+    early, late = el.where(F.col("poll_id") % 2 == 0), el.where(F.col("poll_id") % 2 == 1)
+
+    def keyed(df):
+        # Within one poll an aircraft may appear twice and either copy may win, so compare the poll.
+        return sorted(tuple(r) for r in df.select("icao24", "poll_id", "polled_at").collect())
+
+    whole = flights.merge_latest_states(None, el)
+    stored = tables.write_version(spark, flights.merge_latest_states(None, early), "t")
+    assert keyed(flights.merge_latest_states(stored, late)) == keyed(whole)
+    assert keyed(flights.merge_latest_states(tables.write_version(spark, whole, "t"), el)) == keyed(whole)
+    assert keyed(flights.aircraft_latest_state(spark, odd)) == keyed(whole)
