@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from feedlens import storage
 from feedlens.operators import counts, posts as post_ops, smoothing, windows
-from feedlens.plans import archive, hashtags, posts, sentiment, words
+from feedlens.plans import archive, flights, hashtags, posts, sentiment, words
 from feedlens.plans.words import WORD_PIECES_SQL
 from feedlens.sources import stream_table
 from feedlens.streaming import run
@@ -22,6 +22,15 @@ from feedlens.streaming import run
 TRENDING = T.StructType([T.StructField("hashtag", T.StringType()), T.StructField("count", T.LongType())])
 
 
+def complete_totals(totals: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
+    """Run a streaming aggregate in complete mode, keeping each batch's whole result by batch id.
+
+    The aggregate's state is checkpointed, so a restart resumes the totals; ``run.latest_batch_result``
+    reads the current result.
+    """
+    return run.each_batch(totals, run.write_batch_result(out), checkpoint, "complete", trigger)
+
+
 def trending_totals_stream(
     spark: SparkSession,
     data_dir: str,
@@ -36,8 +45,7 @@ def trending_totals_stream(
     per-trigger file limit sets the pace and a paused query catches up file by file.
     """
     feed = stream_table(spark, data_dir, "post_feed", max_files_per_trigger)
-    totals = hashtags.hashtag_totals(post_ops.posts(feed, []))
-    return run.each_batch(totals, run.write_batch_result(out), checkpoint, "complete", trigger)
+    return complete_totals(hashtags.hashtag_totals(post_ops.posts(feed, [])), out, checkpoint, trigger)
 
 
 WORD_TOTALS = T.StructType([T.StructField("word", T.StringType()), T.StructField("count", T.LongType())])
@@ -57,7 +65,52 @@ def word_totals_stream(
     double counting. ``counts.top_k`` over the latest batch result gives the running top ten.
     """
     lines = stream_table(spark, data_dir, "text_lines", max_files_per_trigger)
-    return run.each_batch(words.word_totals(lines), run.write_batch_result(out), checkpoint, "complete", trigger)
+    return complete_totals(words.word_totals(lines), out, checkpoint, trigger)
+
+
+def frequent_prefixed_words_stream(
+    spark: SparkSession, data_dir: str, out: str, checkpoint: str, prefix: str = "A", n: int = 5, trigger=None
+):
+    """Words starting with ``prefix`` seen more than ``n`` times, the complete result every batch."""
+    lines = stream_table(spark, data_dir, "text_lines")
+    return complete_totals(words.prefixed_counts(lines, prefix, n), out, checkpoint, trigger)
+
+
+def word_feed_stream(spark: SparkSession, data_dir: str, out: str, checkpoint: str, trigger: dict | None = None):
+    """Every word occurrence of newly arrived lines, appended batch by batch (only new rows).
+
+    Pass ``trigger={"processingTime": "5 seconds"}`` to run it live every five seconds.
+    """
+    lines = stream_table(spark, data_dir, "text_lines")
+    return run.to_files(words.words(lines, None), out, checkpoint, "parquet", trigger=trigger)
+
+
+def flight_lines_stream(
+    spark: SparkSession,
+    data_dir: str,
+    out: str,
+    checkpoint: str,
+    parsed: bool = True,
+    trigger: dict | None = None,
+    show_schema=print,
+):
+    """Append the flight text stream, raw or parsed into typed records, after showing its schema."""
+    lines = stream_table(spark, data_dir, "flight_lines").select("line_id", "value")
+    df = flights.parse_flights(lines) if parsed else lines
+    show_schema(df.schema.treeString())
+    return run.to_files(df, out, checkpoint, "parquet", trigger=trigger)
+
+
+def flights_by_country_stream(spark: SparkSession, data_dir: str, out: str, checkpoint: str, trigger=None):
+    """Observations per country of the flight text stream, the complete result every batch."""
+    lines = stream_table(spark, data_dir, "flight_lines").select("value")
+    return complete_totals(counts.count_by(flights.parse_flights(lines), "country"), out, checkpoint, trigger)
+
+
+def flights_by_state_stream(spark: SparkSession, data_dir: str, out: str, checkpoint: str, trigger=None):
+    """Observations per climb state of the flight text stream, the complete result every batch."""
+    lines = stream_table(spark, data_dir, "flight_lines").select("value")
+    return complete_totals(flights.state_counts(flights.parse_flights(lines)), out, checkpoint, trigger)
 
 
 def parsed_posts_stream(spark: SparkSession, data_dir: str, out: str, checkpoint: str, trigger: dict | None = None):
