@@ -168,6 +168,48 @@ def latest_hashtag_sentiment(spark: SparkSession, out: str) -> DataFrame:
     return latest.select("hashtag", "s.polarity", "s.subjectivity", "s.count")
 
 
+def sentiment_window_stream(
+    spark: SparkSession,
+    data_dir: str,
+    out: str,
+    checkpoint: str,
+    delay: str = "90 seconds",
+    max_files_per_trigger: int | None = None,
+    trigger: dict | None = None,
+):
+    """English posts per sentiment label over trailing 90 s windows every 5 s, as a stream.
+
+    A watermarked sliding-window count (update mode): each micro-batch writes the windows it changed,
+    sorted by count descending, under ``out/batch_id=<id>``. The state is one row per open window and
+    label and is freed once the watermark passes a window's end. ``latest_window_counts`` reads the
+    current counts. Pass ``trigger={"processingTime": "5 seconds"}`` to report every five seconds.
+    """
+    feed = stream_table(spark, data_dir, "post_feed", max_files_per_trigger)
+    scored = sentiment.scored(post_ops.english(post_ops.posts(feed, ["lang"])), sentiment.load_lexicon(spark, data_dir))
+    w = F.window("received_at", "90 seconds", "5 seconds")
+    per_window = (
+        scored.withWatermark("received_at", delay)
+        .groupBy(w.alias("w"), "sentiment")
+        .agg(F.count(F.lit(1)).alias("count"))
+        .select(F.col("w.end").alias("window_end"), "sentiment", "count")
+    )
+
+    def report(batch_df: DataFrame, batch_id: int) -> None:
+        if not batch_df.isEmpty():
+            ordered = batch_df.orderBy(F.col("count").desc(), "window_end", "sentiment")
+            ordered.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+
+    return run.each_batch(per_window, report, checkpoint, "update", trigger)
+
+
+def latest_window_counts(spark: SparkSession, out: str) -> DataFrame:
+    """Per window end and label, the count written by the latest batch that changed it."""
+    schema = "window_end timestamp, sentiment string, count bigint, batch_id bigint"
+    rows = spark.read.schema(schema).parquet(out)
+    latest = rows.groupBy("window_end", "sentiment").agg(F.max_by("count", "batch_id").alias("count"))
+    return latest.select("window_end", "sentiment", "count")
+
+
 def first_deliveries_stream(
     spark: SparkSession,
     data_dir: str,
