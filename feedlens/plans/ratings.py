@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions import sentiment
 from feedlens.functions import text as text_fn
-from feedlens.operators import posts as post_ops, sketches, tables
+from feedlens.operators import posts as post_ops, tables
 from feedlens.sources import read_table
 
 LABELS = ["negative", "neutral", "positive"]
@@ -84,11 +84,15 @@ def train(posts: DataFrame, labels: DataFrame) -> DataFrame:
     per_label = training.groupBy("label").agg(
         F.count(F.lit(1)).alias("posts"), F.sum(F.size("tokens")).alias("tokens")
     )
-    # At most three rows: the labels are a fixed set.
-    stats = {r["label"]: (r["posts"], r["tokens"]) for r in per_label.collect()}
+    # One small read: a row per label (the labels are a fixed set) and one with the vocabulary size.
+    vocab_row = per_token.agg(F.count(F.lit(1)).alias("posts")).select(
+        F.lit(None).cast("string").alias("label"), "posts", F.lit(None).cast("bigint").alias("tokens")
+    )
+    rows = per_label.select("label", "posts", F.col("tokens").cast("bigint")).unionByName(vocab_row).collect()
+    stats = {r["label"]: (r["posts"], r["tokens"]) for r in rows if r["label"] is not None}
+    vocab = next(r["posts"] for r in rows if r["label"] is None)
     total = sum(p for p, _ in stats.values())
     present = [c for c in LABELS if c in stats]
-    vocab = per_token.agg(F.count(F.lit(1))).scalar()
     rows = F.array(
         *[
             F.struct(
@@ -114,9 +118,15 @@ def sentiment_bayes_train(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict(posts: DataFrame, model: DataFrame) -> DataFrame:
     """The highest-scoring label per post (ties by label), priors plus token log-probabilities."""
-    priors = model.where(F.col("token").isNull()).select("label", "log_prob")
-    lp = model.where(F.col("token").isNotNull()).groupBy("token").pivot("label", LABELS).agg(F.first("log_prob"))
-    lp = sketches.broadcast_if_small(lp, MAX_BROADCAST_TOKENS)
+    # One small read: the priors (a row per label) and the vocabulary size, bounded by a limit.
+    tokens = model.where(F.col("token").isNotNull())
+    size = tokens.select("token").distinct().limit(MAX_BROADCAST_TOKENS + 1).agg(F.count(F.lit(1)).alias("n"))
+    small = model.where(F.col("token").isNull()).select("label", "log_prob", F.lit(None).cast("bigint").alias("n"))
+    size_row = size.select(F.lit(None).cast("string").alias("label"), F.lit(None).cast("double").alias("log_prob"), "n")
+    rows = small.unionByName(size_row).collect()
+    lp = tokens.groupBy("token").pivot("label", LABELS).agg(F.first("log_prob"))
+    if next(r["n"] for r in rows if r["label"] is None) <= MAX_BROADCAST_TOKENS:
+        lp = F.broadcast(lp)
     # Count repeats per (post, token) first, so a frequent token is joined once per post.
     occ = posts.select("id", F.explode("tokens").alias("token")).groupBy("id", "token").agg(
         F.count(F.lit(1)).alias("n")
@@ -124,7 +134,7 @@ def predict(posts: DataFrame, model: DataFrame) -> DataFrame:
     sums = occ.join(lp, "token").groupBy("id").agg(
         *[F.sum(F.col("n") * F.col(f"`{c}`")).alias(c) for c in LABELS]
     )
-    prior = {r["label"]: r["log_prob"] for r in priors.collect()}
+    prior = {r["label"]: r["log_prob"] for r in rows if r["label"] is not None}
     present = [c for c in LABELS if c in prior]
     base = posts.select("id").join(sums, "id", "left")
     scores = F.array(
