@@ -22,7 +22,7 @@ def test_trending_tokens_keep_glued_tags_and_cut_non_ascii(spark):
 
 def test_emoji_run_covers_cjk_and_zwj(spark):
     # ZWJ family sequence and CJK text, made up for the test.
-    assert one(spark, T.strip_emoji, "hi 👨‍👩‍👧 漢字 ok") == "hi     ok"
+    assert one(spark, T.strip_emoji, "hi 👨\u200d👩\u200d👧 漢字 ok") == "hi     ok"
 
 
 def test_www_dot_is_a_wildcard_and_mentions_are_unanchored(spark):
@@ -31,7 +31,7 @@ def test_www_dot_is_a_wildcard_and_mentions_are_unanchored(spark):
 
 
 def test_squeeze_uses_python_blanks(spark):
-    assert one(spark, T.squeeze_whitespace, "  a 　b \x1c") == "a b"
+    assert one(spark, T.squeeze_whitespace, "\xa0 a\u2003\u3000b \x1c") == "a b"
 
 
 def test_clean_text_orders_differ_when_link_holds_hash(spark):

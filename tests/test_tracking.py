@@ -23,7 +23,7 @@ def brute_force(texts, rules):
 TEXTS = [
     (1, "Storm warning tonight"),
     (2, "the POWER is out: power outage here"),
-    (3, "train delay again, train  delay"),
+    (3, "train\xa0delay again, train  delay"),
     (4, "outage power"),
     (5, ""),
     (6, "   "),
@@ -36,7 +36,7 @@ RULES = [
     (1, "storm, Power Outage ,,  train delay"),
     (2, "#NowLive"),
     (3, ""),
-    (4, " , 　"),
+    (4, " , \u3000"),
     (5, "café, mañana"),
     (6, "great deal, awful"),
     (7, None),
