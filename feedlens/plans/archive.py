@@ -50,9 +50,24 @@ def archive_posts(spark: SparkSession, data_dir: str, keywords: str | None = "",
     return archive_rows(p, keywords, tz)
 
 
-def write_archive(rows: DataFrame, path: str, max_records_per_file: int | None = None) -> None:
-    """Append archive rows as JSON lines under hour folders (batch)."""
-    w = rows.select("record", *PARTITIONS).write.mode("append").partitionBy(*PARTITIONS)
+def write_archive(
+    rows: DataFrame, path: str, max_records_per_file: int | None = None, batch_id: int | None = None
+) -> None:
+    """Write archive rows as JSON lines under hour folders.
+
+    Without ``batch_id`` the rows are appended. With it they go to a ``batch=<id>`` folder inside each
+    hour folder, written with dynamic partition overwrite, so writing the same batch again (a replay
+    after a failure) replaces exactly that batch's folders and never duplicates records.
+    """
+    cols, parts = ["record", *PARTITIONS], list(PARTITIONS)
+    if batch_id is not None:
+        rows = rows.withColumn("batch", F.lit(int(batch_id)))
+        cols, parts = cols + ["batch"], parts + ["batch"]
+    w = rows.select(*cols).write.partitionBy(*parts)
+    if batch_id is None:
+        w = w.mode("append")
+    else:
+        w = w.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     if max_records_per_file:
         w = w.option("maxRecordsPerFile", int(max_records_per_file))
     w.text(path)
@@ -114,7 +129,7 @@ def compact(spark: SparkSession, path: str, records_per_file: int = 1_000_000) -
     archive = spark.read.schema(ARCHIVE_READ).text(path)
     spread = F.xxhash64("value").alias("_spread")
     (
-        archive.select("*", spread)
+        archive.select("value", *PARTITIONS, spread)
         .repartitionByRange(*PARTITIONS, "_spread")
         .sortWithinPartitions(*PARTITIONS)
         .drop("_spread")

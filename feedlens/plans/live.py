@@ -249,9 +249,11 @@ def trending_hashtags_throttled(
 def fan_out_sink(archive_path: str, totals_path: str, marks_path: str, max_records_per_file: int | None = None):
     """A ``foreachBatch`` function giving every post of a batch to both the archive and the totals.
 
-    The batch is parsed once and persisted, then each sink writes it. A sink records the batch ids it
-    committed under ``marks_path/<sink>``; a replayed batch is skipped by a sink that already holds
-    it, so each sink restarts on its own without duplicating or losing a batch.
+    The batch is parsed once and persisted, then each sink writes it. Both writes are idempotent per
+    batch id (the archive into ``batch=<id>`` folders with dynamic overwrite, the totals into
+    ``batch_id=<id>``), and each sink records the batch ids it committed under ``marks_path/<sink>``,
+    so a replayed batch is skipped by a sink that already holds it and rewritten, not duplicated, by
+    one that failed half way. Each sink restarts on its own.
     """
 
     def done(spark: SparkSession, sink: str, batch_id: int) -> bool:
@@ -270,7 +272,7 @@ def fan_out_sink(archive_path: str, totals_path: str, marks_path: str, max_recor
         p = post_ops.posts(batch_df, archive.ARCHIVE_FIELDS).persist()
         try:
             if not done(spark, "archive", batch_id):
-                archive.write_archive(archive.archive_rows(p), archive_path, max_records_per_file)
+                archive.write_archive(archive.archive_rows(p), archive_path, max_records_per_file, batch_id)
                 mark(spark, "archive", batch_id)
             if not done(spark, "totals", batch_id):
                 hashtags.hashtag_totals(p).write.mode("overwrite").parquet(f"{totals_path}/batch_id={batch_id}")
