@@ -266,6 +266,17 @@ FROM (SELECT poll_id, polled_at, unnest(states) AS s FROM flight_polls)
 
 FLIGHT_RECORDS_SQL = ELEMENTS_SQL
 
+# Latest state per aircraft: its element from the latest poll, ties by the higher poll id.
+AIRCRAFT_LATEST_STATE_SQL = f"""
+SELECT icao24, poll_id, polled_at, callsign, country, longitude, latitude, velocity, vertical_rate, on_ground
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY icao24 ORDER BY polled_at DESC, poll_id DESC) AS rn
+    FROM ({ELEMENTS_SQL})
+    WHERE icao24 IS NOT NULL
+)
+WHERE rn = 1
+"""
+
 AIRCRAFT_DWELL_IN_BBOX_SQL = f"""
 SELECT icao24, min(polled_at) AS first_seen, max(polled_at) AS last_seen, count(DISTINCT poll_id) AS polls
 FROM ({ELEMENTS_SQL})

@@ -8,6 +8,7 @@ resumes where the previous run stopped, so totals neither reset nor double.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -259,7 +260,7 @@ def fan_out_sink(archive_path: str, totals_path: str, marks_path: str, max_recor
     def done(spark: SparkSession, sink: str, batch_id: int) -> bool:
         try:
             return spark.read.text(f"{marks_path}/{sink}/{batch_id}").count() > 0
-        except Exception:  # the marker folder does not exist yet
+        except AnalysisException:  # the marker folder does not exist yet
             return False
 
     def mark(spark: SparkSession, sink: str, batch_id: int) -> None:

@@ -40,6 +40,7 @@ CASES = {
     "trending_hashtags_by_language": (hashtags.trending_hashtags_by_language, hashtags.TRENDING_HASHTAGS_BY_LANGUAGE_SQL),
     "word_window_top": (words.word_window_top, words.WORD_WINDOW_TOP_SQL),
     "aircraft_dwell_in_bbox": (flights.aircraft_dwell_in_bbox, flights.AIRCRAFT_DWELL_IN_BBOX_SQL),
+    "aircraft_latest_state": (flights.aircraft_latest_state, flights.AIRCRAFT_LATEST_STATE_SQL),
     "post_sentiment": (sentiment.post_sentiment, sentiment.POST_SENTIMENT_SQL),
     "sentiment_window": (sentiment.sentiment_window, sentiment.SENTIMENT_WINDOW_SQL),
     "sentiment_by_hour": (sentiment.sentiment_by_hour, sentiment.SENTIMENT_BY_HOUR_SQL),
