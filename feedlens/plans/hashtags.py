@@ -192,6 +192,27 @@ SELECT lang, hashtag, count, rank::INT AS rank FROM (
 ) WHERE rank <= 10
 """
 
+TRENDING_HASHTAGS_WINDOW_SQL = f"""
+SELECT window_end, hashtag, count, rank::INT AS rank FROM (
+    SELECT window_end, hashtag, count,
+           row_number() OVER (PARTITION BY window_end ORDER BY count DESC, hashtag) AS rank
+    FROM (
+        SELECT time_bucket(INTERVAL 5 SECOND, received_at) + INTERVAL 5 SECOND * (k + 1) AS window_end,
+               hashtag, count(*) AS count
+        FROM (SELECT received_at, unnest({TRENDING_TOKENS_SQL}) AS hashtag FROM ({POSTS_SQL})), range(18) AS t(k)
+        GROUP BY window_end, hashtag
+    )
+) WHERE rank <= 10
+"""
+
+HASHTAG_COOCCURRENCE_SQL = f"""
+WITH tags AS (SELECT delivery_id, list_distinct(hashtags) AS tags FROM ({EXTRACT_HASHTAGS_SQL})),
+one AS (SELECT delivery_id, unnest(tags) AS tag FROM tags)
+SELECT a.tag AS tag_a, b.tag AS tag_b, count(*) AS posts
+FROM one a JOIN one b ON a.delivery_id = b.delivery_id AND a.tag < b.tag
+GROUP BY a.tag, b.tag
+"""
+
 HOURLY_TOP_HASHTAGS_SQL = f"""
 SELECT hour, hashtag, count, rank::INT AS rank FROM (
     SELECT hour, hashtag, count,

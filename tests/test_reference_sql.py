@@ -37,6 +37,8 @@ CASES = {
     "invalid_ratings": (ratings.invalid_ratings, ratings.INVALID_RATINGS_SQL),
     "ratings_consensus": (ratings.ratings_consensus, ratings.RATINGS_CONSENSUS_SQL),
     "late_ticks": (ticks.late_ticks, ticks.LATE_TICKS_SQL),
+    "trending_hashtags_window": (hashtags.trending_hashtags_window, hashtags.TRENDING_HASHTAGS_WINDOW_SQL),
+    "hashtag_cooccurrence": (hashtags.hashtag_cooccurrence, hashtags.HASHTAG_COOCCURRENCE_SQL),
     "trending_hashtags_by_language": (hashtags.trending_hashtags_by_language, hashtags.TRENDING_HASHTAGS_BY_LANGUAGE_SQL),
     "word_window_top": (words.word_window_top, words.WORD_WINDOW_TOP_SQL),
     "aircraft_dwell_in_bbox": (flights.aircraft_dwell_in_bbox, flights.AIRCRAFT_DWELL_IN_BBOX_SQL),
