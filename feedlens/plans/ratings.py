@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from feedlens.functions import sentiment
 from feedlens.functions import text as text_fn
 from feedlens.operators import posts as post_ops, tables
+from feedlens.plans.posts import POSTS_SQL
+from feedlens.plans.sentiment import CLEAN_TEXT_SQL
 from feedlens.sources import read_table
 
 LABELS = ["negative", "neutral", "positive"]
@@ -184,3 +186,44 @@ SELECT p.post_id, p.ratings,
 FROM per_post p JOIN per_label l ON l.post_id = p.post_id
 GROUP BY p.post_id, p.ratings
 """
+
+# The classifier as DuckDB SQL: one copy per English post id with its tokens, the labelled training
+# set, then the model rows and the per-post argmax (ties by label ascending).
+_ENGLISH_TOKENS_SQL = f"""
+SELECT id, regexp_extract_all(lower({CLEAN_TEXT_SQL}), '{sentiment.TOKEN.replace("'", "''")}') AS tokens
+FROM (SELECT id, arg_min(text, delivery_id) AS text FROM ({POSTS_SQL}) WHERE lang = 'en' GROUP BY id)
+"""
+
+SENTIMENT_BAYES_TRAIN_SQL = f"""
+WITH training AS (
+    SELECT p.id, c.label, p.tokens
+    FROM ({_ENGLISH_TOKENS_SQL}) p JOIN ({RATINGS_CONSENSUS_SQL}) c ON c.post_id = p.id
+    WHERE c.label IS NOT NULL
+),
+per_label AS (SELECT label, count(*) AS posts, sum(len(tokens)) AS n FROM training GROUP BY label),
+occ AS (SELECT label, unnest(tokens) AS token FROM training),
+vocab AS (SELECT DISTINCT token FROM occ),
+per_token AS (SELECT label, token, count(*) AS k FROM occ GROUP BY label, token)
+SELECT label, NULL::VARCHAR AS token, ln(posts / (SELECT sum(posts) FROM per_label)) AS log_prob FROM per_label
+UNION ALL
+SELECT l.label, v.token, ln((coalesce(t.k, 0) + 1) / (l.n + (SELECT count(*) FROM vocab))) AS log_prob
+FROM per_label l CROSS JOIN vocab v LEFT JOIN per_token t ON t.label = l.label AND t.token = v.token
+"""
+
+SENTIMENT_BAYES_PREDICT_SQL = f"""
+WITH model AS ({SENTIMENT_BAYES_TRAIN_SQL}),
+posts AS ({_ENGLISH_TOKENS_SQL}),
+occ AS (SELECT id, token, count(*) AS n FROM (SELECT id, unnest(tokens) AS token FROM posts) GROUP BY id, token),
+sums AS (
+    SELECT o.id, m.label, sum(o.n * m.log_prob) AS s
+    FROM occ o JOIN model m ON m.token = o.token GROUP BY o.id, m.label
+),
+scores AS (
+    SELECT p.id, pr.label, pr.log_prob + coalesce(s.s, 0) AS score
+    FROM posts p CROSS JOIN (SELECT label, log_prob FROM model WHERE token IS NULL) pr
+    LEFT JOIN sums s ON s.id = p.id AND s.label = pr.label
+)
+SELECT id, label FROM (
+    SELECT id, label, row_number() OVER (PARTITION BY id ORDER BY score DESC, label) AS rn FROM scores
+) WHERE rn = 1
+"""

@@ -36,6 +36,8 @@ CASES = {
     "upsert_user_profiles": (posts.upsert_user_profiles, posts.UPSERT_USER_PROFILES_SQL),
     "invalid_ratings": (ratings.invalid_ratings, ratings.INVALID_RATINGS_SQL),
     "ratings_consensus": (ratings.ratings_consensus, ratings.RATINGS_CONSENSUS_SQL),
+    "sentiment_bayes_train": (ratings.sentiment_bayes_train, ratings.SENTIMENT_BAYES_TRAIN_SQL),
+    "sentiment_bayes_predict": (ratings.sentiment_bayes_predict, ratings.SENTIMENT_BAYES_PREDICT_SQL),
     "late_ticks": (ticks.late_ticks, ticks.LATE_TICKS_SQL),
     "trending_hashtags_window": (hashtags.trending_hashtags_window, hashtags.TRENDING_HASHTAGS_WINDOW_SQL),
     "hashtag_cooccurrence": (hashtags.hashtag_cooccurrence, hashtags.HASHTAG_COOCCURRENCE_SQL),
