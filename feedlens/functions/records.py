@@ -84,3 +84,8 @@ def slim_post(msg: Column) -> Column:
 def parse_flight(value) -> Column:
     """A flight record parsed from one JSON text line (see ``parse_json``)."""
     return parse_json(value, schemas.FLIGHT)
+
+
+# The post time of a JSON body as DuckDB SQL ('EEE MMM dd HH:mm:ss Z yyyy', weekday skipped), for
+# reference queries; null when it does not parse.
+CREATED_AT_SQL = "try_strptime(substr(json_extract_string(value, '$.created_at'), 5), '%b %d %H:%M:%S %z %Y')"

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from feedlens import schemas, storage
 from feedlens.functions import records
 from feedlens.operators import posts as post_ops
+from feedlens.plans.posts import POSTS_SQL
 from feedlens.sources import read_table
 from feedlens.streaming import run
 
@@ -147,3 +148,19 @@ def compact_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     write_archive(archive_posts(spark, data_dir), path)
     compacted = spark.read.schema(ARCHIVE_READ).text(compact(spark, path))
     return compacted.groupBy(*PARTITIONS).agg(F.count(F.lit(1)).alias("records"))
+
+
+# Reference SQL (DuckDB dialect) of what the archive holds per hour folder, used by the tests: the
+# original posts by UTC hour of creation (null folders when created_at does not parse).
+_ARCHIVED_SQL = f"""
+SELECT id, {records.CREATED_AT_SQL}::TIMESTAMP AS ts FROM ({POSTS_SQL}) WHERE is_original
+"""
+
+ARCHIVE_HOUR_COUNTS_SQL = f"""
+SELECT strftime(ts, '%Y') AS year, strftime(ts, '%m') AS month, strftime(ts, '%d') AS day, strftime(ts, '%H') AS hour,
+       count(*) AS records, count(DISTINCT id) AS posts
+FROM ({_ARCHIVED_SQL})
+GROUP BY ALL
+"""
+
+COMPACT_ARCHIVE_SQL = f"SELECT year, month, day, hour, records FROM ({ARCHIVE_HOUR_COUNTS_SQL})"

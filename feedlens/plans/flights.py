@@ -266,6 +266,8 @@ FROM (SELECT poll_id, polled_at, unnest(states) AS s FROM flight_polls)
 
 FLIGHT_RECORDS_SQL = ELEMENTS_SQL
 
+RAW_FLIGHTS_SQL = "SELECT line_id, value FROM flight_lines"
+
 # Latest state per aircraft: its element from the latest poll, ties by the higher poll id.
 AIRCRAFT_LATEST_STATE_SQL = f"""
 SELECT icao24, poll_id, polled_at, callsign, country, longitude, latitude, velocity, vertical_rate, on_ground

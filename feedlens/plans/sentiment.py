@@ -172,10 +172,7 @@ FIRST_HASHTAG_SQL = (
     f"regexp_extract_all({_blanked_sql('text', _FRONT + [text_fn.HTTP_LINK, text_fn.WWW_LINK])}, "
     f"{_sql_quote(text_fn.HASHTAG)})[1]"
 )
-CREATED_HOUR_SQL = (
-    "date_trunc('hour', try_strptime(substr(json_extract_string(value, '$.created_at'), 5), "
-    "'%b %d %H:%M:%S %z %Y'))::TIMESTAMP"
-)
+CREATED_HOUR_SQL = f"date_trunc('hour', {records.CREATED_AT_SQL})::TIMESTAMP"
 
 
 def scored_sql(posts_sql: str) -> str:
@@ -265,6 +262,23 @@ FROM ({scored_sql(_FIRST_TAG_POSTS_SQL)})
 GROUP BY hashtag
 """
 
+HASHTAG_SENTIMENT_ALL_TAGS_SQL = f"""
+SELECT hashtag, avg(polarity) AS polarity, avg(subjectivity) AS subjectivity, count(*) AS count
+FROM (
+    SELECT unnest(tags) AS hashtag, polarity, subjectivity
+    FROM ({scored_sql(f"""
+        SELECT * FROM (
+            SELECT *, list_distinct(regexp_extract_all({_blanked_sql('text', _FRONT + [text_fn.HTTP_LINK, text_fn.WWW_LINK])},
+                                    {_sql_quote(text_fn.HASHTAG)})) AS tags,
+                   {CLEAN_TEXT_URLS_FIRST_SQL} AS clean
+            FROM ({POSTS_SQL})
+            WHERE lang = 'en' AND regexp_matches(text, {_sql_quote(text_fn.UNICODE_TAG)})
+        ) WHERE len(tags) > 0
+    """)})
+)
+GROUP BY hashtag
+"""
+
 HASHTAG_SENTIMENT_WINDOW_SQL = f"""
 SELECT window_end, hashtag, sentiment, count(*) AS count
 FROM (

@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from feedlens.plans import flights, hashtags, live, posts, ratings, sentiment, ticks, words
+from feedlens.plans import archive, flights, hashtags, live, posts, ratings, sentiment, ticks, words
 
 TABLES = ["post_feed", "post_ratings", "text_lines", "ticks", "flight_polls", "flight_lines", "lexicon", "track_rules"]
 
@@ -56,6 +56,10 @@ CASES = {
     "hashtag_distinct_users": (hashtags.hashtag_distinct_users, hashtags.HASHTAG_DISTINCT_USERS_SQL),
     "hourly_top_hashtags": (hashtags.hourly_top_hashtags, hashtags.HOURLY_TOP_HASHTAGS_SQL),
     "flight_records": (flights.flight_records, flights.FLIGHT_RECORDS_SQL),
+    "raw_flights": (flights.raw_flights, flights.RAW_FLIGHTS_SQL),
+    "archive_hour_counts": (archive.archive_hour_counts, archive.ARCHIVE_HOUR_COUNTS_SQL),
+    "compact_archive": (archive.compact_archive, archive.COMPACT_ARCHIVE_SQL),
+    "hashtag_sentiment_all_tags": (sentiment.hashtag_sentiment_all_tags, sentiment.HASHTAG_SENTIMENT_ALL_TAGS_SQL),
     "aircraft_by_country": (flights.aircraft_by_country, flights.AIRCRAFT_BY_COUNTRY_SQL),
     "velocity_stats_by_country": (flights.velocity_stats_by_country, flights.VELOCITY_STATS_BY_COUNTRY_SQL),
     "flight_tracks": (flights.flight_tracks, flights.FLIGHT_TRACKS_SQL),
