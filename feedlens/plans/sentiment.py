@@ -279,6 +279,29 @@ FROM (
 GROUP BY hashtag
 """
 
+# The halving average in closed form: with a tag's batches ranked newest first (r = 1..n), the state
+# is sum(v_r / 2^r) plus an extra v_n / 2^n for the oldest batch, which seeds the state.
+HASHTAG_SENTIMENT_SQL = f"""
+WITH firsts AS (
+    SELECT hashtag, batch,
+           arg_min(polarity, (received_at, delivery_id)) AS p,
+           arg_min(subjectivity, (received_at, delivery_id)) AS s
+    FROM (SELECT *, epoch_us(received_at) // 5000000 AS batch FROM ({scored_sql(_FIRST_TAG_POSTS_SQL)}))
+    GROUP BY hashtag, batch
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY hashtag ORDER BY batch DESC) AS r,
+           count(*) OVER (PARTITION BY hashtag) AS n
+    FROM firsts
+)
+SELECT hashtag,
+       sum(p * pow(0.5, r)) + sum(CASE WHEN r = n THEN p * pow(0.5, n) ELSE 0 END) AS polarity,
+       sum(s * pow(0.5, r)) + sum(CASE WHEN r = n THEN s * pow(0.5, n) ELSE 0 END) AS subjectivity,
+       max(n) AS count
+FROM ranked
+GROUP BY hashtag
+"""
+
 HASHTAG_SENTIMENT_WINDOW_SQL = f"""
 SELECT window_end, hashtag, sentiment, count(*) AS count
 FROM (

@@ -51,6 +51,9 @@ CASES = {
     "user_sentiment": (sentiment.user_sentiment, sentiment.USER_SENTIMENT_SQL),
     "hashtag_sentiment_exact": (sentiment.hashtag_sentiment_exact, sentiment.HASHTAG_SENTIMENT_EXACT_SQL),
     "lexicon_hits": (sentiment.lexicon_hits, sentiment.LEXICON_HITS_SQL),
+    "hashtag_sentiment": (sentiment.hashtag_sentiment, sentiment.HASHTAG_SENTIMENT_SQL),
+    "trending_hashtags_throttled": (live.trending_hashtags_throttled, hashtags.TRENDING_HASHTAGS_SQL),
+    "trending_with_archive": (live.trending_with_archive, hashtags.TRENDING_HASHTAGS_SQL),
     "hashtag_sentiment_window": (sentiment.hashtag_sentiment_window, sentiment.HASHTAG_SENTIMENT_WINDOW_SQL),
     "clean_post_text": (posts.clean_post_text, sentiment.CLEAN_POST_TEXT_SQL),
     "hashtag_distinct_users": (hashtags.hashtag_distinct_users, hashtags.HASHTAG_DISTINCT_USERS_SQL),
