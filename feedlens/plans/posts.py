@@ -330,6 +330,26 @@ SELECT lang, count(*) AS posts, avg(length(text)) AS avg_chars, max(length(text)
 FROM ({POSTS_SQL}) GROUP BY lang
 """
 
+# Tracking rules: a rule matches a post when its keyword list is empty or every blank-separated word
+# of one keyword is among the post's lower-cased blank-separated tokens.
+_BLANK_SPLIT_SQL = "list_filter(regexp_split_to_array(lower({}), '[{}]+'), lambda x: x <> '')"
+TRACK_KEYWORDS_SQL = f"""
+WITH p AS (SELECT delivery_id, {_BLANK_SPLIT_SQL.format("text", text_fn.WS)} AS toks FROM ({POSTS_SQL})),
+r AS (
+    SELECT rule_id,
+           list_filter(
+               list_transform(string_split(coalesce(keywords, ''), ','),
+                              lambda k: regexp_replace(k, '^[{text_fn.WS}]+|[{text_fn.WS}]+$', '', 'g')),
+               lambda k: k <> '') AS items
+    FROM track_rules
+)
+SELECT r.rule_id, p.delivery_id
+FROM p, r
+WHERE len(r.items) = 0
+   OR len(list_filter(r.items, lambda k: len(list_filter({_BLANK_SPLIT_SQL.format("k", text_fn.WS)},
+                                                          lambda w: NOT list_contains(p.toks, w))) = 0)) > 0
+"""
+
 DEDUPE_POSTS_SQL = f"""
 SELECT id, arg_min(delivery_id, (received_at, delivery_id)) AS delivery_id,
        min(received_at) AS received_at, count(*) AS deliveries

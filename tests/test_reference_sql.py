@@ -33,6 +33,7 @@ CASES = {
     "hashtag_counts": (hashtags.hashtag_counts, hashtags.HASHTAG_COUNTS_SQL),
     "extract_hashtags": (hashtags.extract_hashtags, hashtags.EXTRACT_HASHTAGS_SQL),
     "url_domain_counts": (posts.url_domain_counts, posts.URL_DOMAIN_COUNTS_SQL),
+    "track_keywords": (posts.track_keywords, posts.TRACK_KEYWORDS_SQL),
     "upsert_user_profiles": (posts.upsert_user_profiles, posts.UPSERT_USER_PROFILES_SQL),
     "invalid_ratings": (ratings.invalid_ratings, ratings.INVALID_RATINGS_SQL),
     "ratings_consensus": (ratings.ratings_consensus, ratings.RATINGS_CONSENSUS_SQL),
