@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedlens import schemas
 from feedlens.functions import records
@@ -268,6 +269,51 @@ FLIGHT_RECORDS_SQL = ELEMENTS_SQL
 
 RAW_FLIGHTS_SQL = "SELECT line_id, value FROM flight_lines"
 
+
+def _double_field_sql(name: str) -> str:
+    """A JSON field as DOUBLE: numbers as they are, 'NaN' and the infinities as special values, else null."""
+    path = f"'$.{name}'"
+    return f"""CASE json_type(j, {path})
+        WHEN 'DOUBLE' THEN json_extract(j, {path})::DOUBLE
+        WHEN 'BIGINT' THEN json_extract(j, {path})::DOUBLE
+        WHEN 'UBIGINT' THEN json_extract(j, {path})::DOUBLE
+        WHEN 'VARCHAR' THEN CASE json_extract_string(j, {path})
+            WHEN 'NaN' THEN 'NaN'::DOUBLE
+            WHEN 'Infinity' THEN 'inf'::DOUBLE WHEN '+Infinity' THEN 'inf'::DOUBLE WHEN '+INF' THEN 'inf'::DOUBLE
+            WHEN '-Infinity' THEN '-inf'::DOUBLE WHEN '-INF' THEN '-inf'::DOUBLE END
+    END AS {name}"""
+
+
+def _string_field_sql(name: str) -> str:
+    return f"CASE WHEN json_type(j, '$.{name}') <> 'NULL' THEN json_extract_string(j, '$.{name}') END AS {name}"
+
+
+# Flight lines parsed as DuckDB SQL. DuckDB's JSON reader rejects bare NaN and Infinity tokens, which
+# the flight parser reads as doubles, so they are quoted first; a line that is not a JSON object gives
+# nulls.
+PARSED_FLIGHTS_SQL = f"""
+SELECT line_id,
+       {", ".join(
+           _double_field_sql(f.name) if isinstance(f.dataType, T.DoubleType) else _string_field_sql(f.name)
+           for f in schemas.FLIGHT.fields
+       )}
+FROM (
+    SELECT line_id, CASE WHEN json_valid(v) AND json_type(v) = 'OBJECT' THEN v END AS j
+    FROM (
+        SELECT line_id, regexp_replace(value, '(:\\s*)(NaN|-?Infinity)(\\s*[,}}])', '\\1"\\2"\\3', 'g') AS v
+        FROM flight_lines
+    )
+)
+"""
+
+FLIGHTS_BY_COUNTRY_SQL = f"SELECT country, count(*) AS count FROM ({PARSED_FLIGHTS_SQL}) GROUP BY country"
+
+FLIGHTS_BY_STATE_SQL = f"""
+SELECT (CASE WHEN vertical_rate = 0 THEN 0 WHEN vertical_rate > 0 THEN 1 ELSE -1 END)::INT AS state, count(*) AS count
+FROM ({PARSED_FLIGHTS_SQL})
+GROUP BY state
+"""
+
 # Latest state per aircraft: its element from the latest poll, ties by the higher poll id.
 AIRCRAFT_LATEST_STATE_SQL = f"""
 SELECT icao24, poll_id, polled_at, callsign, country, longitude, latitude, velocity, vertical_rate, on_ground

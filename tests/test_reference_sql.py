@@ -61,6 +61,9 @@ CASES = {
     "hourly_top_hashtags": (hashtags.hourly_top_hashtags, hashtags.HOURLY_TOP_HASHTAGS_SQL),
     "flight_records": (flights.flight_records, flights.FLIGHT_RECORDS_SQL),
     "raw_flights": (flights.raw_flights, flights.RAW_FLIGHTS_SQL),
+    "parsed_flights": (flights.parsed_flights, flights.PARSED_FLIGHTS_SQL),
+    "flights_by_country": (flights.flights_by_country, flights.FLIGHTS_BY_COUNTRY_SQL),
+    "flights_by_state": (flights.flights_by_state, flights.FLIGHTS_BY_STATE_SQL),
     "archive_hour_counts": (archive.archive_hour_counts, archive.ARCHIVE_HOUR_COUNTS_SQL),
     "compact_archive": (archive.compact_archive, archive.COMPACT_ARCHIVE_SQL),
     "hashtag_sentiment_all_tags": (sentiment.hashtag_sentiment_all_tags, sentiment.HASHTAG_SENTIMENT_ALL_TAGS_SQL),
