@@ -21,7 +21,7 @@ from feedlens.llm.text import word_count
 BLOCKS = 1000
 GOLDEN_RATIO = (math.sqrt(5) - 1) / 2
 #: Rows of a source that are put in order together.
-ROWS_PER_BUCKET = 50_000
+ROWS_PER_BUCKET = 5_000
 
 
 def targets(sizes: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: float = 2.0) -> DataFrame:

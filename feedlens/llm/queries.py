@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.llm import boilerplate, mixing, personal_data, simhash, urls
+from feedlens.llm import boilerplate, contamination, embeddings, mixing, personal_data, simhash, urls
 from feedlens.llm.text import word_count
 from feedlens.llm.tables import stored
 from feedlens.sources.tables import read_table
@@ -42,6 +42,25 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document consists of benchmark passages, and a digest of the items found."""
+    found = contamination.find_passages(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        contamination.n_hit().alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        contamination.contaminated().alias("contaminated"),
+        F.size("near_items").cast("long").alias("n_near_items"),
+    )
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding, within its label."""
+    return embeddings.near_duplicates(read_table(spark, data_dir, "embeddings"))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether to take each page, by its URL alone."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
