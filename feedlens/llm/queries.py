@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.llm import boilerplate, contamination, embeddings, mixing, personal_data, simhash, urls
+from feedlens.llm import boilerplate, contamination, embeddings, languages, mixing, personal_data, scoring, simhash, urls
 from feedlens.llm.text import word_count
 from feedlens.llm.tables import stored
 from feedlens.sources.tables import read_table
@@ -24,6 +24,25 @@ URL_RULES = {
 }
 
 
+def _held_out(one_in: int):
+    """A fixed share of the documents that models do not learn from, by their id."""
+    return F.crc32(F.col("doc_id").cast("string")) % one_in == 2
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from a sample of the labelled ones that are not held out."""
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", _held_out(4))
+    model = languages.train(docs.where(~F.col("held_out")))
+    return languages.identify(docs.select("doc_id", "held_out", "text"), model).drop("text")
+
+
+def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is, by models of all documents that are not held out."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    counts = scoring.count(docs.where(~_held_out(7)))
+    return scoring.score(docs, counts).withColumn("held_out", _held_out(7))
+
+
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data per document: counts, all spans as ``kind:start:end``, and a digest of the base kinds."""
     found = personal_data.find(read_table(spark, data_dir, "documents"))

@@ -45,25 +45,23 @@ def pieces(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBa
             yield batch.slice(low, high - low)
 
 
-def text_bytes(column: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
-    """All bytes of a text column, and where each row begins (one more entry than rows); null is empty."""
+def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A text column as bytes, A-Z lower-cased, with a line feed after each row; null is empty.
+
+    Also returns where each row begins, and the end of the last (one more entry than rows).
+    """
     texts = [b"" if x is None else x for x in column.cast(pa.binary()).to_pylist()]
-    joined = b"".join(texts)
-    if lower:
-        joined = joined.translate(LOWER_BYTES)
-    ends = np.cumsum([0, *map(len, texts)], dtype=np.int64)
-    return np.frombuffer(joined, np.uint8), ends
+    joined = b"\n".join([*texts, b""]).translate(LOWER_BYTES)
+    return np.frombuffer(joined, np.uint8), np.cumsum([0, *(len(x) + 1 for x in texts)], dtype=np.int64)
 
 
 def word_bounds(data: np.ndarray, rows: np.ndarray, in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of every word, and the first word of each row (one more entry than rows)."""
-    inside = in_word[data]
-    before = np.concatenate([[False], inside[:-1]]) if len(data) else inside
-    before[rows[:-1][rows[:-1] < len(data)]] = False
-    starts = np.flatnonzero(inside & ~before)
-    after = np.concatenate([inside[1:], [False]]) if len(data) else inside
-    after[rows[1:][rows[1:] > 0] - 1] = False
-    ends = np.flatnonzero(inside & ~after) + 1
+    """Start and end of every word, and the first word of each row (one more entry than rows).
+
+    ``in_word`` says which bytes belong to words; a line feed must not.
+    """
+    edges = np.flatnonzero(np.diff(in_word[data], prepend=False))
+    starts, ends = edges[::2], edges[1::2]
     return starts, ends, np.searchsorted(starts, rows)
 
 
