@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.llm import boilerplate, contamination, embeddings, languages, mixing, personal_data, scoring, simhash, urls
+from feedlens.llm import boilerplate, contamination, embeddings, languages, mixing, personal_data, repeats, scoring, simhash, urls
 from feedlens.llm.text import word_count
 from feedlens.llm.tables import stored
 from feedlens.sources.tables import read_table
@@ -75,6 +75,19 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document once all passages that occur more than once are cut out."""
+    cut = repeats.cut_repeats(read_table(spark, data_dir, "documents"), keep_first=False)
+    n_removed = F.expr("aggregate(removed, 0L, (sum, x) -> x - sum)")
+    return cut.select(
+        "doc_id",
+        (F.octet_length("kept") + n_removed).alias("n_bytes"),
+        n_removed.alias("n_removed"),
+        F.expr("size(removed) div 2").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and near-duplicate group of every embedding, within its label."""
     return embeddings.near_duplicates(read_table(spark, data_dir, "embeddings"))

@@ -45,14 +45,14 @@ def pieces(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBa
             yield batch.slice(low, high - low)
 
 
-def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A text column as bytes, A-Z lower-cased, with a line feed after each row; null is empty.
+def text_bytes(column: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """A text column as bytes, A-Z lower-cased if asked, with a line feed after each row; null is empty.
 
     Also returns where each row begins, and the end of the last (one more entry than rows).
     """
     texts = [b"" if x is None else x for x in column.cast(pa.binary()).to_pylist()]
-    joined = b"\n".join([*texts, b""]).translate(LOWER_BYTES)
-    return np.frombuffer(joined, np.uint8), np.cumsum([0, *(len(x) + 1 for x in texts)], dtype=np.int64)
+    joined = b"\n".join([*texts, b""])
+    return np.frombuffer(joined.translate(LOWER_BYTES) if lower else joined, np.uint8), np.cumsum([0, *(len(x) + 1 for x in texts)], dtype=np.int64)
 
 
 def word_bounds(data: np.ndarray, rows: np.ndarray, in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
