@@ -12,7 +12,8 @@ from feedlens import schemas
 JSON_KEEP_NULLS = {"ignoreNullFields": "false"}
 
 # created_at as the post service writes it, 'Wed Dec 31 20:44:56 +0000 2025', without the weekday,
-# which Spark can format but not parse.
+# which Spark can format but not parse; WEEKDAY tests it.
+WEEKDAY = "^(Mon|Tue|Wed|Thu|Fri|Sat|Sun) "
 POST_TIME_FORMAT = "MMM dd HH:mm:ss Z yyyy"
 
 
@@ -20,18 +21,50 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _in_array(value) -> Column:
+    """The text as the first of two array elements.
+
+    Spark's parser stops at the end of the first value. Inside an array, text after that value is an
+    error or changes the number of elements, so an array of two proves that the text is one value.
+    """
+    return F.concat(F.lit("["), _col(value), F.lit("\n,null]"))
+
+
+def _any_strings(kind: T.DataType) -> T.DataType:
+    """The schema with strings read as variants, which remember their JSON type."""
+    if isinstance(kind, T.StructType):
+        return T.StructType([T.StructField(f.name, _any_strings(f.dataType)) for f in kind.fields])
+    return T.VariantType() if isinstance(kind, T.StringType) else kind
+
+
+def _only_strings(value: Column, kind: T.DataType) -> Column:
+    """Undo ``_any_strings``: variants that hold no string become null."""
+    if isinstance(kind, T.StructType):
+        fields = F.struct(*(_only_strings(value[f.name], f.dataType).alias(f.name) for f in kind.fields))
+        return F.when(value.isNotNull(), fields)
+    if isinstance(kind, T.StringType):
+        return F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
+    return value
+
+
 def parse_json(value, schema: T.StructType) -> Column:
     """Parse a JSON text against a declared schema.
 
-    Text that is not a JSON object gives a struct of nulls; a field of the wrong JSON type is null
-    alone; bare NaN and Infinity tokens are read as doubles.
+    Text that is not exactly one JSON object gives null; a field of the wrong JSON type is null alone,
+    numbers and objects in place of strings included; of repeated fields the last counts; bare NaN and
+    Infinity tokens are read as doubles.
     """
-    return F.from_json(_col(value), schema)
+    parsed = F.from_json(_in_array(value), T.ArrayType(_any_strings(schema)), {"allowSingleQuotes": "false"})
+    # The one-element array gives the parsed value a name, so that it is computed once.
+    whole = F.transform(F.array(parsed), lambda a: F.when(F.size(a) == 2, _only_strings(F.get(a, 0), schema)))
+    return F.get(whole, 0)
 
 
 def is_valid_json(value) -> Column:
-    """True when the text is one complete JSON document."""
-    return F.try_parse_json(_col(value)).isNotNull()
+    """True when the text is one complete JSON document; repeated fields are allowed."""
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    elements = F.from_json(_in_array(value), "array<string>", strict)
+    return F.coalesce(F.size(elements) == 2, F.lit(False))
 
 
 def to_json_lines(struct_col: Column) -> Column:
@@ -41,18 +74,18 @@ def to_json_lines(struct_col: Column) -> Column:
 
 def post_time(created_at) -> Column:
     """Creation time of a post, or null when created_at does not parse."""
-    return F.try_to_timestamp(F.substring(_col(created_at), 5, 1 << 20), F.lit(POST_TIME_FORMAT))
+    text = _col(created_at)
+    return F.when(text.rlike(WEEKDAY), F.try_to_timestamp(F.substring(text, 5, 1 << 20), F.lit(POST_TIME_FORMAT)))
 
 
 def hour_parts(ts, tz: str = "UTC") -> list[Column]:
-    """Zero-padded year, month, day and hour of a timestamp seen in time zone ``tz``."""
-    local = F.from_utc_timestamp(_col(ts), tz) if tz.upper() != "UTC" else _col(ts)
-    return [
-        F.date_format(local, "yyyy").alias("year"),
-        F.date_format(local, "MM").alias("month"),
-        F.date_format(local, "dd").alias("day"),
-        F.date_format(local, "HH").alias("hour"),
-    ]
+    """Zero-padded year, month, day and hour of a timestamp seen in time zone ``tz``.
+
+    The session's own time zone plays no part.
+    """
+    local = F.convert_timezone(F.current_timezone(), F.lit(tz), _col(ts).cast("timestamp_ntz")).cast("string")
+    parts = (("year", 1, 4), ("month", 6, 2), ("day", 9, 2), ("hour", 12, 2))
+    return [F.substring(local, start, size).alias(name) for name, start, size in parts]
 
 
 def vertical_state(rate, keep_null: bool = False) -> Column:

@@ -12,8 +12,9 @@ The scores are the library's own lexicon method (after Taboada et al., "Lexicon-
 Sentiment Analysis", Computational Linguistics 37(2), 2011); they are not those of any other
 sentiment package.
 
-Two plans compute the same scores. A lexicon of bounded size is looked up as a literal map inside
-one projection, with no shuffle. A larger one is joined to the exploded tokens instead.
+Two plans compute the same scores for every row. A lexicon of bounded size is looked up as a literal
+map inside one projection, with no shuffle. A larger one is joined to the exploded tokens instead; on
+a stream, which cannot put its rows together again, the map serves lexicons of any size.
 """
 
 from __future__ import annotations
@@ -49,14 +50,15 @@ def sentiment_label(polarity: Column) -> Column:
     )
 
 
-def lexicon_entries(lexicon: DataFrame, max_entries: int = MAX_MAP_ENTRIES) -> list | None:
-    """The lexicon rows when there are at most ``max_entries`` of them, else None."""
-    rows = (
+def lexicon_entries(lexicon: DataFrame, max_entries: int | None = MAX_MAP_ENTRIES) -> list | None:
+    """The lexicon rows when there are at most ``max_entries`` of them (None: any number), else None."""
+    entries = (
         lexicon.select("word", "role", "polarity", "subjectivity", "factor")
         .where(F.col("word").isNotNull() & F.col("role").isin("term", "intensifier", "negator"))
-        .limit(max_entries + 1)
-        .collect()
     )
+    if max_entries is None:
+        return entries.collect()
+    rows = entries.limit(max_entries + 1).collect()
     return rows if len(rows) <= max_entries else None
 
 
@@ -121,70 +123,63 @@ def score_with_map(df: DataFrame, text: str | Column, lex: Column) -> DataFrame:
             _hit_scores(r, F.get(F.col("_roles"), i - 1), F.get(F.col("_roles"), i - 2)),
         ),
     )
-    hits = F.filter(scored, lambda h: h.isNotNull())
-    out = out.withColumn("_hits", hits).drop("_roles")
+    return _mean_of_hits(out.withColumn("_hits", scored), df.columns)
+
+
+def _mean_of_hits(df: DataFrame, columns: list[str]) -> DataFrame:
+    """The columns and the scores, from array ``_hits`` of hit scores (null where there is no hit)."""
+    out = df.withColumn("_hits", F.filter("_hits", lambda h: h.isNotNull()))
     zero = F.lit(0).cast(SUM_TYPE)
     pol_sum = F.aggregate(F.col("_hits"), zero, lambda a, h: (a + h["p"]).cast(SUM_TYPE))
     subj_sum = F.aggregate(F.col("_hits"), zero, lambda a, h: (a + h["s"]).cast(SUM_TYPE))
-    n = F.size(F.col("_hits"))
-    return out.select(*df.columns, *_finish(pol_sum, subj_sum, n))
+    return out.select(*columns, *_finish(pol_sum, subj_sum, F.size(F.col("_hits"))))
 
 
-def score_with_join(df: DataFrame, text: str | Column, lexicon: DataFrame, key: str) -> DataFrame:
+def score_with_join(df: DataFrame, text: str | Column, lexicon: DataFrame) -> DataFrame:
     """Add polarity, subjectivity and sentiment by joining exploded tokens to the lexicon.
 
-    ``key`` must identify rows of ``df``. Only tokens found in the lexicon survive the first join,
-    so the neighbour lookups and the per-row sums shuffle lexicon hits, not whole texts.
+    Every row gets a number of its own, under which its known tokens come together again, so equal
+    rows are scored apart. A row's tokens bound what is gathered.
     """
-    lex = lexicon.select(
-        F.col("word").alias("_tok"),
-        F.struct(
-            F.col("role").alias("role"),
-            F.col("polarity").cast(T.DecimalType(4, 3)).alias("p"),
-            F.col("subjectivity").cast(T.DecimalType(4, 3)).alias("s"),
-            F.col("factor").cast(T.DecimalType(4, 3)).alias("f"),
-        ).alias("_e"),
-    ).where(F.col("role").isin("term", "intensifier", "negator"))
-    toks = df.select(F.col(key).alias("_k"), F.posexplode(tokens(text)).alias("_pos", "_tok"))
-    known = toks.join(lex, "_tok").select("_k", "_pos", "_e")
-    prev = known.select("_k", (F.col("_pos") + 1).alias("_pos"), F.col("_e").alias("_p1"))
-    prev2 = known.select("_k", (F.col("_pos") + 2).alias("_pos"), F.col("_e").alias("_p2"))
-    terms = known.where(F.col("_e.role") == "term")
-    hits = (
-        terms.join(prev, ["_k", "_pos"], "left")
-        .join(prev2, ["_k", "_pos"], "left")
-        .select("_k", _hit_scores(F.col("_e"), F.col("_p1"), F.col("_p2")).alias("_h"))
+    entry = F.struct(
+        F.col("role").alias("role"),
+        F.col("polarity").cast(T.DecimalType(4, 3)).alias("p"),
+        F.col("subjectivity").cast(T.DecimalType(4, 3)).alias("s"),
+        F.col("factor").cast(T.DecimalType(4, 3)).alias("f"),
+    )
+    lex = lexicon.where(F.col("role").isin("term", "intensifier", "negator"))
+    lex = lex.select(F.col("word").alias("_word"), entry.alias("_entry"))
+    rows = df.select(F.struct(*df.columns).alias("_row"), F.monotonically_increasing_id().alias("_id"), tokens(text).alias("_tokens"))
+    toks = rows.select("_row", "_id", F.posexplode_outer("_tokens").alias("_pos", "_word"))
+    known = F.when(F.col("_entry").isNotNull(), F.struct(F.col("_pos").alias("pos"), F.col("_entry").alias("entry")))
+    whole = toks.join(lex, "_word", "left").groupBy("_id").agg(
+        F.any_value("_row").alias("_row"), F.array_sort(F.collect_list(known), lambda a, b: a["pos"] - b["pos"]).alias("_known")
     )
-    sums = hits.groupBy("_k").agg(
-        F.sum("_h.p").cast(SUM_TYPE).alias("_ps"),
-        F.sum("_h.s").cast(SUM_TYPE).alias("_ss"),
-        F.count(F.lit(1)).alias("_n"),
+
+    def before(k: Column, i: Column, steps: int) -> Column:
+        other = F.get(F.col("_known"), i - steps)
+        return F.when(other["pos"] == k["pos"] - steps, other["entry"])
+
+    hits = F.transform(
+        F.col("_known"),
+        lambda k, i: F.when(k["entry"]["role"] == "term", _hit_scores(k["entry"], before(k, i, 1), before(k, i, 2))),
     )
-    out = df.join(sums, df[key] == sums["_k"], "left")
-    n = F.coalesce(F.col("_n"), F.lit(0))
-    return out.select(*[df[c] for c in df.columns], *_finish(F.col("_ps"), F.col("_ss"), n))
+    return _mean_of_hits(whole.select("_row.*", hits.alias("_hits")), df.columns)
 
 
 def score(
-    df: DataFrame,
-    text: str | Column,
-    lexicon: DataFrame,
-    key: str | None = None,
-    max_map_entries: int = MAX_MAP_ENTRIES,
+    df: DataFrame, text: str | Column, lexicon: DataFrame, max_map_entries: int = MAX_MAP_ENTRIES
 ) -> DataFrame:
     """Add ``polarity``, ``subjectivity`` and ``sentiment`` for the text column.
 
-    A lexicon of at most ``max_map_entries`` words is inlined; a larger one needs ``key`` (a unique
-    row id) for the join plan.
+    A lexicon of at most ``max_map_entries`` words is inlined, a larger one is joined.
     """
-    rows = lexicon_entries(lexicon, max_map_entries)
+    rows = lexicon_entries(lexicon, None if df.isStreaming else max_map_entries)
     if rows is not None:
         return score_with_map(df, text, lexicon_map(rows))
-    if key is None:
-        raise ValueError("a lexicon this large needs a unique row key for the join plan")
-    return score_with_join(df, text, lexicon, key)
+    return score_with_join(df, text, lexicon)
 
 
-def clean_and_score(df: DataFrame, lexicon: DataFrame, urls_first: bool = False, key: str | None = None) -> DataFrame:
+def clean_and_score(df: DataFrame, lexicon: DataFrame, urls_first: bool = False) -> DataFrame:
     """Score the cleaned ``text`` column of a post DataFrame."""
-    return score(df, text_fn.clean_text("text", urls_first=urls_first), lexicon, key=key)
+    return score(df, text_fn.clean_text("text", urls_first=urls_first), lexicon)

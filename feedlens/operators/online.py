@@ -20,9 +20,6 @@ from pyspark.sql import functions as F
 
 from feedlens import storage
 
-# A replay never has more steps than this; a longer one needs a coarser interval.
-MAX_INTERVALS = 100_000
-
 
 def interval_of(ts: str, interval_s: int) -> Column:
     return F.floor(F.unix_seconds(F.col(ts)) / F.lit(interval_s)).cast("long")
@@ -33,13 +30,12 @@ def stage_intervals(
 ) -> tuple[str, list[int]]:
     """Write ``df`` partitioned by ``interval`` of ``ts``; return the folder and the sorted intervals."""
     path = storage.fresh_dir(spark, purpose)
-    df.withColumn("interval", interval_of(ts, interval_s)).write.mode("errorifexists").partitionBy(
+    # Rows of one interval lie together, a large interval in several files, so that each step reads few.
+    df.withColumn("interval", interval_of(ts, interval_s)).hint("rebalance", "interval").write.mode("errorifexists").partitionBy(
         "interval"
     ).parquet(path)
     staged = spark.read.parquet(path)
-    found = staged.select("interval").distinct().limit(MAX_INTERVALS + 1).collect()
-    if len(found) > MAX_INTERVALS:
-        raise ValueError(f"more than {MAX_INTERVALS} intervals; use a longer interval")
+    found = staged.select("interval").distinct().collect()
     return path, sorted(r["interval"] for r in found if r["interval"] is not None)
 
 

@@ -60,13 +60,3 @@ def heavy_hitters(
     partial = df.select(F.col(key).cast("string").alias(key)).mapInPandas(misra_gries(key, counters), schema)
     merged = partial.groupBy(key).agg(F.sum("count").cast("bigint").alias(name))
     return counts.top_k(merged, key, k, name=name)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """``df`` with a broadcast hint when it proves to hold at most ``max_rows`` rows.
-
-    The row count is bounded with a limited count, so a large side is never broadcast; without the
-    hint Spark plans a shuffle join (or AQE picks a broadcast from runtime sizes).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

@@ -4,13 +4,11 @@ Per key, batches are taken in time order; the first batch's value seeds the stat
 batch sets ``state = (state + value) / 2``; the count is the number of batches the key appeared in.
 Only the first row of a key in each batch is used (lowest ``order`` tuple).
 
-Unrolled, the state after n batches is ``v_1 / 2^(n-1) + sum_{j>=2} v_j / 2^(n-j+1)``: a batch's
-weight halves with every later batch, so only the latest 64 batches of a key matter in double
-precision (the rest weigh under 2^-63 together). The batch plan therefore ranks a key's batches
-newest first and sums ranks up to 64; the batch count comes from the same sorted window. The input
-is first reduced to one row per (key, batch) by a map-side combined aggregate, so a key's window
-holds at most one row per batch interval of the span, however many rows the key has, and the
-feed is read once.
+Unrolled, the state after n batches is ``v_1 / 2^(n-1) + sum_{j>=2} v_j / 2^(n-j+1)``. A run of m
+batches thus turns a state s into ``s / 2^m + b``, and two such runs in a row make one. The batch plan
+first reduces the input to one row per (key, batch) by a map-side combined aggregate, then sums up
+runs of ``BLOCK`` batch intervals in parallel, and last joins a key's runs, so no task orders all
+batches of a key.
 
 The streaming plan keeps ``(values, count, last_batch)`` in ``applyInPandasWithState``; micro-
 batches that arrive in time order give the same result as the batch plan.
@@ -25,7 +23,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-HORIZON = 64
+#: Batch intervals whose rows are ordered together.
+BLOCK = 1000
 
 
 def first_per_batch(
@@ -50,32 +49,25 @@ def smoothed(
 ) -> DataFrame:
     """Batch plan: one row per key with the smoothed values and the batch count."""
     firsts = first_per_batch(df, key, values, ts, order, interval_s)
-    w = Window.partitionBy(key).orderBy(F.col("batch").desc())
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    # Rank and batch count come from one sort per key (a key has at most one row per batch).
-    ranked = firsts.select(
-        "*", F.row_number().over(w).alias("rn"), F.count(F.lit(1)).over(whole).alias("_n")
+    firsts = firsts.withColumn("block", F.floor(F.col("batch") / BLOCK))
+    newest_first = Window.partitionBy(key, "block").orderBy(F.col("batch").desc())
+    ranked = firsts.withColumn("rank", F.row_number().over(newest_first))
+    runs = ranked.groupBy(key, "block").agg(
+        F.count("*").alias("n"),
+        F.min_by("v", "batch").alias("oldest"),
+        *[F.sum(F.col(f"v.{v}") * F.pow(F.lit(0.5), F.col("rank"))).alias(f"sum_{v}") for v in values],
     )
-    recent = ranked.where(F.col("rn") <= HORIZON)
-    # Weight 2^-rn for the newest 64 batches; the oldest batch of a key with n <= 64 batches seeds
-    # the state, so it gets weight 2^-(n-1) = 2 * 2^-n instead of 2^-n.
-    weight = F.pow(F.lit(0.5), F.col("rn"))
-    out = recent.groupBy(key).agg(
-        *[F.sum(F.col(f"v.{v}") * weight).alias(f"_s_{v}") for v in values],
-        F.max("rn").alias("_m"),
-        F.max_by("v", "rn").alias("_oldest"),
-        F.max("_n").alias("count"),
+    later = Window.partitionBy(key).orderBy(F.col("block").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.withColumn("fade", F.pow(F.lit(0.5), F.coalesce(F.sum("n").over(later), F.lit(0))))
+    whole = runs.groupBy(key).agg(
+        F.sum("n").alias("count"),
+        F.min_by("oldest", "block").alias("seed"),
+        *[F.sum(F.col(f"sum_{v}") * F.col("fade")).alias(f"sum_{v}") for v in values],
     )
-    seed = F.col("_m") == F.col("count")
-    return out.select(
+    # The first batch sets the state instead of moving it halfway, so it counts twice.
+    return whole.select(
         key,
-        *[
-            (
-                F.col(f"_s_{v}")
-                + F.when(seed, F.col(f"_oldest.{v}") * F.pow(F.lit(0.5), F.col("_m"))).otherwise(F.lit(0.0))
-            ).alias(v)
-            for v in values
-        ],
+        *[(F.col(f"sum_{v}") + F.col(f"seed.{v}") * F.pow(F.lit(0.5), F.col("count"))).alias(v) for v in values],
         "count",
     )
 

@@ -1,4 +1,4 @@
-"""Keyed tables: small configuration tables, idempotent merges and versioned writes.
+"""Keyed tables: idempotent merges and versioned writes.
 
 Without a transactional table format, a merge here reads the current version, combines it with the
 new rows and writes a new version to a fresh folder; readers switch to the new folder only once it
@@ -15,26 +15,6 @@ from pyspark.sql import functions as F
 
 from feedlens import storage
 
-# Configuration tables (rules, word lists) are read to the driver only below this many rows.
-MAX_SMALL_ROWS = 10000
-
-
-def checked_small(df: DataFrame, what: str, max_rows: int = MAX_SMALL_ROWS) -> DataFrame:
-    """Return ``df`` after proving it has at most ``max_rows`` rows (safe to broadcast)."""
-    n = df.limit(max_rows + 1).count()
-    if n > max_rows:
-        raise ValueError(f"{what} has more than {max_rows} rows; it is not a small table")
-    return df
-
-
-def collect_small(df: DataFrame, what: str, max_rows: int = MAX_SMALL_ROWS) -> list:
-    """Collect a configuration table, refusing one larger than ``max_rows``."""
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"{what} has more than {max_rows} rows; it is not a small table")
-    return rows
-
-
 def latest_by_key(df: DataFrame, key: str | Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the row with the greatest ``order`` tuple (ties: any one of them).
 

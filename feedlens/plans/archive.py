@@ -91,7 +91,8 @@ def read_archive(spark: SparkSession, path: str, from_hour: str | None = None, t
     """Archived records with their folder values, limited to hours ``from_hour``..``to_hour``
     ('yyyy-MM-dd HH', inclusive); the range prunes folders before any file is read."""
     df = spark.read.schema(ARCHIVE_READ).text(path)
-    key = F.concat_ws("", "year", F.lit("-"), "month", F.lit("-"), "day", F.lit(" "), "hour")
+    # Null for the folder of records without a creation time, which is in no range.
+    key = F.concat("year", F.lit("-"), "month", F.lit("-"), "day", F.lit(" "), "hour")
     if from_hour:
         df = df.where(key >= F.lit(from_hour))
     if to_hour:

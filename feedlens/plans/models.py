@@ -181,10 +181,16 @@ def model_from_counts(counts: DataFrame) -> tuple[DataFrame, int]:
         [(c, None, math.log(labels[c]["n"] / total)) for c in sorted(labels)],
         "label string, token string, log_prob double",
     )
-    denom = F.create_map(*[x for c in sorted(labels) for x in (F.lit(c), F.lit(float(per_label_tokens.get(c, 0) + vocab)))])
-    tok = counts.where(F.col("token").isNotNull()).select(
-        "label", "token", F.log((F.col("n") + 1) / denom[F.col("label")]).alias("log_prob")
-    )
+    # Every label has a chance for every token, also for those it was never seen with.
+    per_token = counts.where(F.col("token").isNotNull()).groupBy("token").pivot("label", sorted(labels)).agg(F.sum("n"))
+    chances = [
+        F.struct(
+            F.lit(c).alias("label"),
+            F.log((F.coalesce(F.col(f"`{c}`"), F.lit(0)) + 1) / F.lit(float(per_label_tokens.get(c, 0) + vocab))).alias("log_prob"),
+        )
+        for c in sorted(labels)
+    ]
+    tok = per_token.select("token", F.inline(F.array(*chances))).select("label", "token", "log_prob")
     return priors.unionByName(tok), vocab
 
 
@@ -202,7 +208,6 @@ def incremental_sentiment(spark: SparkSession, data_dir: str, interval_s: int =
     the job can resume from the last complete one.
     """
     lexicon = read_table(spark, data_dir, "lexicon")
-    tokens = rated_tokens(spark, data_dir)
     feed = post_ops.english(post_ops.posts(read_table(spark, data_dir, "post_feed"), ["lang"]))
     arriving = feed.select("received_at", "id", "text").withColumn(
         "tokens", sentiment.tokens(text_fn.clean_text("text"))
@@ -210,9 +215,13 @@ def incremental_sentiment(spark: SparkSession, data_dir: str, interval_s: int =
     rates = ratings.load_ratings(spark, data_dir).select(
         "rated_at", "post_id", ratings.normalized_label("label").alias("label")
     ).where(F.col("label").isNotNull())
+    # Only rated posts are learnt from: their tokens are taken from the feed once.
+    rated_ids = rates.select(F.col("post_id").alias("id")).distinct()
+    tokens = rated_tokens(spark, data_dir).join(rated_ids, "id", "left_semi")
+    tokens = tables.write_version(spark, tokens, "rated-post-tokens")
     posts_path, post_iv = online.stage_intervals(spark, arriving, "received_at", interval_s, "sentiment-posts")
     rates_path, rate_iv = online.stage_intervals(spark, rates, "rated_at", interval_s, "sentiment-ratings")
-    counts, out = None, []
+    counts, model, vocab_now, out = None, None, 0, []
     for i in sorted(set(post_iv) | set(rate_iv)):
         new_posts = online.read_interval(spark, posts_path, i) if i in post_iv else None
         new_rates = online.read_interval(spark, rates_path, i) if i in rate_iv else None
@@ -221,11 +230,10 @@ def incremental_sentiment(spark: SparkSession, data_dir: str, interval_s: int =
             if new_rates is not None
             else None
         )
-        model = model_from_counts(counts)[0] if counts is not None else None
 
-        def label_with_model(df: DataFrame) -> DataFrame:
+        def label_with_model(df: DataFrame, model: DataFrame | None = model) -> DataFrame:
             if model is None:
-                scored = sentiment.score(df.withColumn("_t", F.concat_ws(" ", "tokens")), "_t", lexicon, key="id")
+                scored = sentiment.score(df.withColumn("_t", F.concat_ws(" ", "tokens")), "_t", lexicon)
                 return scored.select("id", F.col("sentiment").alias("predicted"))
             return ratings.predict(df.select("id", "tokens"), model).select("id", F.col("label").alias("predicted"))
 
@@ -249,7 +257,9 @@ def incremental_sentiment(spark: SparkSession, data_dir: str, interval_s: int =
             counts = tables.write_version(
                 spark, merged.groupBy("label", "token").agg(F.sum("n").cast("bigint").alias("n")), "sentiment-counts"
             )
-        vocab_now = counts.where(F.col("token").isNotNull()).select("token").distinct().count() if counts is not None else 0
+            if counts.limit(1).count():
+                model, vocab_now = model_from_counts(counts)
+                model = tables.write_version(spark, model, "sentiment-model")
         out.append(
             (
                 _start(i, interval_s),

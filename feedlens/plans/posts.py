@@ -4,9 +4,7 @@ merges, feed profiling (languages, posters, mentions, reposts, apps, domains, le
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions import records
@@ -68,33 +66,19 @@ def original_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_matches(p: DataFrame, rules: DataFrame) -> DataFrame:
     """(rule, delivery) pairs where the post matches one of the rule's keywords.
 
-    Rules are a small configuration table (checked). Spark parses each rule's keyword list into
-    lower-cased words, and the words are compiled into plain ``array_contains`` tests, one OR per
-    rule and one AND per keyword; each post is tested against all rules in a single code-generated
-    pass, with no join and no shuffle.
+    Rules are indexed by word. A post's distinct words meet the rules that hold them, and a keyword
+    matches when as many of its words were met as it has. Rules without keywords match every post.
     """
-    parsed = rules.select(
-        "rule_id",
-        F.transform(post_ops.parse_keywords(F.col("keywords")), lambda k: text_fn.blank_tokens(k)).alias("words"),
-    )
-    compiled = [(r["rule_id"], r["words"]) for r in tables.collect_small(parsed, "track_rules")]
-    if not compiled:
-        return p.select(F.lit(None).cast("bigint").alias("rule_id"), "delivery_id").limit(0)
-    tokens = F.col("_tokens")
-
-    def matches(items) -> Column:
-        if not items:
-            return F.lit(True)
-        return reduce(
-            lambda a, b: a | b,
-            [reduce(lambda a, b: a & b, [F.array_contains(tokens, F.lit(w)) for w in words]) for words in items],
-        )
-
-    hits = F.array(*[F.when(matches(items), F.lit(rule_id).cast("bigint")) for rule_id, items in compiled])
-    return (
-        p.select("delivery_id", text_fn.blank_tokens("text").alias("_tokens"))
-        .select(F.explode(F.filter(hits, lambda h: h.isNotNull())).alias("rule_id"), "delivery_id")
-    )
+    parsed = rules.select("rule_id", post_ops.parse_keywords(F.col("keywords")).alias("keywords"))
+    words = parsed.select("rule_id", F.posexplode("keywords").alias("keyword", "text"))
+    words = words.select("rule_id", "keyword", F.array_distinct(text_fn.blank_tokens("text")).alias("words"))
+    index = words.select("rule_id", "keyword", F.size("words").alias("needed"), F.explode("words").alias("word"))
+    tokens = p.select("delivery_id", F.explode(F.array_distinct(text_fn.blank_tokens("text"))).alias("word"))
+    met = tokens.join(index, "word").groupBy("delivery_id", "rule_id", "keyword", "needed").agg(F.count("*").alias("met"))
+    matched = met.where("met = needed").select("rule_id", "delivery_id").distinct()
+    open_rules = parsed.where(F.size("keywords") == 0).agg(F.collect_list("rule_id").alias("rules"), F.lit(True).alias("all"))
+    every = p.select("delivery_id", F.lit(True).alias("all")).join(open_rules, "all")
+    return matched.unionByName(every.select(F.explode("rules").alias("rule_id"), "delivery_id"))
 
 
 def track_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -247,8 +231,8 @@ def quantile_rows(df: DataFrame, col: str, qs: list[float], name: str, cast: str
 
 
 def arrival_delays(p: DataFrame) -> DataFrame:
-    ms = F.when(F.col("timestamp_ms").rlike(r"^-?[0-9]{1,18}$"), F.col("timestamp_ms").cast("long"))
-    delay = (F.unix_micros("received_at") - ms * 1000) / F.lit(1_000_000.0)
+    ms = F.when(F.col("timestamp_ms").rlike("^-?[0-9]+$"), F.col("timestamp_ms").try_cast("bigint")).cast("decimal(20,0)")
+    delay = (F.unix_micros("received_at") - ms * 1000).cast("double") / 1_000_000
     return p.select(delay.alias("delay_seconds")).where(F.col("delay_seconds").isNotNull())
 
 

@@ -22,8 +22,6 @@ from feedlens.sources import read_table
 
 LABELS = ["negative", "neutral", "positive"]
 
-# Models whose vocabulary is at most this many tokens are broadcast to the prediction join.
-MAX_BROADCAST_TOKENS = 200_000
 
 
 def normalized_label(label) -> Column:
@@ -120,15 +118,8 @@ def sentiment_bayes_train(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict(posts: DataFrame, model: DataFrame) -> DataFrame:
     """The highest-scoring label per post (ties by label), priors plus token log-probabilities."""
-    # One small read: the priors (a row per label) and the vocabulary size, bounded by a limit.
-    tokens = model.where(F.col("token").isNotNull())
-    size = tokens.select("token").distinct().limit(MAX_BROADCAST_TOKENS + 1).agg(F.count(F.lit(1)).alias("n"))
-    small = model.where(F.col("token").isNull()).select("label", "log_prob", F.lit(None).cast("bigint").alias("n"))
-    size_row = size.select(F.lit(None).cast("string").alias("label"), F.lit(None).cast("double").alias("log_prob"), "n")
-    rows = small.unionByName(size_row).collect()
-    lp = tokens.groupBy("token").pivot("label", LABELS).agg(F.first("log_prob"))
-    if next(r["n"] for r in rows if r["label"] is None) <= MAX_BROADCAST_TOKENS:
-        lp = F.broadcast(lp)
+    prior = {r["label"]: r["log_prob"] for r in model.where(F.col("token").isNull()).collect()}
+    lp = model.where(F.col("token").isNotNull()).groupBy("token").pivot("label", LABELS).agg(F.first("log_prob"))
     # Count repeats per (post, token) first, so a frequent token is joined once per post.
     occ = posts.select("id", F.explode("tokens").alias("token")).groupBy("id", "token").agg(
         F.count(F.lit(1)).alias("n")
@@ -136,7 +127,6 @@ def predict(posts: DataFrame, model: DataFrame) -> DataFrame:
     sums = occ.join(lp, "token").groupBy("id").agg(
         *[F.sum(F.col("n") * F.col(f"`{c}`")).alias(c) for c in LABELS]
     )
-    prior = {r["label"]: r["log_prob"] for r in rows if r["label"] is not None}
     present = [c for c in LABELS if c in prior]
     base = posts.select("id").join(sums, "id", "left")
     scores = F.array(

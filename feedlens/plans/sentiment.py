@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from feedlens.functions import records, sentiment
 from feedlens.functions import text as text_fn
 from feedlens.operators import counts, posts as post_ops, smoothing, windows
-from feedlens.operators.tables import checked_small
 from feedlens.plans.posts import POSTS_SQL
 from feedlens.sources import read_table
 
@@ -29,7 +28,7 @@ def english_posts(spark: SparkSession, data_dir: str, fields=()) -> DataFrame:
 
 def scored(p: DataFrame, lexicon: DataFrame, urls_first: bool = False) -> DataFrame:
     """Posts with polarity, subjectivity and sentiment of their cleaned text."""
-    return sentiment.clean_and_score(p, lexicon, urls_first=urls_first, key="delivery_id")
+    return sentiment.clean_and_score(p, lexicon, urls_first=urls_first)
 
 
 def post_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,14 +129,11 @@ def user_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def term_hits(p: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Occurrences of each lexicon term among the tokens of the cleaned texts, zeros included."""
-    terms = checked_small(
-        lexicon.where(F.col("role") == "term").select("word").distinct(), "lexicon terms"
-    )
+    terms = lexicon.where(F.col("role") == "term").select("word").distinct()
     toks = p.select(F.explode(sentiment.tokens(text_fn.clean_text("text"))).alias("word"))
-    # Keep only term tokens (broadcast semi-join against the checked-small term list), then count
-    # with a partial aggregate; the left join back restores terms never hit.
-    hits = counts.count_by(toks.join(F.broadcast(terms), "word", "left_semi"), "word", name="hits")
-    return F.broadcast(terms).join(hits, "word", "left").select(
+    # Count all tokens first: a frequent one is then one row per task, and the join meets distinct words.
+    hits = counts.count_by(toks, "word", name="hits")
+    return terms.join(hits, "word", "left").select(
         "word", F.coalesce(F.col("hits"), F.lit(0)).cast("bigint").alias("hits")
     )
 

@@ -16,11 +16,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedlens.operators import sketches, tables
+from feedlens.operators import tables
 from feedlens.sources import read_table
 
-# Batch summaries (one row per arrival batch) are broadcast up to this many rows.
-MAX_BROADCAST_BATCHES = 2_000_000
 
 
 def load_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +60,7 @@ def kept_pairs(
 ) -> DataFrame:
     """(window, tick) pairs that a watermarked stream counts, for windows already closed."""
     t = with_batches(ticks.select("value", "event_time", "arrived_at"), trigger_s)
-    marks = sketches.broadcast_if_small(batch_watermarks(t, trigger_s, delay_s), MAX_BROADCAST_BATCHES)
+    marks = batch_watermarks(t, trigger_s, delay_s)
     final = t.agg((F.max("event_time") - F.expr(f"INTERVAL {delay_s} SECONDS")).alias("final_mark"))
     w = F.window("event_time", f"{size_s} seconds", f"{slide_s} seconds")
     pairs = t.join(marks, "batch", "left").select("value", "watermark", w.alias("w"))
@@ -112,7 +110,6 @@ def late(ticks: DataFrame, delay_s: int = 10, bucket_s: int = 60) -> DataFrame:
     per_bucket = t.groupBy("bucket").agg(F.max("event_time").alias("bucket_max"))
     across = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     before = per_bucket.select("bucket", F.max("bucket_max").over(across).alias("high_before"))
-    before = sketches.broadcast_if_small(before, MAX_BROADCAST_BATCHES)
     high = F.greatest(F.col("high_in"), F.col("high_before"))
     lag = (F.unix_micros(high) - F.unix_micros("event_time")) / F.lit(1_000_000.0)
     return (

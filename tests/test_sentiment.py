@@ -102,7 +102,7 @@ def test_map_and_join_plans_match_python_scorer(spark, lexicon):
     df = spark.createDataFrame(TEXTS, "id bigint, text string")
     expected = {i: brute_force(t) for i, t in TEXTS}
     by_map = _scores(sentiment.score(df, "text", lexicon))
-    by_join = _scores(sentiment.score(df, "text", lexicon, key="id", max_map_entries=0))
+    by_join = _scores(sentiment.score(df, "text", lexicon, max_map_entries=0))
     _close(by_map, expected)
     _close(by_join, expected)
     assert expected[2][2] == "negative" and expected[3][0] == pytest.approx(-0.325)
@@ -115,7 +115,7 @@ def test_post_sentiment_plans_agree_on_odd_tables(spark):
     cleaned = p.select("delivery_id", plans.text_fn.clean_text("text").alias("clean"))
     by_map = cleaned.transform(lambda d: sentiment.score(d, "clean", lex)).withColumnRenamed("delivery_id", "id")
     by_join = cleaned.transform(
-        lambda d: sentiment.score(d, "clean", lex, key="delivery_id", max_map_entries=0)
+        lambda d: sentiment.score(d, "clean", lex, max_map_entries=0)
     ).withColumnRenamed("delivery_id", "id")
     rows = [(r["word"], r["role"], r["polarity"], r["subjectivity"], r["factor"]) for r in lex.collect()]
     lex_dict = lexicon_dict([(w, r, *[None if v is None else str(v) for v in vals]) for w, r, *vals in rows])
@@ -125,3 +125,19 @@ def test_post_sentiment_plans_agree_on_odd_tables(spark):
     _close(got_map, got_join)
     _close(got_map, python)
 
+
+
+def test_redelivered_rows_score_alike_in_both_plans(spark, lexicon):
+    df = spark.createDataFrame(TEXTS + TEXTS, "id bigint, text string")
+    by_join = sentiment.score(df, "text", lexicon, max_map_entries=0).collect()
+    assert sorted(map(str, by_join)) == sorted(map(str, sentiment.score(df, "text", lexicon).collect()))
+    assert len(by_join) == 2 * len(TEXTS)
+
+
+def test_a_lexicon_of_any_size(spark):
+    words = [("".join(chr(97 + int(c)) for c in str(i)), "term", None, None, None) for i in range(20_000)]
+    big = spark.createDataFrame(words, "word string, role string, polarity decimal(4,3), subjectivity decimal(4,3), factor decimal(4,3)")
+    posts = spark.createDataFrame([(1, "b bcd b zzz"), (2, None)], "id bigint, text string")
+    assert {r.id: r.sentiment for r in sentiment.score(posts, "text", big).collect()} == {1: "neutral", 2: "neutral"}
+    hits = {r.word: r.hits for r in plans.term_hits(posts, big).where("hits > 0").collect()}
+    assert hits == {"b": 2, "bcd": 1}
