@@ -13,6 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Items that a summary of frequent items may hold: a count is then off by at most 0.03% of all rows.
+SUMMARY_ITEMS = 10_000
+
 
 def count_by(df: DataFrame, *keys: str | Column, name: str = "count") -> DataFrame:
     """Rows per key since the start; a null key is a group of its own."""
@@ -52,3 +55,13 @@ def top_k_per_group(
     groups = [group] if isinstance(group, str) else list(group)
     w = Window.partitionBy(*groups).orderBy(F.col(name).desc(), F.col(key).asc())
     return counts.withColumn(rank, F.row_number().over(w)).where(F.col(rank) <= k)
+
+
+def frequent(df: DataFrame, key: str, k: int = 10, name: str = "count") -> DataFrame:
+    """About the ``k`` most frequent values with estimated counts, from summaries of bounded size.
+
+    Each task keeps one summary of at most ``SUMMARY_ITEMS`` values, and the summaries are merged.
+    """
+    summary = F.expr(f"approx_top_k(`{key}`, {int(k)}, {SUMMARY_ITEMS})")
+    found = df.agg(summary.alias("found")).select(F.inline("found"))
+    return found.select(F.col("item").alias(key), F.col("count").cast("bigint").alias(name))

@@ -15,7 +15,7 @@ from feedlens import schemas, storage
 from feedlens.functions import records
 from feedlens.operators import posts as post_ops
 from feedlens.plans.posts import POSTS_SQL
-from feedlens.sources import read_table
+from feedlens.sources import read_table, stream_table
 from feedlens.streaming import run
 
 PARTITIONS = ["year", "month", "day", "hour"]
@@ -87,6 +87,28 @@ def stream_archive(rows: DataFrame, path: str, checkpoint: str, max_records_per_
     )
 
 
+def ingest_archive(
+    spark: SparkSession,
+    data_dir: str,
+    path: str,
+    checkpoint: str,
+    keywords: str | None = "",
+    tz: str = "UTC",
+    max_records_per_file: int | None = None,
+    trigger: dict | None = None,
+):
+    """Archive the feed as it arrives. Called again with the same folders, it goes on where it stopped."""
+    p = post_ops.posts(stream_table(spark, data_dir, "post_feed"), ARCHIVE_FIELDS)
+    return stream_archive(archive_rows(p, keywords, tz), path, checkpoint, max_records_per_file, trigger)
+
+
+def archive_feed(spark: SparkSession, data_dir: str, keywords: str | None = "", tz: str = "UTC") -> DataFrame:
+    """Stream the feed into a new archive, and return every kept delivery with its folder and record."""
+    root = storage.fresh_dir(spark, "archive")
+    ingest_archive(spark, data_dir, f"{root}/posts", f"{root}/checkpoint", keywords, tz)
+    return archive_posts(spark, data_dir, keywords, tz)
+
+
 def read_archive(spark: SparkSession, path: str, from_hour: str | None = None, to_hour: str | None = None) -> DataFrame:
     """Archived records with their folder values, limited to hours ``from_hour``..``to_hour``
     ('yyyy-MM-dd HH', inclusive); the range prunes folders before any file is read."""

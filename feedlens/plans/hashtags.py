@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions import records
 from feedlens.functions import text as text_fn
-from feedlens.operators import counts, posts as post_ops, sketches, windows
+from feedlens.operators import counts, posts as post_ops, windows
 from feedlens.plans.posts import POSTS_SQL
 from feedlens.sources import read_table
 
@@ -134,14 +134,14 @@ def hashtag_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_users(load_posts(spark, data_dir, ["user"]))
 
 
-def distinct_users_approx(p: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-null authors per trending token.
+def distinct_users_approx(p: DataFrame, log_size: int = 12) -> DataFrame:
+    """HyperLogLog estimate of distinct non-null authors per trending token.
 
-    Each task keeps one fixed-size sketch per token and the sketches are merged after the shuffle, so
-    memory per token is bounded whatever the number of its users.
+    A sketch lists users one by one until there are many, so the many rare tokens cost little; it never
+    grows past 2^``log_size`` registers, which keeps the error near 1.6%.
     """
     occ = p.select(F.col("user.id").alias("user_id"), F.explode(text_fn.trending_tokens("text")).alias("hashtag"))
-    return occ.groupBy("hashtag").agg(F.approx_count_distinct("user_id", rsd).cast("bigint").alias("users"))
+    return occ.groupBy("hashtag").agg(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(log_size))), F.lit(0)).cast("bigint").alias("users"))
 
 
 def hashtag_distinct_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,9 +149,9 @@ def hashtag_distinct_users_approx(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def top_hashtags_approx(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """The k most used tokens from mergeable Misra-Gries summaries (error at most N / 2001 per count)."""
+    """The k most used tokens from mergeable summaries of bounded size (see ``counts.frequent``)."""
     occ = load_posts(spark, data_dir, []).select(F.explode(text_fn.trending_tokens("text")).alias("hashtag"))
-    return sketches.heavy_hitters(occ, "hashtag", k)
+    return counts.frequent(occ, "hashtag", k)
 
 
 # Reference SQL (DuckDB dialect) stating what the hashtag jobs return, used by the tests.

@@ -323,10 +323,11 @@ def tick_window_stream(ticks: DataFrame, size_s: int = 10, slide_s: int = 5, del
 def monitored_tick_windows(spark: SparkSession, data_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Run the tick window stream to a file sink and return its progress, one row per micro-batch."""
     ticks = stream_table(spark, data_dir, "ticks", max_files_per_trigger)
-    q = run.to_files(
-        tick_window_stream(ticks),
-        storage.fresh_dir(spark, "tick-windows"),
-        storage.fresh_dir(spark, "checkpoint"),
-        "parquet",
-    )
+    with run.keeping_reports(spark):
+        q = run.to_files(
+            tick_window_stream(ticks),
+            storage.fresh_dir(spark, "tick-windows"),
+            storage.fresh_dir(spark, "checkpoint"),
+            "parquet",
+        )
     return run.progress_table(spark, q)

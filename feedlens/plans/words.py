@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions import text as text_fn
-from feedlens.operators import counts, sketches
+from feedlens.operators import counts
 from feedlens.sources import read_table
 
 
@@ -99,9 +99,9 @@ def distinct_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_words_approx(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """Frequent words from mergeable Misra-Gries summaries (error at most N / 2001 per count)."""
+    """Frequent words from mergeable summaries of bounded size (see ``counts.frequent``)."""
     w = words(load_lines(spark, data_dir), None)
-    return sketches.heavy_hitters(w, "word", k)
+    return counts.frequent(w, "word", k)
 
 
 # Reference SQL (DuckDB dialect) stating what the word jobs return, used by the tests.

@@ -6,11 +6,10 @@ Reads use the declared schema, so column pruning and filter pushdown reach the p
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens import schemas
+from feedlens.storage import is_file
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -43,6 +42,6 @@ def stream_table(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     path = table_path(data_dir, name)
-    if os.path.isfile(path):
+    if is_file(spark, path):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
     return reader.parquet(path)

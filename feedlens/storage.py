@@ -2,7 +2,8 @@
 
 Jobs never pick a machine-local folder: they write below the shared folder the cluster names in
 ``spark.checkpoint.dir``. Each call gets a fresh sub-folder, so a job only ever overwrites or removes
-what it created itself in the same run.
+what it created itself in the same run. ``remove_written`` takes these sub-folders away again once the
+results that were read from them are no longer needed.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
+#: The folders that this process has handed out.
+_written: set[str] = set()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -26,14 +29,31 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint()`` write below the shared root, and return the root."""
-    root = shared_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{root}/rdd-checkpoints")
-    return root
-
-
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder path for one run of one job (not created until written)."""
-    return f"{shared_root(spark)}/feedlens/{purpose}/{uuid.uuid4().hex}"
+    path = f"{shared_root(spark)}/feedlens/{purpose}/{uuid.uuid4().hex}"
+    _written.add(path)
+    return path
+
+
+def _file_system(spark: SparkSession, path: str):
+    """Spark's own view of a path, whatever storage it is on."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()), where
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    system, where = _file_system(spark, path)
+    return system.exists(where) and system.getFileStatus(where).isFile()
+
+
+def remove_written(spark: SparkSession) -> int:
+    """Remove every folder that ``fresh_dir`` named in this process; return how many there were.
+
+    DataFrames that jobs returned may still read from them, so save what is needed first.
+    """
+    removed = 0
+    while _written:
+        system, where = _file_system(spark, _written.pop())
+        removed += bool(system.delete(where, True))
+    return removed

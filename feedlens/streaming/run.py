@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,6 +107,21 @@ def report_top(view: str, sql: str, n: int = 10, show: Callable[[DataFrame], Non
     return report
 
 
+#: How many progress reports a query keeps; the default of 100 would lose the first batches of a long run.
+KEPT_REPORTS = "spark.sql.streaming.numRecentProgressUpdates"
+
+
+@contextmanager
+def keeping_reports(spark: SparkSession, batches: int = 1_000_000):
+    """Queries started inside keep the progress reports of so many batches."""
+    before = spark.conf.get(KEPT_REPORTS)
+    spark.conf.set(KEPT_REPORTS, batches)
+    try:
+        yield
+    finally:
+        spark.conf.set(KEPT_REPORTS, before)
+
+
 PROGRESS = T.StructType(
     [
         T.StructField("batch_id", T.LongType()),
@@ -124,10 +140,10 @@ PROGRESS = T.StructType(
 
 
 def progress_table(spark: SparkSession, query: StreamingQuery) -> DataFrame:
-    """One row per recent micro-batch: input, rates, batch time, state-store and watermark figures.
+    """One row per micro-batch: input, rates, batch time, state-store and watermark figures.
 
-    Progress reports are a few hundred bytes per batch and the query keeps only the latest ones,
-    so this table is small by construction.
+    Start the query within ``keeping_reports`` to have all batches of a long run, at a few hundred
+    bytes each.
     """
     status = json.dumps(query.status)
     rows = []
