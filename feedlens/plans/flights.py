@@ -8,7 +8,7 @@ says distinct: every poll resends every aircraft in view.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -201,6 +201,42 @@ def flight_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracks(load_elements(spark, data_dir))
 
 
+EARTH_RADIUS_KM = 6371.0
+
+
+def great_circle_km(lat: Column, lon: Column, lat2: Column, lon2: Column) -> Column:
+    """Distance on a sphere between two positions in degrees, the shorter way round."""
+    half = [F.sin(F.radians(b - a) / 2) for a, b in ((lat, lat2), (lon, lon2))]
+    chord = half[0] * half[0] + F.cos(F.radians(lat)) * F.cos(F.radians(lat2)) * half[1] * half[1]
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(F.lit(1.0), chord)))
+
+
+def legs(el: DataFrame, gap_s: int = 1800) -> DataFrame:
+    """Each aircraft's flights: a new one begins where it was out of sight for more than ``gap_s``.
+
+    An aircraft is seen at most once or twice per poll, so its positions fit one ordered window.
+    """
+    finite = [F.col(c).isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf")) for c in ("latitude", "longitude")]
+    points = el.where(F.col("icao24").isNotNull() & finite[0] & finite[1])
+    order = Window.partitionBy("icao24").orderBy("polled_at", "poll_id", "latitude", "longitude")
+    before = {c: F.lag(c).over(order) for c in ("polled_at", "latitude", "longitude")}
+    points = points.select("icao24", "polled_at", "poll_id", "latitude", "longitude", *(v.alias(f"last_{c}") for c, v in before.items()))
+    away = F.unix_micros("polled_at") - F.unix_micros("last_polled_at")
+    starts = F.col("last_polled_at").isNull() | (away > gap_s * 1_000_000)
+    step = great_circle_km(*(F.col(c) for c in ("last_latitude", "last_longitude", "latitude", "longitude")))
+    points = points.withColumns({"leg": F.sum(starts.cast("long")).over(order), "km": F.when(starts, 0.0).otherwise(step)})
+    return (
+        points.groupBy("icao24", "leg")
+        .agg(F.min("polled_at").alias("leg_start"), F.max("polled_at").alias("leg_end"), F.count("*").alias("points"), F.sum("km").alias("distance_km"))
+        .drop("leg")
+    )
+
+
+def flight_legs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every aircraft's separate flights with their times and the distance flown."""
+    return legs(load_elements(spark, data_dir))
+
+
 def transitions(el: DataFrame, bucket_s: int = 3600) -> DataFrame:
     """Counts of (from_state, to_state) over consecutive observations of each aircraft.
 

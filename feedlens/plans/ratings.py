@@ -9,6 +9,7 @@ size); prediction joins token counts per post with the model, so no model is eve
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,10 +21,11 @@ from feedlens.plans.posts import POSTS_SQL
 from feedlens.plans.sentiment import CLEAN_TEXT_SQL
 from feedlens.sources import read_table
 
+#: Label scores closer than this are equal.
+TIE = 1e-9
 LABELS = ["negative", "neutral", "positive"]
 
 
-
 def normalized_label(label) -> Column:
     """The label trimmed of blanks and lower-cased, or null when it is not one of the three."""
     c = F.col(label) if isinstance(label, str) else label
@@ -67,11 +69,15 @@ def ratings_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
     return consensus(load_ratings(spark, data_dir))
 
 
+def first_english_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Id and text of every English post, as first delivered."""
+    p = post_ops.english(post_ops.posts(read_table(spark, data_dir, "post_feed"), ["lang"]))
+    return p.groupBy("id").agg(F.min_by("text", "delivery_id").alias("text"))
+
+
 def english_post_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per distinct English post id with the tokens of its cleaned text (repeats kept)."""
-    p = post_ops.english(post_ops.posts(read_table(spark, data_dir, "post_feed"), ["lang"]))
-    one = p.groupBy("id").agg(F.min_by("text", "delivery_id").alias("text"))
-    return one.select("id", sentiment.tokens(text_fn.clean_text("text")).alias("tokens"))
+    return first_english_copies(spark, data_dir).select("id", sentiment.tokens(text_fn.clean_text("text")).alias("tokens"))
 
 
 def train(posts: DataFrame, labels: DataFrame) -> DataFrame:
@@ -93,6 +99,8 @@ def train(posts: DataFrame, labels: DataFrame) -> DataFrame:
     vocab = next(r["posts"] for r in rows if r["label"] is None)
     total = sum(p for p, _ in stats.values())
     present = [c for c in LABELS if c in stats]
+    if not present:
+        return posts.sparkSession.createDataFrame([], "label string, token string, log_prob double")
     rows = F.array(
         *[
             F.struct(
@@ -128,6 +136,8 @@ def predict(posts: DataFrame, model: DataFrame) -> DataFrame:
         *[F.sum(F.col("n") * F.col(f"`{c}`")).alias(c) for c in LABELS]
     )
     present = [c for c in LABELS if c in prior]
+    if not present:
+        return posts.select("id", F.lit(None).cast("string").alias("label"))
     base = posts.select("id").join(sums, "id", "left")
     scores = F.array(
         *[
@@ -135,11 +145,10 @@ def predict(posts: DataFrame, model: DataFrame) -> DataFrame:
             for c in present
         ]
     )
-    # Highest score first, then label ascending: sort by (-score, label).
-    best = F.array_sort(
-        F.transform(scores, lambda s: F.struct((-s["score"]).alias("neg"), s["label"].alias("label")))
-    )
-    return base.select("id", F.get(best, 0)["label"].alias("label"))
+    # Sums in another order differ in their last digits, so scores this close are ties.
+    top = F.array_max(F.transform(scores, lambda s: s["score"])) - TIE
+    best = F.array_min(F.transform(F.filter(scores, lambda s: s["score"] > top), lambda s: s["label"]))
+    return base.select("id", best.alias("label"))
 
 
 def sentiment_bayes_predict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,6 +164,33 @@ def sentiment_bayes_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict(posts, model)
 
 
+def confusion(rated: DataFrame, lexicon: DataFrame, folds: int = 5) -> DataFrame:
+    """How often each method gives each label to posts of each rated label.
+
+    ``rated`` has ``id``, ``text`` and ``label``. The lexicon scorer needs no training. The classifier
+    labels each fold of posts, cut by id, after learning from the other folds only.
+    """
+    scored = sentiment.clean_and_score(rated, lexicon)
+    results = [scored.select(F.lit("lexicon").alias("method"), "label", F.col("sentiment").alias("predicted"))]
+    posts = rated.select("id", "label", sentiment.tokens(text_fn.clean_text("text")).alias("tokens"))
+    fold = F.pmod("id", F.lit(folds))
+    for i in range(folds):
+        others, own = posts.where(fold != i), posts.where(fold == i)
+        model = train(others.select("id", "tokens"), others.select(F.col("id").alias("post_id"), "label"))
+        guessed = predict(own, model).withColumnRenamed("label", "predicted")
+        results.append(own.join(guessed, "id").select(F.lit("bayes").alias("method"), "label", "predicted"))
+    every = reduce(DataFrame.unionByName, results).withColumnRenamed("label", "actual")
+    return every.groupBy("method", "actual", "predicted").agg(F.count("*").alias("posts"))
+
+
+def sentiment_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Agreement of the lexicon scorer and of the classifier with human ratings."""
+    labels = consensus(load_ratings(spark, data_dir)).where(F.col("label").isNotNull())
+    posts = first_english_copies(spark, data_dir)
+    rated = posts.join(labels, F.col("id") == F.col("post_id")).select("id", "text", "label")
+    return confusion(tables.write_version(spark, rated, "rated-posts"), read_table(spark, data_dir, "lexicon"))
+
+
 # Reference SQL (DuckDB dialect) stating what the rating jobs return, used by the tests.
 _TRIMMED_LABEL_SQL = f"lower(regexp_replace(label, '^[{text_fn.WS}]+|[{text_fn.WS}]+$', '', 'g'))"
 NORMALIZED_LABEL_SQL = (
