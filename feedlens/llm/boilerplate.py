@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 #: A line on more than this share of a host's pages is boilerplate ...
 RATIO = 0.1
 #: ... if it stands on at least so many pages.
-LEAST_PAGES = 5
+LEAST_PAGES = 10
 
 
 def _key(line: Column) -> Column:

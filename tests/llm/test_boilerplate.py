@@ -14,7 +14,7 @@ def test_lines_above_the_ratio_go_and_others_stay(spark):
     held = {(s, t) for _, s, t in pages if t is not None}
     on = Counter((s, line) for s, t in held for line in {x.strip() for x in t.split("\n")} if line)
     total = Counter(s for s, _ in held)
-    gone = {k for k, n in on.items() if n >= 5 and n > 0.1 * total[k[0]]}
+    gone = {k for k, n in on.items() if n >= boilerplate.LEAST_PAGES and n > boilerplate.RATIO * total[k[0]]}
     assert gone == {("a", "Menu"), ("a", "footer")}
     got = {r.doc_id: r for r in boilerplate.drop_repeated_lines(docs).collect()}
     for i, s, t in pages:
