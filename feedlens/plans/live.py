@@ -298,16 +298,29 @@ def trending_with_archive(spark: SparkSession, data_dir: str, k: int = 10) -> Da
     return counts.top_k(totals, "hashtag", k)
 
 
-def long_words_to_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream words longer than three characters into text files, then read the files back.
+def long_words_stream(
+    spark: SparkSession,
+    data_dir: str,
+    out: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    trigger: dict | None = None,
+):
+    """Append words longer than three characters to text files as lines arrive.
 
-    Lines are written and read back with a newline separator only, so a word ending in a carriage
-    return (kept inside words) comes back whole.
+    Called again with the same folders, it goes on where it stopped: no word is lost or repeated.
+    Files are written with ``\\n`` as the only line separator, so a word with a carriage return in it
+    (kept inside words) comes back whole.
     """
-    path = storage.fresh_dir(spark, "long-words")
-    lines = stream_table(spark, data_dir, "text_lines")
+    lines = stream_table(spark, data_dir, "text_lines", max_files_per_trigger)
     long = words.longer_than(lines).select(F.col("word").alias("value"))
-    run.to_files(long, path, storage.fresh_dir(spark, "checkpoint"), options={"lineSep": "\n"})
+    return run.to_files(long, out, checkpoint, trigger=trigger, options={"lineSep": "\n"})
+
+
+def long_words_to_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream words longer than three characters into text files, then read the files back."""
+    path = storage.fresh_dir(spark, "long-words")
+    long_words_stream(spark, data_dir, path, storage.fresh_dir(spark, "checkpoint"))
     return spark.read.format("text").option("lineSep", "\n").load(path)
 
 

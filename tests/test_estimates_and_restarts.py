@@ -3,7 +3,7 @@
 from collections import Counter
 
 from feedlens import storage
-from feedlens.plans import archive, flights, hashtags, posts, words
+from feedlens.plans import archive, flights, hashtags, live, posts, words
 from feedlens.sources import read_table, stream_table
 from feedlens.streaming import run
 
@@ -54,6 +54,17 @@ def test_archive_goes_on_after_a_stop(spark, sf01, scratch):
     assert got == Counter(r.record for r in archive.archive_posts(spark, sf01).collect())
 
 
+def test_long_words_go_on_after_a_stop(spark, sf001, scratch):
+    lines = read_table(spark, sf001, "text_lines")
+    folders = [scratch + x for x in ("/text_lines.parquet", "/words", "/checkpoint")]
+    for part in (0, 1, 2):
+        lines.where(lines.line_id % 3 == part).write.mode("append").parquet(folders[0])
+        live.long_words_stream(spark, scratch, folders[1], folders[2])
+        live.long_words_stream(spark, scratch, folders[1], folders[2])
+    got = Counter(r.value for r in spark.read.option("lineSep", "\n").text(folders[1]).collect())
+    assert got == Counter(r.value for r in live.long_words_to_text(spark, sf001).collect()) and got
+
+
 def test_progress_of_more_than_a_hundred_batches(spark, sf001, scratch):
     read_table(spark, sf001, "ticks").repartition(104).write.parquet(f"{scratch}/ticks.parquet")
     ticks = stream_table(spark, scratch, "ticks", 1)
