@@ -24,21 +24,28 @@ def message_schema(fields=None) -> T.StructType:
     return T.StructType([f for f in schemas.POST_MESSAGE.fields if f.name in keep])
 
 
-def posts(feed: DataFrame, fields=None, value: str = "value") -> DataFrame:
-    """One row per delivered post: the feed's other columns plus the message's fields.
+def messages(feed: DataFrame, fields=None, value: str = "value") -> DataFrame:
+    """One row per delivered message: the feed's columns plus the message's fields, null if it has none.
 
     The body is parsed once per row into all wanted fields (a generator keeps the optimizer from
     re-parsing it per field); ``fields`` prunes the parse to what a job needs.
     """
-    schema = message_schema(fields)
-    cols = [c for c in feed.columns if c != value]
-    parsed = feed.select(*cols, F.inline(F.array(records.parse_json(value, schema))))
-    return parsed.where(F.col("id").isNotNull() & F.col("text").isNotNull())
+    return feed.select("*", F.inline(F.array(records.parse_json(value, message_schema(fields)))))
+
+
+def is_post() -> Column:
+    return F.col("id").isNotNull() & F.col("text").isNotNull()
+
+
+def posts(feed: DataFrame, fields=None, value: str = "value") -> DataFrame:
+    """One row per delivered post: the feed's other columns plus the message's fields."""
+    return messages(feed, fields, value).drop(value).where(is_post())
 
 
 def is_original() -> Column:
-    """Neither a repost nor a reply."""
-    return F.col("retweeted_status").isNull() & F.col("in_reply_to_screen_name").isNull()
+    """Neither a repost nor a reply: both fields are missing or null."""
+    repost, reply = (F.coalesce(F.schema_of_variant(c), F.lit("VOID")) for c in ("retweeted_status", "in_reply_to_screen_name"))
+    return (repost == "VOID") & (reply == "VOID")
 
 
 def original_posts(p: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -74,3 +74,17 @@ def trailing_count(
         "n",
     )
     return spread.groupBy("window_end", *keys).agg(F.sum("n").alias("count"))
+
+
+def with_neighbour(df: DataFrame, key: str, bucket: str, order: str, value: str, name: str, ahead: bool = False) -> DataFrame:
+    """Add ``name``: ``value`` (never null) of the same key's previous row in ``order``, or of its next one.
+
+    ``bucket`` must grow with ``order``. Rows are ordered per key and bucket, and only one row per bucket
+    is carried over to the next, so a key that holds a large share of all rows spreads over many tasks.
+    """
+    toward = F.desc if ahead else F.asc
+    near = F.lag(value).over(Window.partitionBy(key, bucket).orderBy(toward(order)))
+    edge = (F.min_by if ahead else F.max_by)(value, order).alias("edge")
+    carried = F.lag("edge").over(Window.partitionBy(key).orderBy(toward(bucket))).alias("carried")
+    edges = df.groupBy(key, bucket).agg(edge).select(key, bucket, carried)
+    return df.withColumn(name, near).join(edges, [key, bucket]).withColumn(name, F.coalesce(name, "carried")).drop("carried")

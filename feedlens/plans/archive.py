@@ -7,7 +7,7 @@ against folder names, so only the folders in range are listed and scanned.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -122,9 +122,14 @@ def read_archive(spark: SparkSession, path: str, from_hour: str | None = None, t
     return df
 
 
+def record_id() -> Column:
+    """The post id of an archived record."""
+    return F.get_json_object("value", "$.id").cast("bigint")
+
+
 def hour_counts(archive: DataFrame) -> DataFrame:
     """Records and distinct post ids per hour folder (ids deduplicated per folder first)."""
-    ids = archive.select(*PARTITIONS, F.get_json_object("value", "$.id").cast("bigint").alias("id"))
+    ids = archive.select(*PARTITIONS, record_id().alias("id"))
     per_id = ids.groupBy(*PARTITIONS, "id").agg(F.count(F.lit(1)).alias("n"))
     return per_id.groupBy(*PARTITIONS).agg(
         F.sum("n").cast("bigint").alias("records"), F.count("id").alias("posts")
@@ -140,9 +145,11 @@ def archive_hour_counts(
     return hour_counts(read_archive(spark, path, from_hour, to_hour))
 
 
-def compact(spark: SparkSession, path: str, records_per_file: int = 1_000_000) -> str:
+def compact(spark: SparkSession, path: str, records_per_file: int = 1_000_000, without: DataFrame | None = None) -> str:
     """Rewrite an archive into few files per hour folder, in a new folder whose path is returned.
 
+    Posts whose ``post_id`` is in ``without`` are left out.
+
     Rows are range-partitioned on the folder columns plus a hash of the record, so each task writes
     one contiguous run of folders, and an hour holding a large share of all records is split across
     several tasks by the range sampler instead of landing in one; ``records_per_file`` caps file size.
@@ -151,6 +158,8 @@ def compact(spark: SparkSession, path: str, records_per_file: int = 1_000_000) -
     """
     out = storage.fresh_dir(spark, "archive-compacted")
     archive = spark.read.schema(ARCHIVE_READ).text(path)
+    if without is not None:
+        archive = archive.join(without, record_id() == without["post_id"], "left_anti")
     spread = F.xxhash64("value").alias("_spread")
     (
         archive.select("value", *PARTITIONS, spread)

@@ -177,9 +177,11 @@ def mention_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reposted(p: DataFrame, k: int = 10) -> DataFrame:
+    original = F.try_variant_get("retweeted_status", "$.id", "variant")
+    whole = F.when(F.schema_of_variant(original) == "BIGINT", F.try_variant_get("retweeted_status", "$.id", "bigint"))
     reposts = (
-        p.where(F.col("retweeted_status.id").isNotNull())
-        .select(F.col("retweeted_status.id").alias("reposted_id"), "id")
+        p.select(whole.alias("reposted_id"), "id")
+        .where(F.col("reposted_id").isNotNull())
         .groupBy("reposted_id")
         .agg(F.count_distinct("id").alias("reposts"))
     )

@@ -122,8 +122,10 @@ POST_MESSAGE = T.StructType(
         T.StructField("source", T.StringType()),
         T.StructField("lang", T.StringType()),
         T.StructField("filter_level", T.StringType()),
-        T.StructField("in_reply_to_screen_name", T.StringType()),
-        T.StructField("retweeted_status", T.StructType([T.StructField("id", T.LongType())])),
+        T.StructField("in_reply_to_status_id", T.LongType()),
+        # Any value but null marks a reply or a repost, so the type is left open.
+        T.StructField("in_reply_to_screen_name", T.VariantType()),
+        T.StructField("retweeted_status", T.VariantType()),
         T.StructField("timestamp_ms", T.StringType()),
         T.StructField("user", USER),
     ]
