@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.llm.tables import components, stored
+from feedlens.llm.tables import stored
+from feedlens.operators.graph import components
 
 THRESHOLD = 0.98
 #: Vectors that the axes are taken from. Any axes give the same links; good ones are faster.

@@ -21,8 +21,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.llm.tables import components, stored
+from feedlens.llm.tables import stored
 from feedlens.llm.text import map_pieces
+from feedlens.operators.graph import components
 
 SEED = 42
 #: Shingles whose bits are counted at once.

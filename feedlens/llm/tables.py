@@ -1,9 +1,8 @@
-"""Intermediate tables and connected components, shared by the corpus operations."""
+"""Intermediate tables and column names, shared by the corpus operations."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from feedlens.storage import fresh_dir
 
@@ -21,32 +20,3 @@ def free_name(df: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name += "_"
     return name
-
-
-def components(links: DataFrame) -> DataFrame:
-    """The connected component of every linked node.
-
-    ``links`` has two columns of node ids, in any order, with repeats and self-links allowed; links
-    with a null end are ignored. Returns ``node`` and ``component``, the smallest id that links
-    reach. Nodes without a link to another node are absent.
-
-    Every round points each node's larger neighbours, then its smaller ones, at the smallest node
-    seen; chains shrink by half or more, and the rounds end when nothing moves. Minima are combined
-    before each shuffle, so one node with very many links is no burden.
-    """
-    one, other = (F.col(f"`{c}`") for c in links.columns)
-    edges = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("component"))
-    edges = stored(edges.where(one.isNotNull() & other.isNotNull() & (one != other)).distinct(), "links")
-    before = None
-    while True:
-        both = edges.unionAll(edges.select(F.col("component").alias("node"), F.col("node").alias("component")))
-        least = both.groupBy("node").agg(F.min("component").alias("least"))
-        least = least.select("node", F.least("node", "least").alias("least"))
-        raised = both.join(least, "node").where("component > node").select(F.col("component").alias("node"), F.col("least").alias("component"))
-        lowest = raised.groupBy("node").agg(F.min("component").alias("least"))
-        lowered = raised.join(lowest, "node").select(F.explode(F.array(F.struct("node", F.col("least").alias("component")), F.struct(F.col("component").alias("node"), F.col("least").alias("component")))).alias("e"))
-        edges = stored(lowered.select("e.*").where("node != component").distinct(), "links")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("node", "component").cast("decimal(38,0)"))).first()
-        if now == before:
-            return edges
-        before = now
