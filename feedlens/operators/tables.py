@@ -8,7 +8,8 @@ merging the same rows again, or the same rows split into other batches, gives th
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,6 +48,19 @@ def write_version(spark: SparkSession, df: DataFrame, purpose: str, partition_by
     return spark.read.schema(df.schema).parquet(path)
 
 
+def update(spark: SparkSession, path: str, merge: Callable[[DataFrame | None], DataFrame]) -> DataFrame:
+    """Merge into the table kept at ``path`` and return it.
+
+    ``merge`` gets the newest complete version, or None the first time. What it returns is written as
+    the next version beside it, so readers always find a whole table. One writer at a time.
+    """
+    versions = storage.complete_versions(spark, path)
+    merged = merge(spark.read.parquet(versions[-1]) if versions else None)
+    new = f"{path}/version={len(versions):08d}-{uuid.uuid4().hex}"
+    merged.write.mode("errorifexists").parquet(new)
+    return spark.read.schema(merged.schema).parquet(new)
+
+
 def user_posts(p: DataFrame) -> DataFrame:
     """The merge state of author profiles: one row per post id with its author's figures."""
     authored = p.where(F.col("user.id").isNotNull()).select(
@@ -74,17 +88,6 @@ def profiles_from_state(state: DataFrame) -> DataFrame:
     )
 
 
-def merge_user_profiles(spark: SparkSession, state: DataFrame | None, p: DataFrame) -> DataFrame:
-    """Merge a batch of posts into the author table keyed by user id.
-
-    The kept state is one row per (user, post id), so the distinct post count stays exact and the
-    merge is idempotent; the author table is its per-user summary. Pass the previous state (see
-    ``merge_user_state``) to merge batch by batch.
-    """
-    return profiles_from_state(merge_user_state(state, p))
-
-
 def merge_user_state(state: DataFrame | None, p: DataFrame) -> DataFrame:
     new = user_posts(p)
     return new if state is None else latest_by_key(state.unionByName(new), ["user_id", "id"], ["id"])
-

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens import storage
 from feedlens.functions import text as text_fn
 from feedlens.operators import graph, tables, windows
 from feedlens.plans.posts import load_posts
@@ -55,14 +56,16 @@ def profile_versions(known: DataFrame) -> DataFrame:
     return starts.select("user_id", F.col("id").alias("from_post_id"), "to_post_id", "figures.*")
 
 
-def profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of each author's profile figures, stored as a table.
+def profile_history(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Merge the feed into the history of profile figures below folder ``table`` (by default a new one).
 
     What is merged batch by batch is the figures per post, so a late post may split or precede
     versions that were there before.
     """
-    known = tables.write_version(spark, merge_profile_posts(None, load_posts(spark, data_dir, ["user"])), "profile-posts")
-    return tables.write_version(spark, profile_versions(known), "profile-history")
+    p = load_posts(spark, data_dir, ["user"])
+    table = table or storage.fresh_dir(spark, "profile-history")
+    known = tables.update(spark, f"{table}/posts", lambda known: merge_profile_posts(known, p))
+    return tables.update(spark, f"{table}/versions", lambda _: profile_versions(known))
 
 
 def mention_links(p: DataFrame) -> DataFrame:

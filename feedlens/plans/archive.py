@@ -36,6 +36,11 @@ def archive_rows(p: DataFrame, keywords: str | None = "", tz: str = "UTC") -> Da
     kept = post_ops.original_posts(p)
     if keywords and keywords.strip():
         kept = post_ops.track_keywords(kept, keywords)
+    return slim_rows(kept, tz)
+
+
+def slim_rows(kept: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Each post's delivery, hour folder in ``tz`` and archived JSON record."""
     ts = records.post_time("created_at")
     return kept.select(
         "delivery_id",

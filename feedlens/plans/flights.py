@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedlens import schemas
+from feedlens import schemas, storage
 from feedlens.functions import records
 from feedlens.operators import counts, tables
 from feedlens.sources import read_table
@@ -66,9 +66,17 @@ def feed_lines(el: DataFrame, bbox: dict = BBOX) -> DataFrame:
 
 
 def flight_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bounding-box feed written to a folder (one JSON line per element in ``value``) and read
-    back; ``parse_flights`` reads the same ``value`` column as the flight text stream."""
-    return tables.write_version(spark, feed_lines(load_elements(spark, data_dir)), "flight_feed")
+    """The bounding-box feed as JSON lines, also written to a folder of text files.
+
+    ``parse_flights`` reads these files, as a table or a stream, like any other flight text.
+    """
+    lines = feed_lines(load_elements(spark, data_dir))
+    write_feed(lines, storage.fresh_dir(spark, "flight-feed"))
+    return lines
+
+
+def write_feed(lines: DataFrame, path: str) -> None:
+    lines.select("value").write.text(path)
 
 
 def load_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,10 +169,10 @@ def merge_latest_states(current: DataFrame | None, el: DataFrame) -> DataFrame:
     return new if current is None else tables.merge_latest(current, new, "icao24", ["polled_at", "poll_id"])
 
 
-def aircraft_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest-state table merged from all polls into an empty table and stored as a version."""
-    merged = merge_latest_states(None, load_elements(spark, data_dir))
-    return tables.write_version(spark, merged, "aircraft_latest_state")
+def aircraft_latest_state(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Merge all polls into the latest-state table kept at folder ``table`` (by default a new one)."""
+    elements = load_elements(spark, data_dir)
+    return tables.update(spark, table or storage.fresh_dir(spark, "aircraft-states"), lambda known: merge_latest_states(known, elements))
 
 
 def tracks(el: DataFrame, bucket_s: int = 3600) -> DataFrame:

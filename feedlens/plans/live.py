@@ -8,12 +8,14 @@ resumes where the previous run stopped, so totals neither reset nor double.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import threading
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedlens import storage
+from feedlens import schemas, storage
 from feedlens.operators import counts, posts as post_ops, smoothing, windows
 from feedlens.plans import archive, flights, hashtags, posts, sentiment, words
 from feedlens.plans.words import WORD_PIECES_SQL
@@ -137,12 +139,14 @@ def hashtag_sentiment_stream(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     trigger: dict | None = None,
+    show: Callable[[DataFrame], None] | None = None,
 ):
     """The running per-hashtag sentiment as a stream (update mode).
 
     Each non-empty micro-batch writes the new state of the hashtags it touched under
     ``out/batch_id=<id>``; empty batches write nothing. The per-hashtag state is checkpointed, so a
     restarted query continues the same averages. ``latest_hashtag_sentiment`` reads the current table.
+    After each such batch, ``show`` (by default a print) gets the ten hashtags with the highest counts.
     """
     feed = stream_table(spark, data_dir, "post_feed", max_files_per_trigger)
     scores = sentiment.first_tag_scores(
@@ -152,10 +156,12 @@ def hashtag_sentiment_stream(
         scores, "hashtag", ["polarity", "subjectivity"], "received_at", ["received_at", "delivery_id"], 5
     )
     sink = run.write_batch_result(out)
+    report = run.report_top("hashtag_scores", "SELECT * FROM hashtag_scores ORDER BY count DESC, hashtag", 10, show)
 
     def write_nonempty(batch_df: DataFrame, batch_id: int) -> None:
         if not batch_df.isEmpty():
             sink(batch_df, batch_id)
+            report(latest_hashtag_sentiment(batch_df.sparkSession, out), batch_id)
 
     return run.each_batch(updates, write_nonempty, checkpoint, "update", trigger)
 
@@ -247,55 +253,76 @@ def trending_hashtags_throttled(
     return counts.top_k(run.latest_batch_result(spark, out, TRENDING), "hashtag", k)
 
 
-def fan_out_sink(archive_path: str, totals_path: str, marks_path: str, max_records_per_file: int | None = None):
-    """A ``foreachBatch`` function giving every post of a batch to both the archive and the totals.
+def land_posts(spark: SparkSession, data_dir: str, root: str, max_files_per_trigger: int | None = None, trigger: dict | None = None):
+    """Read and parse the feed once, and append its posts to ``root/parsed`` for any number of readers."""
+    p = post_ops.posts(stream_table(spark, data_dir, "post_feed", max_files_per_trigger), archive.ARCHIVE_FIELDS)
+    parsed = p.select("delivery_id", *archive.SLIM_FIELDS, post_ops.is_original().alias("original"))
+    return run.to_files(parsed, f"{root}/parsed", f"{root}/checkpoints/parsed", "parquet", trigger=trigger)
 
-    The batch is parsed once and persisted, then each sink writes it. Both writes are idempotent per
-    batch id (the archive into ``batch=<id>`` folders with dynamic overwrite, the totals into
-    ``batch_id=<id>``), and each sink records the batch ids it committed under ``marks_path/<sink>``,
-    so a replayed batch is skipped by a sink that already holds it and rewritten, not duplicated, by
-    one that failed half way. Each sink restarts on its own.
-    """
 
-    def done(spark: SparkSession, sink: str, batch_id: int) -> bool:
-        try:
-            return spark.read.text(f"{marks_path}/{sink}/{batch_id}").count() > 0
-        except AnalysisException:  # the marker folder does not exist yet
-            return False
+def _landed(spark: SparkSession, root: str) -> DataFrame:
+    schema = T.StructType([T.StructField("delivery_id", T.LongType()), *schemas.POST.fields, T.StructField("original", T.BooleanType())])
+    return spark.readStream.schema(schema).parquet(f"{root}/parsed")
+
+
+def archive_landed(spark: SparkSession, root: str, max_records_per_file: int | None = None, trigger: dict | None = None):
+    """Archive the landed original posts under ``root/archive``."""
+    rows = archive.slim_rows(_landed(spark, root).where("original"))
+    return archive.stream_archive(rows, f"{root}/archive", f"{root}/checkpoints/archive", max_records_per_file, trigger)
 
-    def mark(spark: SparkSession, sink: str, batch_id: int) -> None:
-        spark.createDataFrame([(str(batch_id),)], "value string").write.mode("overwrite").text(
-            f"{marks_path}/{sink}/{batch_id}"
-        )
 
-    def sink(batch_df: DataFrame, batch_id: int) -> None:
-        spark = batch_df.sparkSession
-        p = post_ops.posts(batch_df, archive.ARCHIVE_FIELDS).persist()
-        try:
-            if not done(spark, "archive", batch_id):
-                archive.write_archive(archive.archive_rows(p), archive_path, max_records_per_file, batch_id)
-                mark(spark, "archive", batch_id)
-            if not done(spark, "totals", batch_id):
-                hashtags.hashtag_totals(p).write.mode("overwrite").parquet(f"{totals_path}/batch_id={batch_id}")
-                mark(spark, "totals", batch_id)
-        finally:
-            p.unpersist()
+def count_landed(spark: SparkSession, root: str, trigger: dict | None = None):
+    """Count the trending tokens of each batch of landed posts under ``root/totals``."""
+    sink = run.write_batch_result(f"{root}/totals")
 
-    return sink
+    def count(batch: DataFrame, batch_id: int) -> None:
+        sink(hashtags.hashtag_totals(batch), batch_id)
+
+    return run.each_batch(_landed(spark, root), count, f"{root}/checkpoints/totals", trigger=trigger)
+
+
+def landed_totals(spark: SparkSession, root: str) -> DataFrame:
+    partials = spark.read.schema(TRENDING).parquet(f"{root}/totals")
+    return partials.groupBy("hashtag").agg(F.sum("count").alias("count"))
 
 
 def trending_with_archive(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """One read of the feed feeding the hourly archive and the trending report; returns the report."""
+    """One read of the feed for both the trending report, which is returned, and the hourly archive.
+
+    Report and archive are queries of their own over the landed posts, each with its own checkpoint:
+    if one fails, the other goes on, and the failed one later catches up.
+    """
     root = storage.fresh_dir(spark, "trending-with-archive")
-    feed = stream_table(spark, data_dir, "post_feed")
-    run.each_batch(
-        feed,
-        fan_out_sink(f"{root}/archive", f"{root}/totals", f"{root}/_sinks"),
-        f"{root}/_checkpoint",
-    )
-    partials = spark.read.schema(TRENDING.add("batch_id", T.LongType())).parquet(f"{root}/totals")
-    totals = partials.groupBy("hashtag").agg(F.sum("count").cast("bigint").alias("count"))
-    return counts.top_k(totals, "hashtag", k)
+    land_posts(spark, data_dir, root)
+    count_landed(spark, root)
+    archive_landed(spark, root)
+    return counts.top_k(landed_totals(spark, root), "hashtag", k)
+
+
+def first_originals_stream(
+    spark: SparkSession, data_dir: str, out: str, checkpoint: str, n: int = 200, max_files_per_trigger: int | None = None, trigger: dict | None = None
+) -> DataFrame:
+    """Take the first ``n`` original posts as they arrive, then stop the query and return them.
+
+    Started again with the same folders, it takes only what is still missing.
+    """
+    columns = "delivery_id long, id long"
+    spark.createDataFrame([], columns).write.mode("ignore").parquet(f"{out}/batch_id=-1")
+    taken, sink, full = spark.read.schema(f"{columns}, batch_id long"), run.write_batch_result(out), threading.Event()
+
+    def take(batch: DataFrame, batch_id: int) -> None:
+        missing = n - taken.parquet(out).where(F.col("batch_id") < batch_id).count()
+        if missing > 0:
+            p = post_ops.posts(batch, ["retweeted_status", "in_reply_to_screen_name"])
+            sink(posts.first_originals(p, missing), batch_id)
+        if taken.parquet(out).count() >= n:
+            full.set()
+
+    query = run.writer(stream_table(spark, data_dir, "post_feed", max_files_per_trigger), checkpoint, trigger=trigger).foreachBatch(take).start()
+    while not query.awaitTermination(1):
+        if full.is_set():
+            query.stop()
+    return taken.parquet(out).drop("batch_id")
 
 
 def long_words_stream(

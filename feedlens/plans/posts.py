@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens import storage
 from feedlens.functions import records
 from feedlens.functions import text as text_fn
 from feedlens.operators import counts, posts as post_ops, tables, windows
@@ -47,10 +48,6 @@ def malformed(feed: DataFrame) -> DataFrame:
     return feed.where(~records.is_valid_json("value"))
 
 
-def well_formed(feed: DataFrame) -> DataFrame:
-    return feed.where(records.is_valid_json("value"))
-
-
 def quarantine_malformed_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliveries whose body is not valid JSON, written to a quarantine table and read back."""
     bad = malformed(load_feed(spark, data_dir)).select("delivery_id", "received_at", "value")
@@ -115,42 +112,16 @@ def dedupe_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_deliveries(load_posts(spark, data_dir, []))
 
 
-def latest_profiles(p: DataFrame) -> DataFrame:
-    """Per author: the profile figures of the post with the highest id, and distinct posts.
-
-    The distinct count is planned as two hash aggregates (user, id) then user, so a very active
-    account is pre-reduced on the map side instead of collected into one task.
-    """
-    authored = p.where(F.col("user.id").isNotNull()).select(
-        F.col("user.id").alias("user_id"),
-        "id",
-        F.col("user.screen_name").alias("screen_name"),
-        F.col("user.followers_count").alias("followers_count"),
-        F.col("user.friends_count").alias("friends_count"),
-    )
-    return authored.groupBy("user_id").agg(
-        F.max_by(F.struct("screen_name", "followers_count", "friends_count"), "id").alias("latest"),
-        F.max("id").alias("last_post_id"),
-        F.count_distinct("id").alias("posts"),
-    ).select(
-        "user_id",
-        "latest.screen_name",
-        "latest.followers_count",
-        "latest.friends_count",
-        "last_post_id",
-        "posts",
-    )
-
-
-def upsert_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The author table, merged from the feed into an empty table and stored as a version.
+def upsert_user_profiles(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Merge the feed into the author table kept below folder ``table`` (by default a new one).
 
-    The merge state (one row per author and post id) and the author table are each written as a
-    new version below the shared folder; merging the next batch starts from the stored state.
+    What is merged is one row per author and post id, so that the count of distinct posts stays exact;
+    the author table is its summary per author.
     """
     p = load_posts(spark, data_dir, ["user"])
-    state = tables.write_version(spark, tables.merge_user_state(None, p), "user_posts")
-    return tables.write_version(spark, tables.profiles_from_state(state), "user_profiles")
+    table = table or storage.fresh_dir(spark, "user-profiles")
+    state = tables.update(spark, f"{table}/posts", lambda known: tables.merge_user_state(known, p))
+    return tables.update(spark, f"{table}/profiles", lambda _: tables.profiles_from_state(state))
 
 
 def posts_by_language(spark: SparkSession, data_dir: str) -> DataFrame:

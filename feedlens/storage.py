@@ -47,6 +47,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.exists(where) and system.getFileStatus(where).isFile()
 
 
+def complete_versions(spark: SparkSession, path: str) -> list[str]:
+    """The folders ``version=...`` below ``path`` whose writing was finished, oldest first."""
+    system, where = _file_system(spark, f"{path}/version=*/_SUCCESS")
+    return sorted(str(found.getPath().getParent()) for found in system.globStatus(where) or [])
+
+
 def remove_written(spark: SparkSession) -> int:
     """Remove every folder that ``fresh_dir`` named in this process; return how many there were.
 

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from feedlens.operators import tables
-from feedlens.plans import posts
+from feedlens.plans import flights, posts
 
 
 def _rows(df):
@@ -37,7 +37,6 @@ def test_latest_by_key_keeps_the_greatest_order(spark):
 
 
 def test_latest_states_merge_is_idempotent_and_split_invariant(spark):
-    from feedlens.plans import flights
 
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     el = flights.load_elements(spark, odd)
@@ -52,3 +51,22 @@ def test_latest_states_merge_is_idempotent_and_split_invariant(spark):
     assert keyed(flights.merge_latest_states(stored, late)) == keyed(whole)
     assert keyed(flights.merge_latest_states(tables.write_version(spark, whole, "t"), el)) == keyed(whole)
     assert keyed(flights.aircraft_latest_state(spark, odd)) == keyed(whole)
+
+
+def test_kept_tables_grow_from_run_to_run(spark, sf001, scratch):
+    once = posts.upsert_user_profiles(spark, sf001, f"{scratch}/profiles").collect()
+    again = posts.upsert_user_profiles(spark, sf001, f"{scratch}/profiles").collect()
+    assert sorted(again) == sorted(once) and len(once) > 0
+    el = flights.load_elements(spark, sf001)
+    early = tables.update(spark, f"{scratch}/states", lambda known: flights.merge_latest_states(known, el.where("poll_id % 2 = 0")))
+    assert early.count() > 0
+    merged = flights.aircraft_latest_state(spark, sf001, f"{scratch}/states")
+    assert merged.exceptAll(flights.latest_states(el)).isEmpty() and merged.count() == flights.latest_states(el).count()
+
+
+def test_flight_feed_files_are_flight_text(spark, sf001, scratch):
+    lines = flights.feed_lines(flights.load_elements(spark, sf001))
+    flights.write_feed(lines, f"{scratch}/feed")
+    parsed = flights.parse_flights(spark.read.text(f"{scratch}/feed"))
+    inside = flights.within_bbox(flights.load_elements(spark, sf001), **flights.BBOX).select(*parsed.columns)
+    assert parsed.count() == inside.count() > 0 and parsed.exceptAll(inside).isEmpty()
