@@ -1,8 +1,9 @@
 """Time-window operators: tumbling volumes, sliding counts with a watermark, trailing counts.
 
-Windows are aligned to the epoch. Trailing windows (90 s reported every 5 s) are counted in two
-levels: first per 5 s pane, then each pane's count is added to the 18 windows it belongs to. A row
-is never copied into 18 windows, so the shuffle carries one partial count per key and pane.
+Windows are aligned to the epoch. Trailing windows (90 s reported every 5 s) are counted in blocks as
+long as a window: a row can only be in windows that end in its own block or in the next, and a key's
+counts of all windows of a block are columns of one row. So rare keys cross the shuffle twice, not
+once for each of the 18 windows that they are in.
 """
 
 from __future__ import annotations
@@ -63,17 +64,20 @@ def trailing_count(
 ) -> DataFrame:
     """For every window end e (a multiple of ``slide_s``), rows per key with ts in [e - size, e).
 
-    Only windows with a count above zero appear.
+    Only windows with a count above zero appear. ``size_s`` must be a multiple of ``slide_s``.
     """
-    panes = df.groupBy(F.window(ts, f"{slide_s} seconds").start.alias("pane"), *keys).agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    spread = panes.select(
-        F.window("pane", f"{size_s} seconds", f"{slide_s} seconds").end.alias("window_end"),
-        *keys,
-        "n",
-    )
-    return spread.groupBy("window_end", *keys).agg(F.sum("n").alias("count"))
+    if size_s % slide_s:
+        raise ValueError("size_s must be a multiple of slide_s")
+    at, ends = F.unix_seconds(ts), range(slide_s, size_s + 1, slide_s)
+    block = F.floor(at / size_s).cast("long")
+    rows = df.where(F.col(ts).isNotNull()).select(*keys, at.alias("at"), F.explode(F.array(block, block + 1)).alias("block"))
+    # Seconds from the start of the block: negative for rows of the block before.
+    offset = F.col("at") - F.col("block") * size_s
+    totals = [F.count_if((offset >= end - size_s) & (offset < end)).alias(f"until_{end}") for end in ends]
+    per_block = rows.groupBy("block", *keys).agg(*totals)
+    counts = [F.struct(F.timestamp_seconds(F.col("block") * size_s + end).alias("window_end"), F.col(f"until_{end}").alias("count")) for end in ends]
+    found = per_block.select(*keys, F.inline(F.array(*counts))).where(F.col("count") > 0)
+    return found.select("window_end", *keys, "count")
 
 
 def with_neighbour(df: DataFrame, key: str, bucket: str, order: str, value: str, name: str, ahead: bool = False) -> DataFrame:
