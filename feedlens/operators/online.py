@@ -15,33 +15,28 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlens import storage
+from feedlens.operators import tables
 
 
 def interval_of(ts: str, interval_s: int) -> Column:
     return F.floor(F.unix_seconds(F.col(ts)) / F.lit(interval_s)).cast("long")
 
 
-def stage_intervals(
-    spark: SparkSession, df: DataFrame, ts: str, interval_s: int, purpose: str
-) -> tuple[str, list[int]]:
-    """Write ``df`` partitioned by ``interval`` of ``ts``; return the folder and the sorted intervals."""
-    path = storage.fresh_dir(spark, purpose)
+def stage_intervals(df: DataFrame, ts: str, interval_s: int, purpose: str) -> tuple[DataFrame, list[int]]:
+    """Write ``df`` partitioned by ``interval`` of ``ts``; return the stored rows and the sorted intervals."""
     # Rows of one interval lie together, a large interval in several files, so that each step reads few.
-    df.withColumn("interval", interval_of(ts, interval_s)).hint("rebalance", "interval").write.mode("errorifexists").partitionBy(
-        "interval"
-    ).parquet(path)
-    staged = spark.read.parquet(path)
+    cut = df.withColumn("interval", interval_of(ts, interval_s)).hint("rebalance", "interval")
+    staged = tables.write_version(df.sparkSession, cut, purpose, ["interval"])
     found = staged.select("interval").distinct().collect()
-    return path, sorted(r["interval"] for r in found if r["interval"] is not None)
+    return staged, sorted(r["interval"] for r in found if r["interval"] is not None)
 
 
-def read_interval(spark: SparkSession, path: str, interval: int) -> DataFrame:
+def read_interval(staged: DataFrame, interval: int) -> DataFrame:
     """One interval's rows; the filter on the partition column prunes every other folder."""
-    return spark.read.parquet(path).where(F.col("interval") == F.lit(interval)).drop("interval")
+    return staged.where(F.col("interval") == F.lit(interval)).drop("interval")
 
 
 # --- streaming k-means -----------------------------------------------------------------------

@@ -62,10 +62,10 @@ def streaming_kmeans(
     k-means||.
     """
     decay = 0.5 ** (1.0 / half_life_batches)
-    path, intervals = online.stage_intervals(spark, points, "polled_at", interval_s, "kmeans-batches")
+    staged, intervals = online.stage_intervals(points, "polled_at", interval_s, "kmeans-batches")
     centers, weights, out = None, None, []
     for i in intervals:
-        batch = online.read_interval(spark, path, i)
+        batch = online.read_interval(staged, i)
         if centers is None:
             centers = online.initial_centers(batch, POSITION, k)
             weights = [0.0] * len(centers)
@@ -115,10 +115,10 @@ def online_climb_model(spark: SparkSession, examples: DataFrame, interval_s: int
     for the first), then its per-class sums are added to the model. The model is exact sufficient
     statistics, so the update order within an interval does not matter.
     """
-    path, intervals = online.stage_intervals(spark, examples, "polled_at", interval_s, "climb-batches")
+    staged, intervals = online.stage_intervals(examples, "polled_at", interval_s, "climb-batches")
     stats, out = {}, []
     for i in intervals:
-        batch = online.read_interval(spark, path, i)
+        batch = online.read_interval(staged, i)
         guess = online.gaussian_predict(stats, CLIMB_FEATURES)
         if guess is None:
             n, correct, predicted = batch.count(), None, 0
@@ -219,12 +219,12 @@ def incremental_sentiment(spark: SparkSession, data_dir: str, interval_s: int =
     rated_ids = rates.select(F.col("post_id").alias("id")).distinct()
     tokens = rated_tokens(spark, data_dir).join(rated_ids, "id", "left_semi")
     tokens = tables.write_version(spark, tokens, "rated-post-tokens")
-    posts_path, post_iv = online.stage_intervals(spark, arriving, "received_at", interval_s, "sentiment-posts")
-    rates_path, rate_iv = online.stage_intervals(spark, rates, "rated_at", interval_s, "sentiment-ratings")
+    staged_posts, post_iv = online.stage_intervals(arriving, "received_at", interval_s, "sentiment-posts")
+    staged_rates, rate_iv = online.stage_intervals(rates, "rated_at", interval_s, "sentiment-ratings")
     counts, model, vocab_now, out = None, None, 0, []
     for i in sorted(set(post_iv) | set(rate_iv)):
-        new_posts = online.read_interval(spark, posts_path, i) if i in post_iv else None
-        new_rates = online.read_interval(spark, rates_path, i) if i in rate_iv else None
+        new_posts = online.read_interval(staged_posts, i) if i in post_iv else None
+        new_rates = online.read_interval(staged_rates, i) if i in rate_iv else None
         rated = (
             new_rates.join(tokens, new_rates["post_id"] == tokens["id"]).select("id", "tokens", "label")
             if new_rates is not None
