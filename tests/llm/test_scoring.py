@@ -5,6 +5,7 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from feedlens.llm import queries, scoring
@@ -26,18 +27,18 @@ class Trie:
         self.followed = defaultdict(Counter)
         for text in texts:
             for context, symbol in self.places(text):
-                for size in range(3):
-                    self.followed[context[2 - size :]][symbol] += 1
+                for size in range(6):
+                    self.followed[context[5 - size :]][symbol] += 1
 
     @staticmethod
     def places(text):
-        data = b"\0\0" + re.sub(rb"[\x20\x09-\x0D]", b" ", lower(text).encode()) + b"\0"
-        return [(data[i - 2 : i], data[i]) for i in range(2, len(data))]
+        data = b"\0" * 5 + re.sub(rb"[\x20\x09-\x0D]", b" ", lower(text).encode()) + b"\0"
+        return [(data[i - 5 : i], data[i]) for i in range(5, len(data))]
 
     def chance(self, context, symbol):
         ruled_out, chance = set(), 1.0
-        for size in (2, 1, 0):
-            counts = {s: n for s, n in self.followed[context[2 - size :]].items() if s not in ruled_out}
+        for size in (5, 4, 3, 2, 1, 0):
+            counts = {s: n for s, n in self.followed[context[5 - size :]].items() if s not in ruled_out}
             if not counts:
                 continue
             escapes = len(counts) if len(counts) + len(ruled_out) < 256 else 0
@@ -61,7 +62,8 @@ def plain(train, texts):
 @pytest.mark.parametrize("common", [scoring.COMMON_WORDS, 3])
 def test_scores_equal_a_step_by_step_version(spark, monkeypatch, common):
     monkeypatch.setattr(scoring, "COMMON_WORDS", common)
-    monkeypatch.setattr(scoring, "GATHERED_WORDS", 4)
+    monkeypatch.setattr(scoring, "COMMON_PLACES", 8 * common)
+    monkeypatch.setattr(scoring, "GATHERED", 4)
     train = ["The cat sat\non the mat", "the dog  sat", None, "", "a" * 300 + " é", "the\x00end", "".join(map(chr, range(1, 128)))]
     texts = ["The cat", "zebra\tquiz", None, "", " \n ", "öl", "the dog sat " * 2000, "the\x00end", "THE CAT"]
     table = spark.createDataFrame([(i, t, 1.0) for i, t in enumerate(texts)] + [(0, "the cat", 1.0)], "doc_id long, text string, score double")
@@ -74,8 +76,17 @@ def test_scores_equal_a_step_by_step_version(spark, monkeypatch, common):
 
 
 def test_chances_sum_to_one():
-    model = scoring.ByteModel([0x616263, 0x616264, 0x626361], [3, 1, 5])
-    assert (10.0 ** model.logs.astype(float)).sum(axis=1) == pytest.approx(1)
+    places = np.array([0x616263646566, 0x616263646567, 0x626263646568, 0x646566616263, *range(0x616161616100, 0x616161616200)])
+    trie = scoring.levels(range(6), places, np.arange(1, len(places) + 1), [])
+    for context in {*(places >> 8).tolist(), 0x7A62636465, 0x7A7A7A7A7A}:
+        assert (10 ** scoring.chances(trie, context << 8 | np.arange(256))).sum() == pytest.approx(1)
+
+
+def test_longer_contexts_tell_what_follows(spark):
+    alike = spark.createDataFrame([(1, "xabcdy"), (2, "xabcdz")], "doc_id long, text string")
+    counts = scoring.count(spark.createDataFrame([("xabcdy",), ("wabcdz",)] * 50, "text string"))
+    likely, unlikely = (r.score for r in scoring.score(alike, counts).orderBy("doc_id").collect())
+    assert likely > unlikely + 1
 
 
 def test_nothing_to_learn_from(spark):
