@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 #: A line on more than this share of a host's pages is boilerplate ...
 RATIO = 0.1
-#: ... if it stands on at least so many pages.
+#: ... if it stands on at least so many pages, or on half of them where that is less ...
 LEAST_PAGES = 10
+#: ... but never on fewer than these: two pages may share a line by chance.
+FEWEST_PAGES = 3
 
 
 def _key(line: Column) -> Column:
@@ -34,8 +36,9 @@ def repeated_lines(docs: DataFrame, host: str = "source", text: str = "text", ra
     keys = F.array_append(F.array_distinct(F.transform(written, _key)), F.lit(None).cast("long"))
     counts = pages.select("host", "page", F.explode(keys).alias("line")).distinct().groupBy("host", "line").agg(F.count("*").alias("pages"))
     totals = counts.where("line is null").select(F.col("host").alias("its_host"), F.col("pages").alias("total"))
-    common = counts.where(F.col("line").isNotNull() & (F.col("pages") >= least_pages)).join(totals, F.col("host").eqNullSafe(F.col("its_host")))
-    return common.where(F.col("pages") > ratio * F.col("total")).groupBy("host").agg(F.collect_list("line").alias("repeated"))
+    common = counts.where(F.col("line").isNotNull() & (F.col("pages") >= min(FEWEST_PAGES, least_pages))).join(totals, F.col("host").eqNullSafe(F.col("its_host")))
+    least = F.least(F.lit(least_pages), F.greatest(F.lit(FEWEST_PAGES), F.col("total") / 2))
+    return common.where((F.col("pages") > ratio * F.col("total")) & (F.col("pages") >= least)).groupBy("host").agg(F.collect_list("line").alias("repeated"))
 
 
 def drop_repeated_lines(docs: DataFrame, host: str = "source", text: str = "text", ratio: float = RATIO, least_pages: int = LEAST_PAGES) -> DataFrame:
