@@ -146,7 +146,8 @@ def _match_block(broadcast, window: int, keep_text: bool):
             for pairs, column in ((exact, "items"), (near, "near_items")):
                 lists = [set(x) for x in piece.column(column).to_pylist()]
                 for row, item in pairs:
-                    lists[row].add(passages.names[item])
+                    if passages.names[item] is not None:
+                        lists[row].add(passages.names[item])
                 names.append([sorted(x) for x in lists])
             columns = {"doc_id": piece.column("doc_id"), "n_words": pa.array(np.diff(firsts), pa.int64()), "hits": pa.array(out, pa.list_(pa.int32()))}
             columns |= {"items": pa.array(names[0], pa.list_(pa.string())), "near_items": pa.array(names[1], pa.list_(pa.string()))}
@@ -158,7 +159,7 @@ def _match_block(broadcast, window: int, keep_text: bool):
 
 
 def _blocks(tests: DataFrame, id: str, text: str) -> Iterator[tuple[list[str], list[str]]]:
-    rows = tests.select(F.col(f"`{id}`").cast("string"), F.col(f"`{text}`")).dropna().toLocalIterator()
+    rows = tests.where(F.col(f"`{text}`").isNotNull()).select(F.col(f"`{id}`").cast("string"), F.col(f"`{text}`")).toLocalIterator()
     names, texts, size = [], [], 0
     for name, value in rows:
         names.append(name)
@@ -175,8 +176,8 @@ def find_passages(docs: DataFrame, tests: DataFrame, window: int = WINDOW, id: s
 
     ``hits`` lists the words inside any occurrence of a test window, as alternating starts and ends;
     ``items`` the ids of tests with an exact match, ``near_items`` those with at least a proximity
-    match. A test of fewer words than the window is one window. Tests without an id or without words
-    match nothing, and a null text has no words.
+    match. A test of fewer words than the window is one window. Tests without an id
+    add to ``hits`` only, tests without words match nothing, and a null text has no words.
     """
     context = docs.sparkSession.sparkContext
     blocks = [context.broadcast(block) for block in _blocks(tests, test_id, test_text)]

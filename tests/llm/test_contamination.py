@@ -21,17 +21,17 @@ def plain(docs, items, window=13):
     windows = {}
     for name, text in items:
         w = words(text)
-        for i in range(max(1, len(w) - window + 1) if w and name is not None else 0):
-            windows.setdefault(tuple(w[i : i + window]), set()).add(str(name))
+        for i in range(max(1, len(w) - window + 1) if w else 0):
+            windows.setdefault(tuple(w[i : i + window]), set()).add(name)
     sizes = {len(w) for w in windows}
     out = {}
     for doc, text in docs:
         w, hit, found = words(text), set(), set()
         for size in sizes:
             for i in range(len(w) - size + 1):
-                if names := windows.get(tuple(w[i : i + size])):
+                if (names := windows.get(tuple(w[i : i + size]))) is not None:
                     hit.update(range(i, i + size))
-                    found |= names
+                    found |= {str(x) for x in names if x is not None}
         out[doc] = (len(w), len(hit), sorted(found))
     return out
 
