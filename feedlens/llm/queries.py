@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.llm import boilerplate, contamination, embeddings, languages, mixing, personal_data, repeats, scoring, simhash, urls
+from feedlens.llm import boilerplate, contamination, embeddings, languages, manifest, mixing, personal_data, repeats, scoring, simhash, urls
 from feedlens.llm.text import word_count
 from feedlens.llm.tables import stored
 from feedlens.sources.tables import read_table
@@ -110,3 +110,22 @@ def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFra
     """Every document without the lines that its source repeats on many pages."""
     docs = read_table(spark, data_dir, "documents")
     return boilerplate.drop_repeated_lines(docs).select("doc_id", "source", "text", "n_lines", "n_dropped")
+
+
+def tampered_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle proofs of all documents, checked against a copy in which half of them lost their line feeds."""
+    docs = read_table(spark, data_dir, "documents")
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    altered = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
+    text = F.when(altered, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    received = docs.withColumn("received", manifest.row_digest(*(F.col(c) for c in columns[:-1]), text))
+    proven = manifest.prove(received, columns, keep=["doc_id", "received"])
+    beside = F.transform("proof", lambda x: F.concat(x["left"], x["right"]))
+    return proven.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(F.array_join(beside, ""), 256).alias("proof_sha256"),
+        manifest.fold(F.col("received"), F.col("proof")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
