@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.llm import boilerplate, contamination, embeddings, languages, manifest, mixing, personal_data, repeats, scoring, simhash, urls
+from feedlens.llm import boilerplate, contamination, embeddings, languages, manifest, mixing, personal_data, phrases, repeats, scoring, simhash, urls
 from feedlens.llm.text import word_count
 from feedlens.llm.tables import stored
 from feedlens.sources.tables import read_table
@@ -129,3 +129,8 @@ def tampered_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(beside, ""), 256).alias("proof_sha256"),
         manifest.fold(F.col("received"), F.col("proof")).alias("folded_root"),
     ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def top_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases that stand out most in each language of the documents."""
+    return phrases.collocations(read_table(spark, data_dir, "documents"))
