@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.llm import boilerplate, contamination, embeddings, languages, manifest, mixing, personal_data, phrases, repeats, scoring, simhash, urls
+from feedlens.llm import boilerplate, contamination, embeddings, languages, manifest, mixing, personal_data, phrases, quality, repeats, scoring, simhash, urls
 from feedlens.llm.text import word_count
 from feedlens.llm.tables import stored
 from feedlens.sources.tables import read_table
@@ -134,3 +134,12 @@ def tampered_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The phrases that stand out most in each language of the documents."""
     return phrases.collocations(read_table(spark, data_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is of good quality, learned from the labelled ones that are not held out."""
+    measured = stored(quality.describe(read_table(spark, data_dir, "documents")), "text-measures")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    model = quality.train(measured.where(~held_out).join(read_table(spark, data_dir, "labels"), "doc_id"))
+    scored = quality.score(measured, model).withColumn("held_out", held_out)
+    return scored.select("doc_id", "held_out", "score", F.when(F.col("score") >= 0.3, 1).otherwise(0).alias("predicted"))
