@@ -10,7 +10,8 @@ more than a thousandth of all words, of which there are at most a thousand, have
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -37,11 +38,11 @@ TEXT_BYTES = 8 << 20
 BREAK = np.isin(np.arange(256), [*b".,;:!?", *range(0x0A, 0x0E)])
 IN_WORD = ~BREAK & ~np.isin(np.arange(256), [0x20, 0x09])
 
-STRIPE = "lang string, prefix string, part int, next array<struct<word: string, n: long, code: long>>"
+STRIPE = "lang string, prefix string, part int, next array<struct<word: string, n: long>>"
 
 
-def _code(text: bytes) -> int:
-    return xxhash.xxh64_intdigest(text)
+def _codes(texts: Iterable[bytes | str]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh64_intdigest, texts), np.uint64)
 
 
 def _extend(codes: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -78,8 +79,7 @@ def _stripes(piece: pa.RecordBatch, length: int, frequent: _Frequent | None) ->
     vocabulary, word = coded.dictionary, coded.indices.to_numpy().astype(np.int64)
     langs = piece.column("lang").dictionary_encode()
     lang = np.repeat(langs.indices.to_numpy().astype(np.int64), np.diff(first))
-    word_codes = np.fromiter(map(_code, vocabulary.cast(pa.large_binary()).to_pylist()), np.uint64, len(vocabulary))
-    codes = np.fromiter(map(_code, langs.dictionary.cast(pa.binary()).to_pylist()), np.uint64, len(langs.dictionary))[lang]
+    word_codes, codes = _codes(vocabulary.to_pylist()), _codes(langs.dictionary.to_pylist())[lang]
 
     size = max(1, len(vocabulary))
     at = np.arange(max(0, len(word) - length + 1))
@@ -106,10 +106,7 @@ def _stripes(piece: pa.RecordBatch, length: int, frequent: _Frequent | None) ->
 
     heads = [vocabulary.take(pa.array(word[at[cuts] + i])) for i in range(length - 1)]
     head = pc.binary_join_element_wise(*heads, pa.scalar(" ", pa.large_string())) if heads else pa.array([""] * len(cuts))
-    counter = pa.StructArray.from_arrays(
-        [vocabulary.take(pa.array(following)).cast(pa.string()), pa.array(n), pa.array(_extend(codes[at], word_codes[following]).view(np.int64))],
-        ["word", "n", "code"],
-    )
+    counter = pa.StructArray.from_arrays([vocabulary.take(pa.array(following)).cast(pa.string()), pa.array(n)], ["word", "n"])
     spans = pa.array(np.append(cuts, len(at)).astype(np.int32))
     columns = [langs.dictionary.take(pa.array(lang[at[cuts]])), head.cast(pa.string()), pa.array(part[cuts]), pa.ListArray.from_arrays(spans, counter)]
     return pa.RecordBatch.from_arrays(columns, ["lang", "prefix", "part", "next"])
@@ -125,17 +122,31 @@ def _count(texts: DataFrame, length: int, least: int, frequent: _Frequent | None
 
     # All three groupings keep a prefix's part together, so stripes are shuffled once.
     stripes = texts.mapInArrow(run, STRIPE).repartition("lang", "prefix", "part")
-    words = stripes.select("lang", "prefix", "part", F.inline("next")).groupBy("lang", "prefix", "part", "word").agg(F.sum("n").alias("n"), F.first("code").alias("code"))
-    often = F.collect_list(F.when(F.col("n") >= least, F.struct("word", "n", "code")))
+    words = stripes.select("lang", "prefix", "part", F.inline("next")).groupBy("lang", "prefix", "part", "word").agg(F.sum("n").alias("n"))
+    often = F.collect_list(F.when(F.col("n") >= least, F.struct("word", "n")))
     merged = words.groupBy("lang", "prefix", "part").agg(F.sum("n").alias("total"), often.alias("next"))
     if length > 1:
         merged = merged.where(F.size("next") > 0)
     return stored(merged, "phrase-stripes")
 
 
+def _phrases(stripes: DataFrame) -> DataFrame:
+    """``lang``, ``prefix``, ``phrase`` and ``n`` of every frequent phrase."""
+    phrase = F.when(F.col("prefix") == "", F.col("word")).otherwise(F.concat_ws(" ", "prefix", "word"))
+    return stripes.select("lang", "prefix", F.inline("next")).select("lang", "prefix", phrase.alias("phrase"), "n")
+
+
 def _frequent(stripes: DataFrame, words: int) -> _Frequent:
     """The bitmap of the phrases in ``stripes``, and those that hold more than their share of all ``words``."""
-    found = stripes.select(F.inline("next"))
+
+    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes = _codes(batch.column("lang").to_pylist())
+            for words_at in zip(*(phrase.split(" ") for phrase in batch.column("phrase").to_pylist())):
+                codes = _extend(codes, _codes(words_at))
+            yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), batch.column("n")], ["code", "n"])
+
+    found = _phrases(stripes).select("lang", "phrase", "n").mapInArrow(coded, "code long, n long")
     place = F.shiftrightunsigned("code", 64 - FILTER_BITS)
     rows = found.groupBy((place / ROW_BITS).cast("int").alias("row")).agg(F.bitmap_construct_agg(place % ROW_BITS).alias("bits"))
     bitmap = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
@@ -149,7 +160,7 @@ def _frequent(stripes: DataFrame, words: int) -> _Frequent:
 def count_phrases(docs: DataFrame, longest: int = 5, least: int = 100, lang: str = "lang", text: str = "text") -> tuple[DataFrame, DataFrame]:
     """All phrases of up to ``longest`` words that occur ``least`` times, and the number of words per language.
 
-    The first table has ``lang``, ``prefix`` (all words but the last), ``phrase``, ``length`` and ``n``,
+    The first table has ``lang``, ``prefix`` (all words but the last), ``phrase``, ``n`` and ``length``,
     the second ``lang`` and ``total``. The texts are read once for each length.
     """
     texts = docs.select(F.coalesce(F.col(f"`{lang}`"), F.lit("und")).alias("lang"), F.col(f"`{text}`").alias("text"))
@@ -159,12 +170,8 @@ def count_phrases(docs: DataFrame, longest: int = 5, least: int = 100, lang: str
     tables = [stripes]
     for length in range(2, longest + 1):
         tables.append(_count(texts, length, least, _frequent(tables[-1], words)))
-    phrases = None
-    for length, table in enumerate(tables, 1):
-        phrase = F.when(F.col("prefix") == "", F.col("word")).otherwise(F.concat_ws(" ", "prefix", "word"))
-        rows = table.select("lang", "prefix", F.inline("next")).select("lang", "prefix", phrase.alias("phrase"), F.lit(length).alias("length"), "n")
-        phrases = rows if phrases is None else phrases.unionAll(rows)
-    return phrases, totals
+    phrases = (_phrases(table).withColumn("length", F.lit(length)) for length, table in enumerate(tables, 1))
+    return reduce(DataFrame.unionAll, phrases), totals
 
 
 def collocations(docs: DataFrame, top: int = 2000, longest: int = 5, least: int = 100, lang: str = "lang", text: str = "text") -> DataFrame:
@@ -194,6 +201,9 @@ def collocations(docs: DataFrame, top: int = 2000, longest: int = 5, least: int
     score = F.expr("(1000 * cast(a as decimal(19,0)) * cast(n as decimal(14,0))) div (cast(l as decimal(19,0)) * cast(r as decimal(19,0)))")
     weakest = F.min(F.struct(score.alias("score"), "cut", "l", "r")).alias("weakest")
     scored = cut.groupBy("lang", "phrase", "a", "n").agg(weakest).select("lang", "phrase", "a", "weakest.l", "weakest.r", "n", "weakest.score")
-    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+    # A language's best are among the best of its parts, so no task ranks a whole language.
+    ranked = scored.withColumn("part", F.xxhash64("phrase") % PARTS)
+    for group in (["lang", "part"], ["lang"]):
+        best = Window.partitionBy(*group).orderBy(F.desc("score"), F.desc("a"), "phrase")
+        ranked = ranked.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
     return ranked.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
