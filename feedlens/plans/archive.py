@@ -1,5 +1,6 @@
 """The post archive: tracked original posts, slimmed to the archived fields, stored as JSON lines in
 ``year=/month=/day=/hour=`` folders by creation hour; reading it back by hour range; compaction.
+Archives that change after they were written are kept by ``operators.snapshots``.
 
 The layout makes hour ranges cheap to read: a range filter on the folder columns is evaluated
 against folder names, so only the folders in range are listed and scanned.
@@ -13,7 +14,7 @@ from pyspark.sql import types as T
 
 from feedlens import schemas, storage
 from feedlens.functions import records
-from feedlens.operators import posts as post_ops
+from feedlens.operators import posts as post_ops, snapshots
 from feedlens.plans.posts import POSTS_SQL
 from feedlens.sources import read_table, stream_table
 from feedlens.streaming import run
@@ -150,41 +151,17 @@ def archive_hour_counts(
     return hour_counts(read_archive(spark, path, from_hour, to_hour))
 
 
-def compact(spark: SparkSession, path: str, records_per_file: int = 1_000_000, without: DataFrame | None = None) -> str:
-    """Rewrite an archive into few files per hour folder, in a new folder whose path is returned.
-
-    Posts whose ``post_id`` is in ``without`` are left out.
-
-    Rows are range-partitioned on the folder columns plus a hash of the record, so each task writes
-    one contiguous run of folders, and an hour holding a large share of all records is split across
-    several tasks by the range sampler instead of landing in one; ``records_per_file`` caps file size.
-    The old archive is left untouched and the new one is complete only when the write commits, so
-    readers switch from one complete version to the other.
-    """
-    out = storage.fresh_dir(spark, "archive-compacted")
-    archive = spark.read.schema(ARCHIVE_READ).text(path)
-    if without is not None:
-        archive = archive.join(without, record_id() == without["post_id"], "left_anti")
-    spread = F.xxhash64("value").alias("_spread")
-    (
-        archive.select("value", *PARTITIONS, spread)
-        .repartitionByRange(*PARTITIONS, "_spread")
-        .sortWithinPartitions(*PARTITIONS)
-        .drop("_spread")
-        .write.mode("errorifexists")
-        .option("maxRecordsPerFile", int(records_per_file))
-        .partitionBy(*PARTITIONS)
-        .text(out)
-    )
-    return out
+def as_records(rows: DataFrame) -> DataFrame:
+    """Archive rows in the form that ``snapshots`` keeps."""
+    return rows.select(F.col("record").alias("value"), *PARTITIONS)
 
 
 def compact_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the feed, compact it, and count the records of every compacted hour folder."""
-    path = storage.fresh_dir(spark, "archive")
-    write_archive(archive_posts(spark, data_dir), path)
-    compacted = spark.read.schema(ARCHIVE_READ).text(compact(spark, path))
-    return compacted.groupBy(*PARTITIONS).agg(F.count(F.lit(1)).alias("records"))
+    """Archive the feed in one file per task and hour, merge these files in place, and count every hour's records."""
+    root = storage.fresh_dir(spark, "archive")
+    snapshots.change(spark, root, as_records(archive_posts(spark, data_dir)))
+    snapshots.compact(spark, root)
+    return snapshots.read(spark, root).groupBy(*PARTITIONS).agg(F.count(F.lit(1)).alias("records"))
 
 
 # Reference SQL (DuckDB dialect) of what the archive holds per hour folder, used by the tests: the

@@ -1,61 +1,109 @@
-"""The whole ingest as one stream, and the removal of posts that the feed reports as deleted."""
+"""The whole ingest as one stream, and the archive it keeps: ordered by post, free of deleted posts, compact.
+
+Of a post that is delivered more than once, the earliest delivery counts, in whatever order the files
+arrive. A batch looks up earlier deliveries only among posts of the same age: the log of outcomes lies in folders
+by span of post ids, which ascend with time. If an earlier delivery turns up late, the batch corrects the log
+and swaps the archived record.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedlens import storage
 from feedlens.functions import records
-from feedlens.operators import posts as post_ops, tables
+from feedlens.operators import posts as post_ops, snapshots, tables
 from feedlens.plans import archive
 from feedlens.plans.posts import load_feed
 from feedlens.sources import stream_table
 from feedlens.streaming import run
 
-OUTCOMES = "delivery_id long, post_id long, outcome string"
+_ID = T.StructType([T.StructField("id", T.LongType())])
+NOTICE = T.StructType([T.StructField("delete", T.StructType([T.StructField("status", _ID)]))])
+
+#: ``about`` is the id of the post, or of the post that a notice deletes; ``folder`` the post's hour folder.
+LOG = "delivery_id long, received_at timestamp, about long, outcome string, folder string"
+#: Post ids that agree above these bits share a folder of the log: about 35 minutes of posts.
+SPAN_BITS = 43
 
 
-def sort_messages(feed: DataFrame, seen: DataFrame) -> DataFrame:
-    """The messages with their fields, ``post_id`` (null if it is no post) and ``outcome``.
+def deleted_id(value: str = "value") -> Column:
+    """The id that a delete notice names; null for other messages."""
+    return records.parse_json(value, NOTICE)["delete"]["status"]["id"]
+
+
+def sort_messages(feed: DataFrame) -> DataFrame:
+    """The messages with their fields, hour, and the columns of the log.
 
     The outcome is ``malformed`` for all but one valid JSON document, ``notice`` for valid messages that
-    are no posts, ``redelivery`` for copies of an earlier post or of one in ``seen`` (column
-    ``post_id``), ``dropped`` for reposts and replies, and ``archived`` for every other post.
+    are no posts, ``dropped`` for reposts and replies, and ``archived`` for every other post.
     """
-    rows = post_ops.messages(feed, archive.ARCHIVE_FIELDS).withColumn("valid", records.is_valid_json("value"))
-    rows = rows.withColumn("post_id", F.when(F.col("valid") & post_ops.is_post(), F.col("id")))
-    first = rows.where("post_id is not null").groupBy("post_id").agg(F.min(F.struct("received_at", "delivery_id")).alias("first"))
-    first = first.join(seen.select("post_id"), "post_id", "left_anti").select(F.col("first.delivery_id").alias("first_delivery"))
-    rows = rows.join(first, F.col("delivery_id") == F.col("first_delivery"), "left")
+    rows = post_ops.messages(feed, archive.ARCHIVE_FIELDS)
     outcome = (
-        F.when(~F.col("valid"), "malformed")
-        .when(F.col("post_id").isNull(), "notice")
-        .when(F.col("first_delivery").isNull(), "redelivery")
+        F.when(~records.is_valid_json("value"), "malformed")
+        .when(~post_ops.is_post(), "notice")
         .when(post_ops.is_original(), "archived")
         .otherwise("dropped")
     )
-    return rows.withColumn("outcome", outcome).drop("valid", "first_delivery")
+    rows = rows.withColumn("outcome", outcome)
+    about = F.when(F.col("outcome") == "notice", deleted_id()).when(F.col("outcome") != "malformed", F.col("id"))
+    parts = dict(zip(snapshots.HOUR, records.hour_parts(records.post_time("created_at"))))
+    return rows.withColumns({"about": about} | parts).withColumn("folder", snapshots.hour_folder())
+
+
+def _is_post() -> Column:
+    return F.col("outcome").isin("archived", "dropped", "redelivery")
+
+
+def _earlier(spark: SparkSession, root: str, batch: int, rows: DataFrame) -> DataFrame:
+    """The posts logged before ``batch`` whose ids are near those in ``rows``."""
+    spans = rows.where(_is_post()).select(F.shiftright("about", SPAN_BITS).alias("span")).distinct().collect()
+    paths = storage.existing(spark, (f"{root}/outcomes/span={r['span']}" for r in spans))
+    if not paths:
+        return spark.createDataFrame([], LOG)
+    log = spark.read.schema(f"{LOG}, batch long").option("basePath", f"{root}/outcomes").parquet(*paths)
+    return log.where((F.col("batch") < batch) & _is_post()).drop("batch", "span")
 
 
 def ingest(spark: SparkSession, data_dir: str, root: str, max_files_per_trigger: int | None = None, trigger: dict | None = None):
     """Send every message of the feed to one place below ``root``, batch by batch.
 
-    ``outcomes`` gets a row per message, ``quarantine`` the malformed ones unchanged and ``posts`` the
-    archive in hour folders. Each batch writes folders of its own and checks for copies among earlier
-    batches only, so a batch that is repeated after a failure writes the same again. Called again with
-    the same ``root``, the ingest goes on where it stopped.
+    ``outcomes`` logs what became of each message, ``quarantine`` gets the malformed ones unchanged and
+    ``posts`` is the archive, to be read with ``snapshots.read``. A batch that is repeated after a
+    failure writes the same again. Called again with the same ``root``, the ingest goes on where it stopped.
     """
-    spark.createDataFrame([], OUTCOMES).write.mode("ignore").parquet(f"{root}/outcomes/batch=-1")
 
     def settle(batch: DataFrame, number: int) -> None:
-        seen = read_outcomes(batch.sparkSession, root).where((F.col("batch") < number) & F.col("post_id").isNotNull())
-        rows = sort_messages(batch, seen).persist()
+        session = batch.sparkSession
+        rows = sort_messages(batch).persist()
         try:
             rows.where("outcome = 'malformed'").select("delivery_id", "received_at", "value").write.mode("overwrite").parquet(f"{root}/quarantine/batch={number}")
-            archive.write_archive(archive.archive_rows(rows.where("outcome = 'archived'")), f"{root}/posts", batch_id=number)
-            rows.select("delivery_id", "post_id", "outcome").write.mode("overwrite").parquet(f"{root}/outcomes/batch={number}")
+            delivery = F.struct("received_at", "delivery_id", "outcome", "folder")
+            now = rows.where(_is_post()).groupBy("about").agg(F.min(delivery).alias("now"))
+            before = _earlier(session, root, number, rows).groupBy("about").agg(F.min(delivery).alias("before"))
+            # The posts whose earliest delivery so far is in this batch, and what they replace.
+            first = now.join(before, "about", "left").where("before is null or now < before").persist()
+            replaced = first.where("before is not null").select("about", "before.*")
+
+            winners = first.select(F.col("now.delivery_id").alias("winner"))
+            settled = rows.join(winners, F.col("delivery_id") == F.col("winner"), "left")
+            settled = settled.withColumn("outcome", F.when(_is_post() & F.col("winner").isNull(), "redelivery").otherwise(F.col("outcome")))
+
+            columns = [field.split()[0] for field in LOG.split(", ")]
+            log = settled.select(*columns).unionByName(replaced.withColumn("outcome", F.lit("redelivery")).select(*columns))
+            log = log.withColumns({"span": F.shiftright("about", SPAN_BITS), "batch": F.lit(number)}).repartition("span")
+            log.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("span", "batch").parquet(f"{root}/outcomes")
+
+            new = archive.as_records(archive.slim_rows(settled.where("outcome = 'archived'")))
+            gone = replaced.where("outcome = 'archived'")
+            hours = [r["folder"] for r in gone.select("folder").distinct().collect()]
+            if hours:
+                held = snapshots.read(session, f"{root}/posts", hours)
+                new = held.join(gone, archive.record_id() == F.col("about"), "left_anti").unionByName(new)
+            snapshots.change(session, f"{root}/posts", new, replace=hours, step=number)
+            first.unpersist()
         finally:
             rows.unpersist()
 
@@ -63,8 +111,10 @@ def ingest(spark: SparkSession, data_dir: str, root: str, max_files_per_trigger:
 
 
 def read_outcomes(spark: SparkSession, root: str) -> DataFrame:
-    """What became of every message that ``ingest`` took in, and the ``batch`` it came with."""
-    return spark.read.schema(f"{OUTCOMES}, batch long").parquet(f"{root}/outcomes")
+    """What became of every message that ``ingest`` took in, by the latest word on it."""
+    log = spark.read.schema(f"{LOG}, batch long").parquet(f"{root}/outcomes")
+    latest = log.groupBy("delivery_id").agg(F.max_by(F.struct("received_at", "about", "outcome", "folder"), "batch").alias("last"))
+    return latest.select("delivery_id", "last.*")
 
 
 def ingest_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,30 +124,47 @@ def ingest_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_outcomes(spark, root).select("delivery_id", "outcome")
 
 
-_ID = T.StructType([T.StructField("id", T.LongType())])
-NOTICE = T.StructType([T.StructField("delete", T.StructType([T.StructField("status", _ID)]))])
+def maintain(spark: SparkSession, data_dir: str, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Bring the archive below ``root`` up to date with the feed, and return its records.
+
+    Takes in what is new, removes posts that notices delete, whichever came first, and merges small
+    files. Each step swaps whole hours, so readers of ``{root}/posts`` find a complete archive
+    throughout, and a run that was stopped is made good by the next.
+    """
+    ingest(spark, data_dir, root, max_files_per_trigger)
+    log = read_outcomes(spark, root)
+    deleted = log.where("outcome = 'notice' and about is not null").select("about").distinct()
+    hours = log.where("outcome = 'archived'").join(deleted, "about", "left_semi").select("folder").distinct()
+    snapshots.remove(spark, f"{root}/posts", deleted, archive.record_id(), hours=[r["folder"] for r in hours.collect()])
+    snapshots.compact(spark, f"{root}/posts")
+    return snapshots.read(spark, f"{root}/posts")
+
+
+def maintain_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep an archive of the feed from first to last, and return what a reader then finds in it."""
+    found = maintain(spark, data_dir, storage.fresh_dir(spark, "maintained-archive"))
+    return found.select(archive.record_id().alias("id"), *snapshots.HOUR, F.col("value").alias("record"))
 
 
 def deleted_ids(feed: DataFrame) -> DataFrame:
     """The distinct ``post_id`` that delete notices name."""
-    ids = feed.select(records.parse_json("value", NOTICE)["delete"]["status"]["id"].alias("post_id"))
-    return ids.where("post_id is not null").distinct()
+    return feed.select(deleted_id().alias("post_id")).where("post_id is not null").distinct()
 
 
-def purge(spark: SparkSession, path: str, deleted: DataFrame) -> tuple[str, DataFrame]:
-    """Write the archive at ``path`` without the posts in ``deleted``, as a new archive.
+def purge(spark: SparkSession, root: str, deleted: DataFrame) -> DataFrame:
+    """Remove the posts in ``deleted`` from the archive at ``root``; return how many records each of them had.
 
-    Returns its path, and per deleted post the number of records it had. The old archive stays
-    complete; readers move to the new one once it is written. Purging that again changes nothing.
+    Only the hours that hold such posts are written again. Purging twice changes nothing.
     """
-    held = archive.read_archive(spark, path).select(archive.record_id().alias("post_id"))
-    counts = deleted.join(held.join(deleted, "post_id", "left_semi").groupBy("post_id").agg(F.count("*").alias("n")), "post_id", "left")
-    return archive.compact(spark, path, without=deleted), counts.select("post_id", F.coalesce("n", F.lit(0)).cast("long").alias("removed"))
+    held = snapshots.read(spark, root).select(archive.record_id().alias("post_id"))
+    counts = held.join(deleted, "post_id", "left_semi").groupBy("post_id").agg(F.count("*").alias("n"))
+    removed = tables.write_version(spark, deleted.join(counts, "post_id", "left").select("post_id", F.coalesce("n", F.lit(0)).cast("long").alias("removed")), "removed-posts")
+    snapshots.remove(spark, root, removed.where("removed > 0").select("post_id"), archive.record_id())
+    return removed
 
 
 def purge_deleted_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the feed, remove the posts that its notices delete, and count the records removed of each."""
-    path = storage.fresh_dir(spark, "archive")
-    archive.write_archive(archive.archive_posts(spark, data_dir), path)
-    deleted = tables.write_version(spark, deleted_ids(load_feed(spark, data_dir)), "deleted-posts")
-    return purge(spark, path, deleted)[1]
+    root = storage.fresh_dir(spark, "archive")
+    snapshots.change(spark, root, archive.as_records(archive.archive_posts(spark, data_dir)))
+    return purge(spark, root, tables.write_version(spark, deleted_ids(load_feed(spark, data_dir)), "deleted-posts"))

@@ -9,6 +9,7 @@ results that were read from them are no longer needed.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
@@ -47,12 +48,27 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.exists(where) and system.getFileStatus(where).isFile()
 
 
+def existing(spark: SparkSession, paths: Iterable[str]) -> list[str]:
+    """Those of ``paths`` that exist."""
+    return [path for path in paths if (found := _file_system(spark, path))[0].exists(found[1])]
+
+
 def complete_versions(spark: SparkSession, path: str) -> list[str]:
     """The folders ``version=...`` below ``path`` whose writing was finished, oldest first."""
     system, where = _file_system(spark, f"{path}/version=*/_SUCCESS")
     return sorted(str(found.getPath().getParent()) for found in system.globStatus(where) or [])
 
 
+def folders(spark: SparkSession, path: str, depth: int) -> list[tuple[str, int, int]]:
+    """The partition folders ``depth`` levels below ``path``: name, number of data files, and their bytes."""
+    system, where = _file_system(spark, f"{path}/{'/'.join(['*=*'] * depth)}")
+    found = []
+    for folder in system.globStatus(where) or []:
+        files = [f.getLen() for f in system.listStatus(folder.getPath()) if not f.getPath().getName().startswith(("_", "."))]
+        found.append(("/".join(str(folder.getPath()).split("/")[-depth:]), len(files), sum(files)))
+    return found
+
+
 def remove_written(spark: SparkSession) -> int:
     """Remove every folder that ``fresh_dir`` named in this process; return how many there were.
 

@@ -3,8 +3,12 @@
 import json
 from datetime import datetime, timedelta
 
+import pytest
+
 from feedlens import schemas
+from feedlens.operators import snapshots
 from feedlens.plans import archive, ingest
+from feedlens.plans.posts import load_feed
 
 CREATED = "Wed Dec 31 20:44:56 +0000 2025"
 
@@ -41,6 +45,15 @@ def write(spark, folder, rows):
     spark.createDataFrame(rows, schemas.POST_FEED).coalesce(1).write.mode("append").parquet(f"{folder}/post_feed.parquet")
 
 
+def outcomes(spark, root):
+    return sorted(map(tuple, ingest.read_outcomes(spark, root).select("delivery_id", "outcome").collect()))
+
+
+def archived(spark, root):
+    """The records of an archive with their hours, in a fixed order."""
+    return sorted((tuple(r) for r in snapshots.read(spark, root).collect()), key=str)
+
+
 def test_each_message_goes_to_one_place_whatever_the_batches(spark, scratch):
     rows = [(i, value) for i, (value, _) in enumerate(MESSAGES)]
     want = [(i, outcome) for i, (_, outcome) in enumerate(MESSAGES)]
@@ -50,24 +63,70 @@ def test_each_message_goes_to_one_place_whatever_the_batches(spark, scratch):
             write(spark, folder, rows[low:high])
             ingest.ingest(spark, folder, f"{folder}/out", max_files_per_trigger=1)
         ingest.ingest(spark, folder, f"{folder}/out")
-        got = ingest.read_outcomes(spark, f"{folder}/out").select("delivery_id", "outcome").collect()
-        assert sorted(map(tuple, got)) == want
-        kept = archive.read_archive(spark, f"{folder}/out/posts").select(archive.record_id(), "hour").collect()
+        assert outcomes(spark, f"{folder}/out") == want
+        kept = snapshots.read(spark, f"{folder}/out/posts").select(archive.record_id(), "hour").collect()
         assert sorted(map(tuple, kept)) == [(1, "20"), (4, "20"), (6, None)]
         bad = spark.read.parquet(f"{folder}/out/quarantine").collect()
         assert {r.value for r in bad} == {value for value, outcome in MESSAGES if outcome == "malformed"}
 
 
+#: Made-up copies of posts that differ in text, hour or kind, so that it shows which delivery was taken.
+LATER = "Thu Jan 01 02:00:00 +0000 2026"
+COPIES = [
+    (post(1, text="first"), "archived"),
+    (post(2, text="first", in_reply_to_screen_name="ann"), "dropped"),
+    (post(3, text="first"), "archived"),
+    (post(1, text="second", created_at=LATER), "redelivery"),
+    (post(2, text="second"), "redelivery"),
+    (post(3, text="second", retweeted_status={"id": 9}), "redelivery"),
+    (post(1, text="third"), "redelivery"),
+    (post(1 << 50, text="far away", created_at=LATER), "archived"),
+]
+
+
+@pytest.mark.parametrize("order", [range(8), reversed(range(8)), (5, 3, 1, 7, 0, 6, 4, 2)])
+def test_order_of_files_does_not_matter(spark, scratch, order):
+    for i in order:
+        write(spark, scratch, [(i, COPIES[i][0])])
+        ingest.ingest(spark, scratch, f"{scratch}/out")
+    assert outcomes(spark, f"{scratch}/out") == [(i, outcome) for i, (_, outcome) in enumerate(COPIES)]
+    held = [(json.loads(r[0])["id"], json.loads(r[0])["text"], r[4]) for r in archived(spark, f"{scratch}/out/posts")]
+    assert sorted(held) == [(1, "first", "20"), (3, "first", "20"), (1 << 50, "far away", "02")]
+
+
+def test_maintained_archive(spark, scratch):
+    """Deleted posts go whether the notice came before or after, and running again changes nothing."""
+    late = [(30, '{"delete": {"status": {"id": 31}}}'), (31, post(31)), (32, post(32)), (33, post(6))]
+    root = f"{scratch}/out"
+    for part in (late[:1], [(i, value) for i, (value, _) in enumerate(MESSAGES)], late[1:]):
+        write(spark, scratch, part)
+        found = ingest.maintain(spark, scratch, root, max_files_per_trigger=1)
+    assert sorted(r[0] for r in found.select(archive.record_id()).collect()) == [1, 6, 32]
+    state = snapshots.current(spark, f"{root}/posts")
+    assert len({f.hour for f in state.folders}) == sum(f.files for f in state.folders)
+    ingest.maintain(spark, scratch, root)
+    assert snapshots.current(spark, f"{root}/posts") == state
+
+
+def test_maintained_feed_equals_ingested_less_deleted(spark, sf001):
+    gone = {r.post_id for r in ingest.deleted_ids(load_feed(spark, sf001)).collect()}
+    kept = {r.delivery_id for r in ingest.ingest_feed(spark, sf001).where("outcome = 'archived'").collect()}
+    rows = [r for r in archive.archive_posts(spark, sf001).collect() if r.delivery_id in kept]
+    want = sorted((r.year, r.month, r.day, r.hour, r.record) for r in rows if json.loads(r.record)["id"] not in gone)
+    found = ingest.maintain_archive(spark, sf001).collect()
+    assert sorted((r.year, r.month, r.day, r.hour, r.record) for r in found) == want and len(want) > 10
+
+
 def test_purge_removes_deleted_posts_and_nothing_else(spark, scratch):
     write(spark, scratch, [(i, value) for i, (value, _) in enumerate(MESSAGES)] + [(50, post(4))])
     assert sorted(map(tuple, ingest.purge_deleted_posts(spark, scratch).collect())) == [(4, 2), (99, 0)]
-    path = f"{scratch}/archive"
-    archive.write_archive(archive.archive_posts(spark, scratch), path)
-    before = archive.read_archive(spark, path).collect()
+    root = f"{scratch}/archive"
+    snapshots.change(spark, root, archive.as_records(archive.archive_posts(spark, scratch)))
+    before, state = archived(spark, root), snapshots.current(spark, root)
     deleted = spark.createDataFrame([(4,), (99,)], "post_id long")
-    once, _ = ingest.purge(spark, path, deleted)
-    left = archive.read_archive(spark, once).collect()
-    assert sorted(left, key=str) == sorted((r for r in before if json.loads(r.value)["id"] != 4), key=str)
-    twice, removed = ingest.purge(spark, once, deleted)
-    assert sorted(archive.read_archive(spark, twice).collect(), key=str) == sorted(left, key=str)
-    assert {r.removed for r in removed.collect()} == {0}
+    ingest.purge(spark, root, deleted)
+    assert archived(spark, root) == [r for r in before if json.loads(r[0])["id"] != 4]
+    after = snapshots.current(spark, root)
+    assert [f for f in after.folders if f.hour.startswith("year=_")] == [f for f in state.folders if f.hour.startswith("year=_")]
+    assert {r.removed for r in ingest.purge(spark, root, deleted).collect()} == {0}
+    assert snapshots.current(spark, root) == after
