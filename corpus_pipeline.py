@@ -16,20 +16,33 @@ from feedlens.llm.tables import free_name, stored
 from feedlens.sources.tables import read_table
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in which no language can be recognised: those without any letters."""
-    model = languages.train(docs)
-    if not model.languages:
-        return docs.where(F.col("text").rlike(r"\p{L}"))
-    judged = languages.identify(docs, model, prefix="stage_")
-    return judged.where(F.col("stage_lang_pred") != languages.UNKNOWN).select(*docs.columns)
+def _packed(docs: DataFrame, *used: str) -> DataFrame:
+    """The columns that a stage works on, and all others as one, so that no name can clash with what the stage adds."""
+    rest = [F.col(f"`{c}`") for c in docs.columns if c not in used]
+    return docs.select(*used, F.struct(*rest).alias("rest"))
+
+
+def _unpacked(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` again, in their order."""
+    own = {c.lower() for c in rows.columns} - {"rest"}
+    return rows.select(*((F.col(c) if c.lower() in own else F.col("rest")[c]).alias(c) for c in docs.columns))
+
+
+def settle_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Fill in missing languages, and drop documents in which none can be recognised.
+
+    The documents that name their language teach the others'. Given languages stay.
+    """
+    judged = languages.identify(_packed(docs, "text", "lang"), languages.train(docs))
+    known = judged.where((F.col("lang_pred") != languages.UNKNOWN) | F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    return _unpacked(known.withColumn("lang", F.coalesce("lang", "lang_pred")).drop("lang_pred", "score"), docs)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take out lines that a source repeats on many documents; drop documents that held nothing else."""
-    cut = boilerplate.drop_repeated_lines(docs)
+    cut = boilerplate.drop_repeated_lines(_packed(docs, "text", "source"))
     left = cut.where((F.col("n_dropped") == 0) | (F.trim(F.replace(F.col("text"), F.lit("\n"), F.lit(""))) != ""))
-    return left.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    return _unpacked(left.drop("n_lines", "n_dropped").withColumn("n_chars", F.length("text").cast("long")), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -52,7 +65,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 STAGES = [
-    ("language identification", keep_known_languages),
+    ("language identification", settle_languages),
     ("line de-duplication", drop_boilerplate),
     ("near-duplicate removal", drop_near_duplicates),
     ("benchmark decontamination", drop_contaminated),

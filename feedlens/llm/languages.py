@@ -26,7 +26,7 @@ from feedlens.llm.text import pieces, range_hashes, text_bytes, word_bounds
 UNKNOWN = "und"
 #: Texts of each language that the model learns from, and the longest of them in characters.
 TEXTS_PER_LANGUAGE = 150
-LONGEST_TEXT = 10_000
+LONG_TEXT = 10_000
 FEATURES = 1 << 16
 STEPS = 30
 
@@ -141,11 +141,16 @@ def fit(texts: list[str], languages: list[str], seed: int = 0) -> Model:
 
 
 def labelled_sample(docs: DataFrame, text: str = "text", language: str = "lang") -> DataFrame:
-    """Up to ``TEXTS_PER_LANGUAGE`` whole texts of each language, chosen by hash."""
+    """Up to ``TEXTS_PER_LANGUAGE`` different whole texts of each language, chosen by hash.
+
+    Texts above ``LONG_TEXT`` characters are taken only where a language has too few others.
+    """
     rows = docs.select(F.col(f"`{text}`").alias("text"), F.col(f"`{language}`").cast("string").alias("language"))
-    rows = rows.where(F.col("language").isNotNull() & (F.length("text") <= LONGEST_TEXT) & F.col("text").rlike(r"\p{L}"))
-    order = Window.partitionBy("language").orderBy(F.xxhash64("text"), "text")
-    return rows.withColumn("place", F.row_number().over(order)).where(F.col("place") <= TEXTS_PER_LANGUAGE).drop("place")
+    rows = rows.where(F.col("language").isNotNull() & F.col("text").rlike(r"\p{L}")).withColumn("key", F.xxhash64("text"))
+    keys = rows.select("language", "key", (F.length("text") > LONG_TEXT).alias("long")).distinct()
+    place = F.row_number().over(Window.partitionBy("language").orderBy("long", "key"))
+    chosen = keys.withColumn("place", place).where(F.col("place") <= TEXTS_PER_LANGUAGE).select("language", "key")
+    return rows.join(chosen, ["language", "key"]).groupBy("language", "key").agg(F.min("text").alias("text")).select("text", "language")
 
 
 def train(docs: DataFrame, text: str = "text", language: str = "lang") -> Model:

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.llm.tables import stored
+from feedlens.llm.tables import free_name, stored
 from feedlens.llm.text import map_pieces
 from feedlens.operators.graph import components
 
@@ -106,9 +106,13 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 3, id
 def first_of_each_group(docs: DataFrame, shingle: int = 3, max_distance: int = 3, id: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents that remain when one of each near-duplicate group stays: the one with the smallest id.
 
-    All columns are kept. If several rows share that id, one of them stays. Rows without an id stay.
+    All columns are kept. Rows that share an id but not the text are documents of their own; of equal
+    rows one stays. Rows without an id stay.
     """
-    groups = near_duplicates(docs, shingle, max_distance, id, text)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("kept_id")).distinct()
-    chosen = docs.join(kept, F.col(f"`{id}`") == F.col("kept_id"), "left_semi")
-    return chosen.dropDuplicates([id]).unionByName(docs.where(F.col(f"`{id}`").isNull()))
+    key = free_name(docs, "row_key")
+    keyed = docs.where(F.col(f"`{id}`").isNotNull()).withColumn(key, F.xxhash64(f"`{id}`", f"`{text}`"))
+    groups = near_duplicates(keyed, shingle, max_distance, key, text).select(F.col("doc_id").alias("key"), "component_id").distinct()
+    ids = keyed.select(F.col(f"`{id}`").alias("id"), F.col(key).alias("key"))
+    first = groups.join(ids, "key").groupBy("component_id").agg(F.min(F.struct("id", "key")).alias("first"))
+    chosen = keyed.join(first.select(F.col("first.key").alias(key)), key, "left_semi")
+    return chosen.dropDuplicates([key]).drop(key).unionByName(docs.where(F.col(f"`{id}`").isNull()))

@@ -47,3 +47,9 @@ def test_odd_texts_and_switching_words(spark, sf01):
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "some words", None)], "doc_id long, text string, lang string")
     assert [r.lang_pred for r in languages.identify(docs, languages.train(docs)).collect()] == ["und"]
+
+
+def test_sample_takes_different_texts_and_long_ones_if_need_be(spark):
+    rows = [("copied text", "en")] * 2000 + [(f"text {i}", "en") for i in range(90)] + [(f"mot {i} " * 5000, "fr") for i in range(4)]
+    sample = languages.labelled_sample(spark.createDataFrame(rows, "text string, lang string")).collect()
+    assert sorted((r.text, r.language) for r in sample) == sorted(set(rows))

@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from feedlens.sources.tables import read_table
 
@@ -48,3 +50,27 @@ def test_empty_table(spark, tmp_path):
     for name, schema in (("documents", "doc_id long, text string, lang string, source string, n_chars long"), ("benchmark", "item_id long, text string")):
         spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_languages_are_filled_in(spark, sf01):
+    docs = read_table(spark, sf01, "documents").where("lang is not null and length(text) between 200 and 5000")
+    hidden = docs.withColumn("lang", F.when(F.col("doc_id") % 3 != 0, F.col("lang")))
+    settled = corpus_pipeline.STAGES[0][1](spark, hidden, sf01)
+    known = dict(docs.select("doc_id", "lang").collect())
+    found = dict(settled.select("doc_id", "lang").collect())
+    assert set(found) == set(known)
+    assert sum(found[i] == known[i] for i in known) > 0.99 * len(known)
+
+
+def test_shared_ids_and_clashing_columns(spark, sf001):
+    """Different texts with one id all stay, and columns named like those that stages add come out as they went in."""
+    rng = random.Random(4)
+    texts = [" ".join("".join(rng.choices("abcdefghij", k=5)) for _ in range(60)) for _ in range(6)]
+    rows = [(i // 3, t, None, "site", len(t), "own", i, -i, "x", "y") for i, t in enumerate(texts + texts[:1])]
+    schema = "doc_id long, text string, lang string, source string, n_chars long, lang_pred string, score int, n_dropped int, text_key string, rest string"
+    docs = spark.createDataFrame(rows, schema).withColumn("lang", F.lit("en"))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, sf001)
+    found = docs.collect()
+    assert sorted(r.text for r in found) == sorted(texts)
+    assert all((r.lang_pred, r.n_dropped, r.text_key, r.rest) == ("own", -r.score, "x", "y") and rows[r.score][1] == r.text for r in found)
