@@ -10,8 +10,9 @@ first reduces the input to one row per (key, batch) by a map-side combined aggre
 runs of ``BLOCK`` batch intervals in parallel, and last joins a key's runs, so no task orders all
 batches of a key.
 
-The streaming plan keeps ``(values, count, last_batch)`` in ``applyInPandasWithState``; micro-
-batches that arrive in time order give the same result as the batch plan.
+The streaming plan keeps each key's state in ``applyInPandasWithState``. Batches that the watermark has not
+passed yet stay in the state one by one, so rows that come late, but within the watermark, still take
+their place, and the result is that of the batch plan.
 """
 
 from __future__ import annotations
@@ -79,55 +80,56 @@ def smoothed_stream(
     ts: str,
     order: Sequence[str],
     interval_s: int = 5,
+    delay: str = "90 seconds",
 ) -> DataFrame:
-    """Streaming plan (update mode): emits the new state of every key seen in a micro-batch."""
+    """Streaming plan (update mode): emits the new state of every key seen in a micro-batch.
+
+    Rows may come in any order, up to ``delay`` behind the newest; later ones are ignored. ``order``
+    names whole numbers or timestamps.
+    """
     batch = F.floor(F.unix_micros(ts) / F.lit(interval_s * 1_000_000)).cast("long")
-    rows = df.select(
+    numbers = [F.unix_micros(o) if df.schema[o].dataType == T.TimestampType() else F.col(o).cast("long") for o in order]
+    by_time = ["batch"] + [f"o{i}" for i in range(len(order))]
+    scores = [f"v{i}" for i in range(len(values))]
+    rows = df.withWatermark(ts, delay).select(
         F.col(key).alias("key"),
+        F.col(ts).alias("at"),  # carries the watermark
         batch.alias("batch"),
-        *[F.col(o).alias(f"o{i}") for i, o in enumerate(order)],
-        *[F.col(v).cast("double").alias(f"v{i}") for i, v in enumerate(values)],
-    )
-    n_o, n_v = len(order), len(values)
-    out_schema = T.StructType(
-        [T.StructField(key, T.StringType())]
-        + [T.StructField(v, T.DoubleType()) for v in values]
-        + [T.StructField("count", T.LongType())]
-    )
-    state_schema = T.StructType(
-        [T.StructField(f"s{i}", T.DoubleType()) for i in range(n_v)]
-        + [T.StructField("count", T.LongType()), T.StructField("last_batch", T.LongType())]
+        *[n.alias(name) for name, n in zip(by_time[1:], numbers)],
+        *[F.col(v).cast("double").alias(name) for name, v in zip(scores, values)],
     )
+    result = T.StructType([T.StructField(key, T.StringType()), *(T.StructField(v, T.DoubleType()) for v in values), T.StructField("count", T.LongType())])
+    # What is settled, then the open batches column by column.
+    settled = [T.StructField(f"s{i}", T.DoubleType()) for i in range(len(values))] + [T.StructField("count", T.LongType()), T.StructField("last", T.LongType())]
+    opened = [T.StructField(c, T.ArrayType(T.LongType())) for c in by_time] + [T.StructField(c, T.ArrayType(T.DoubleType())) for c in scores]
 
-    by_time = ["batch"] + [f"o{i}" for i in range(n_o)]
+    def firsts_of(rows: pd.DataFrame) -> pd.DataFrame:
+        return rows.sort_values(by_time, kind="mergesort").drop_duplicates("batch", keep="first")
 
-    def firsts_of(pdf: pd.DataFrame) -> pd.DataFrame:
-        return pdf.sort_values(by_time, kind="mergesort").drop_duplicates("batch", keep="first")
+    def fold(now: list, count: int, rows: pd.DataFrame) -> tuple[list, int]:
+        for new in rows[scores].values.tolist():
+            now = new if count == 0 else [(a + b) / 2 for a, b in zip(now, new)]
+            count += 1
+        return now, count
 
     def update(key_tuple, chunks, state):
-        # Fold the key's rows chunk by chunk into one row per batch, so a key holding most of a
-        # micro-batch never has all its rows in memory at once.
-        firsts = None
-        for chunk in chunks:
-            part = firsts_of(chunk)
-            firsts = part if firsts is None else firsts_of(pd.concat([firsts, part], ignore_index=True))
+        past, count, last, firsts = [0.0] * len(values), 0, None, None
         if state.exists:
-            *vals, count, last = state.get
-        else:
-            vals, count, last = [None] * n_v, 0, None
-        if firsts is None:
-            return
+            *past, count, last = state.get[: len(settled)]
+            firsts = pd.DataFrame(dict(zip(by_time + scores, state.get[len(settled) :])))
+        # One row per batch is kept of each chunk, so a hot key never has all its rows in memory.
+        for chunk in chunks:
+            part = firsts_of(chunk[by_time + scores])
+            firsts = part if firsts is None or firsts.empty else firsts_of(pd.concat([firsts, part], ignore_index=True))
         if last is not None:
             firsts = firsts[firsts["batch"] > last]
-        for row in firsts.itertuples(index=False):
-            new = [getattr(row, f"v{i}") for i in range(n_v)]
-            vals = new if count == 0 else [(a + b) / 2 for a, b in zip(vals, new)]
-            count += 1
-            last = int(row.batch)
-        if count:
-            state.update((*vals, count, last))
-            yield pd.DataFrame([[key_tuple[0], *vals, count]], columns=out_schema.fieldNames())
-
-    return rows.groupBy("key").applyInPandasWithState(
-        update, out_schema, state_schema, "update", "NoTimeout"
-    )
+        closed = (firsts["batch"] + 1) * interval_s * 1000 <= state.getCurrentWatermarkMs()
+        if closed.any():
+            past, count = fold(past, count, firsts[closed])
+            last, firsts = int(firsts["batch"][closed].max()), firsts[~closed]
+        state.update((*past, count, last, *(firsts[c].tolist() for c in by_time + scores)))
+        now, batches = fold(past, count, firsts)
+        if batches:
+            yield pd.DataFrame([[key_tuple[0], *now, batches]], columns=result.fieldNames())
+
+    return rows.groupBy("key").applyInPandasWithState(update, result, T.StructType(settled + opened), "update", "NoTimeout")

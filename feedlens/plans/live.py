@@ -140,9 +140,12 @@ def hashtag_sentiment_stream(
     max_files_per_trigger: int | None = None,
     trigger: dict | None = None,
     show: Callable[[DataFrame], None] | None = None,
+    delay: str = "90 seconds",
 ):
     """The running per-hashtag sentiment as a stream (update mode).
 
+    Posts may arrive up to ``delay`` behind the newest one and still count in their interval.
+
     Each non-empty micro-batch writes the new state of the hashtags it touched under
     ``out/batch_id=<id>``; empty batches write nothing. The per-hashtag state is checkpointed, so a
     restarted query continues the same averages. ``latest_hashtag_sentiment`` reads the current table.
@@ -153,7 +156,7 @@ def hashtag_sentiment_stream(
         post_ops.english(post_ops.posts(feed, ["lang"])), sentiment.load_lexicon(spark, data_dir)
     )
     updates = smoothing.smoothed_stream(
-        scores, "hashtag", ["polarity", "subjectivity"], "received_at", ["received_at", "delivery_id"], 5
+        scores, "hashtag", ["polarity", "subjectivity"], "received_at", ["received_at", "delivery_id"], 5, delay
     )
     sink = run.write_batch_result(out)
     report = run.report_top("hashtag_scores", "SELECT * FROM hashtag_scores ORDER BY count DESC, hashtag", 10, show)
