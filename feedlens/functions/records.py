@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,20 +32,22 @@ def _in_array(value) -> Column:
     return F.concat(F.lit("["), _col(value), F.lit("\n,null]"))
 
 
-def _any_strings(kind: T.DataType) -> T.DataType:
-    """The schema with strings read as variants, which remember their JSON type."""
+def _any_type(kind: T.DataType) -> T.DataType:
+    """The schema with strings and doubles read as variants, which remember their JSON type."""
     if isinstance(kind, T.StructType):
-        return T.StructType([T.StructField(f.name, _any_strings(f.dataType)) for f in kind.fields])
-    return T.VariantType() if isinstance(kind, T.StringType) else kind
+        return T.StructType([T.StructField(f.name, _any_type(f.dataType)) for f in kind.fields])
+    return T.VariantType() if isinstance(kind, (T.StringType, T.DoubleType)) else kind
 
 
-def _only_strings(value: Column, kind: T.DataType) -> Column:
-    """Undo ``_any_strings``: variants that hold no string become null."""
+def _own_type(value: Column, kind: T.DataType) -> Column:
+    """Undo ``_any_type``: variants that hold another JSON type become null."""
     if isinstance(kind, T.StructType):
-        fields = F.struct(*(_only_strings(value[f.name], f.dataType).alias(f.name) for f in kind.fields))
+        fields = F.struct(*(_own_type(value[f.name], f.dataType).alias(f.name) for f in kind.fields))
         return F.when(value.isNotNull(), fields)
     if isinstance(kind, T.StringType):
         return F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
+    if isinstance(kind, T.DoubleType):
+        return F.when(F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)"), F.variant_get(value, "$", "double"))
     return value
 
 
@@ -51,12 +55,12 @@ def parse_json(value, schema: T.StructType) -> Column:
     """Parse a JSON text against a declared schema.
 
     Text that is not exactly one JSON object gives null; a field of the wrong JSON type is null alone,
-    numbers and objects in place of strings included; of repeated fields the last counts; bare NaN and
+    numbers in place of strings and strings in place of numbers included; of repeated fields the last counts; bare NaN and
     Infinity tokens are read as doubles.
     """
-    parsed = F.from_json(_in_array(value), T.ArrayType(_any_strings(schema)), {"allowSingleQuotes": "false"})
+    parsed = F.from_json(_in_array(value), T.ArrayType(_any_type(schema)), {"allowSingleQuotes": "false"})
     # The one-element array gives the parsed value a name, so that it is computed once.
-    whole = F.transform(F.array(parsed), lambda a: F.when(F.size(a) == 2, _only_strings(F.get(a, 0), schema)))
+    whole = F.transform(F.array(parsed), lambda a: F.when(F.size(a) == 2, _own_type(F.get(a, 0), schema)))
     return F.get(whole, 0)
 
 
@@ -67,9 +71,14 @@ def is_valid_json(value) -> Column:
     return F.coalesce(F.size(elements) == 2, F.lit(False))
 
 
-def to_json_lines(struct_col: Column) -> Column:
-    """Serialise a struct as one JSON object per row, null fields kept."""
-    return F.to_json(struct_col, JSON_KEEP_NULLS)
+def to_json_lines(struct_col: Column, doubles: Sequence[str] = ()) -> Column:
+    """Serialise a struct as one JSON object per row, null fields kept.
+
+    NaN and infinite numbers in the fields ``doubles`` are written as bare tokens, as ``parse_json`` reads
+    them; Spark puts them in quotes. Inside a string every quote is escaped, so nothing else matches.
+    """
+    text = F.to_json(struct_col, JSON_KEEP_NULLS)
+    return F.regexp_replace(text, f'"({"|".join(doubles)})":"(NaN|-?Infinity)"', '"$1":$2') if doubles else text
 
 
 def post_time(created_at) -> Column:

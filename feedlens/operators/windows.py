@@ -80,6 +80,23 @@ def trailing_count(
     return found.select("window_end", *keys, "count")
 
 
+def pane_count(df: DataFrame, ts: str, keys: Sequence[str] = (), slide_s: int = 5, delay: str = "90 seconds") -> DataFrame:
+    """Rows per key and ``slide_s`` seconds of ``ts``, the panes that trailing windows are made of.
+
+    On a stream (update mode) the state has one row per open pane and key, and each row counts once.
+    """
+    pane = F.window(ts, f"{slide_s} seconds")
+    counts = watermark(df, ts, delay).groupBy(pane.alias("pane"), *keys).agg(F.count("*").alias("count"))
+    return counts.select(F.col("pane.end").alias("pane_end"), *keys, "count")
+
+
+def add_panes(panes: DataFrame, keys: Sequence[str] = (), size_s: int = 90, slide_s: int = 5) -> DataFrame:
+    """The trailing windows of ``trailing_count``, from the final counts of all panes."""
+    ends = F.expr(f"sequence(pane_end, pane_end + interval {size_s - slide_s} seconds, interval {slide_s} seconds)")
+    windows = panes.select(F.explode(ends).alias("window_end"), *keys, "count")
+    return windows.groupBy("window_end", *keys).agg(F.sum("count").alias("count"))
+
+
 def with_neighbour(df: DataFrame, key: str, bucket: str, order: str, value: str, name: str, ahead: bool = False) -> DataFrame:
     """Add ``name``: ``value`` (never null) of the same key's previous row in ``order``, or of its next one.
 

@@ -21,6 +21,7 @@ from feedlens.sources import read_table
 BBOX = {"lat_min": 36.173357, "lat_max": 44.024422, "lon_min": -10.137019, "lon_max": 1.736138}
 
 FLIGHT_FIELDS = ["callsign", "country", "longitude", "latitude", "velocity", "vertical_rate"]
+DOUBLE_FIELDS = FLIGHT_FIELDS[2:]
 
 
 def elements(polls: DataFrame) -> DataFrame:
@@ -61,14 +62,14 @@ def feed_lines(el: DataFrame, bbox: dict = BBOX) -> DataFrame:
     """Flight JSON lines (null fields kept) for the elements inside the box."""
     kept = within_bbox(el, **bbox)
     return kept.select(
-        "poll_id", "icao24", records.to_json_lines(F.struct(*FLIGHT_FIELDS)).alias("value")
+        "poll_id", "icao24", records.to_json_lines(F.struct(*FLIGHT_FIELDS), DOUBLE_FIELDS).alias("value")
     )
 
 
 def flight_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bounding-box feed as JSON lines, also written to a folder of text files.
 
-    ``parse_flights`` reads these files, as a table or a stream, like any other flight text.
+    ``folders.count_flights`` reads such a folder as a stream, ``parse_flights`` any table of its lines.
     """
     lines = feed_lines(load_elements(spark, data_dir))
     write_feed(lines, storage.fresh_dir(spark, "flight-feed"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -186,38 +187,41 @@ def sentiment_window_stream(
     delay: str = "90 seconds",
     max_files_per_trigger: int | None = None,
     trigger: dict | None = None,
+    show: Callable[[DataFrame], None] | None = None,
 ):
     """English posts per sentiment label over trailing 90 s windows every 5 s, as a stream.
 
-    A watermarked sliding-window count (update mode): each micro-batch writes the windows it changed,
-    sorted by count descending, under ``out/batch_id=<id>``. The state is one row per open window and
-    label and is freed once the watermark passes a window's end. ``latest_window_counts`` reads the
-    current counts. Pass ``trigger={"processingTime": "5 seconds"}`` to report every five seconds.
+    The stream counts each post once, in its five seconds; windows are sums of these counts. Each
+    micro-batch writes the counts it changed under ``out/batch_id=<id>`` and hands the newest window,
+    sorted by count descending, to ``show`` (by default a print). Counts are settled and leave the state once
+    the watermark passes them. ``latest_window_counts`` reads all windows. Pass
+    ``trigger={"processingTime": "5 seconds"}`` to report every five seconds.
     """
     feed = stream_table(spark, data_dir, "post_feed", max_files_per_trigger)
     scored = sentiment.scored(post_ops.english(post_ops.posts(feed, ["lang"])), sentiment.load_lexicon(spark, data_dir))
-    w = F.window("received_at", "90 seconds", "5 seconds")
-    per_window = (
-        scored.withWatermark("received_at", delay)
-        .groupBy(w.alias("w"), "sentiment")
-        .agg(F.count(F.lit(1)).alias("count"))
-        .select(F.col("w.end").alias("window_end"), "sentiment", "count")
-    )
+    sink = run.write_batch_result(out)
+    newest = "SELECT * FROM windows WHERE window_end = (SELECT max(window_end) FROM windows) ORDER BY count DESC, sentiment"
+    report = run.report_top("windows", newest, 10, show)
+
+    def keep(batch: DataFrame, number: int) -> None:
+        if not batch.isEmpty():
+            sink(batch, number)
+            last = batch.agg(F.max("pane_end")).first()[0]
+            recent = latest_panes(batch.sparkSession, out).where(F.col("pane_end") > last - timedelta(seconds=90))
+            report(windows.add_panes(recent, ["sentiment"]).where(F.col("window_end") <= last), number)
+
+    return run.each_batch(windows.pane_count(scored, "received_at", ["sentiment"], delay=delay), keep, checkpoint, "update", trigger)
 
-    def report(batch_df: DataFrame, batch_id: int) -> None:
-        if not batch_df.isEmpty():
-            ordered = batch_df.orderBy(F.col("count").desc(), "window_end", "sentiment")
-            ordered.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
-    return run.each_batch(per_window, report, checkpoint, "update", trigger)
+def latest_panes(spark: SparkSession, out: str) -> DataFrame:
+    """Per five seconds and label, the count written by the latest batch that changed it."""
+    rows = spark.read.schema("pane_end timestamp, sentiment string, count bigint, batch_id bigint").parquet(out)
+    return rows.groupBy("pane_end", "sentiment").agg(F.max_by("count", "batch_id").alias("count"))
 
 
 def latest_window_counts(spark: SparkSession, out: str) -> DataFrame:
-    """Per window end and label, the count written by the latest batch that changed it."""
-    schema = "window_end timestamp, sentiment string, count bigint, batch_id bigint"
-    rows = spark.read.schema(schema).parquet(out)
-    latest = rows.groupBy("window_end", "sentiment").agg(F.max_by("count", "batch_id").alias("count"))
-    return latest.select("window_end", "sentiment", "count")
+    """Per window end and label, the posts of the 90 s before, as far as the stream has counted them."""
+    return windows.add_panes(latest_panes(spark, out), ["sentiment"])
 
 
 def first_deliveries_stream(

@@ -45,3 +45,15 @@ def stream_table(
     if is_file(spark, path):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
     return reader.parquet(path)
+
+
+def stream_lines(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The lines of the plain text files in a folder, as a stream of new files.
+
+    Columns are ``value``, ``file`` (the file's name) and ``arrived_at``, when the file was written. Only
+    a line feed ends a line. A file is read once and whole, in one batch.
+    """
+    reader = spark.readStream.option("lineSep", "\n")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    return reader.text(folder).select("value", "_metadata.file_name", "_metadata.file_modification_time").toDF("value", "file", "arrived_at")
