@@ -56,10 +56,12 @@ def lexicon_entries(lexicon: DataFrame, max_entries: int | None = MAX_MAP_ENTRIE
         lexicon.select("word", "role", "polarity", "subjectivity", "factor")
         .where(F.col("word").isNotNull() & F.col("role").isin("term", "intensifier", "negator"))
     )
-    if max_entries is None:
-        return entries.collect()
-    rows = entries.limit(max_entries + 1).collect()
-    return rows if len(rows) <= max_entries else None
+    rows = entries.collect() if max_entries is None else entries.limit(max_entries + 1).collect()
+    if max_entries is not None and len(rows) > max_entries:
+        return None
+    # Of a repeated word the smallest entry counts, null first, as in ``score_with_join``.
+    rows.sort(key=lambda r: [(v is not None, v) for v in r[1:]])
+    return list({r["word"]: r for r in reversed(rows)}.values())
 
 
 def _sql_string(v) -> str:
@@ -139,7 +141,7 @@ def score_with_join(df: DataFrame, text: str | Column, lexicon: DataFrame) -> Da
     """Add polarity, subjectivity and sentiment by joining exploded tokens to the lexicon.
 
     Every row gets a number of its own, under which its known tokens come together again, so equal
-    rows are scored apart. A row's tokens bound what is gathered.
+    rows are scored apart. Only tokens that the lexicon has are gathered, and one token carries the row.
     """
     entry = F.struct(
         F.col("role").alias("role"),
@@ -148,12 +150,13 @@ def score_with_join(df: DataFrame, text: str | Column, lexicon: DataFrame) -> Da
         F.col("factor").cast(T.DecimalType(4, 3)).alias("f"),
     )
     lex = lexicon.where(F.col("role").isin("term", "intensifier", "negator"))
-    lex = lex.select(F.col("word").alias("_word"), entry.alias("_entry"))
+    lex = lex.groupBy(F.col("word").alias("_word")).agg(F.min(entry).alias("_entry"))
     rows = df.select(F.struct(*df.columns).alias("_row"), F.monotonically_increasing_id().alias("_id"), tokens(text).alias("_tokens"))
-    toks = rows.select("_row", "_id", F.posexplode_outer("_tokens").alias("_pos", "_word"))
+    first = F.coalesce(F.col("_pos"), F.lit(0)) == 0
+    toks = rows.select("_row", "_id", F.posexplode_outer("_tokens").alias("_pos", "_word")).withColumn("_row", F.when(first, F.col("_row")))
     known = F.when(F.col("_entry").isNotNull(), F.struct(F.col("_pos").alias("pos"), F.col("_entry").alias("entry")))
-    whole = toks.join(lex, "_word", "left").groupBy("_id").agg(
-        F.any_value("_row").alias("_row"), F.array_sort(F.collect_list(known), lambda a, b: a["pos"] - b["pos"]).alias("_known")
+    whole = toks.join(lex, "_word", "left").where(first | F.col("_entry").isNotNull()).groupBy("_id").agg(
+        F.any_value("_row", True).alias("_row"), F.array_sort(F.collect_list(known), lambda a, b: a["pos"] - b["pos"]).alias("_known")
     )
 
     def before(k: Column, i: Column, steps: int) -> Column:

@@ -62,15 +62,23 @@ def update(spark: SparkSession, path: str, merge: Callable[[DataFrame | None], D
 
 
 def user_posts(p: DataFrame) -> DataFrame:
-    """The merge state of author profiles: one row per post id with its author's figures."""
+    """The merge state of author profiles: one row per post id with its author's figures, as first delivered."""
     authored = p.where(F.col("user.id").isNotNull()).select(
         F.col("user.id").alias("user_id"),
         "id",
         F.col("user.screen_name").alias("screen_name"),
         F.col("user.followers_count").alias("followers_count"),
         F.col("user.friends_count").alias("friends_count"),
+        "received_at",
+        "delivery_id",
     )
-    return latest_by_key(authored, ["user_id", "id"], ["id"])
+    return _first_delivered(authored)
+
+
+def _first_delivered(authored: DataFrame) -> DataFrame:
+    rest = [c for c in authored.columns if c not in ("user_id", "id")]
+    first = F.min_by(F.struct(*rest), F.struct("received_at", "delivery_id")).alias("first")
+    return authored.groupBy("user_id", "id").agg(first).select("user_id", "id", "first.*")
 
 
 def profiles_from_state(state: DataFrame) -> DataFrame:
@@ -90,4 +98,4 @@ def profiles_from_state(state: DataFrame) -> DataFrame:
 
 def merge_user_state(state: DataFrame | None, p: DataFrame) -> DataFrame:
     new = user_posts(p)
-    return new if state is None else latest_by_key(state.unionByName(new), ["user_id", "id"], ["id"])
+    return new if state is None else _first_delivered(state.unionByName(new))

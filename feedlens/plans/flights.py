@@ -316,16 +316,14 @@ RAW_FLIGHTS_SQL = "SELECT line_id, value FROM flight_lines"
 
 
 def _double_field_sql(name: str) -> str:
-    """A JSON field as DOUBLE: numbers as they are, 'NaN' and the infinities as special values, else null."""
+    """A JSON field as DOUBLE: numbers as they are, bare NaN and infinities as special values, else null."""
     path = f"'$.{name}'"
     return f"""CASE json_type(j, {path})
         WHEN 'DOUBLE' THEN json_extract(j, {path})::DOUBLE
         WHEN 'BIGINT' THEN json_extract(j, {path})::DOUBLE
         WHEN 'UBIGINT' THEN json_extract(j, {path})::DOUBLE
         WHEN 'VARCHAR' THEN CASE json_extract_string(j, {path})
-            WHEN 'NaN' THEN 'NaN'::DOUBLE
-            WHEN 'Infinity' THEN 'inf'::DOUBLE WHEN '+Infinity' THEN 'inf'::DOUBLE WHEN '+INF' THEN 'inf'::DOUBLE
-            WHEN '-Infinity' THEN '-inf'::DOUBLE WHEN '-INF' THEN '-inf'::DOUBLE END
+            WHEN 'bare NaN' THEN 'NaN'::DOUBLE WHEN 'bare Infinity' THEN 'inf'::DOUBLE WHEN 'bare -Infinity' THEN '-inf'::DOUBLE END
     END AS {name}"""
 
 
@@ -334,7 +332,7 @@ def _string_field_sql(name: str) -> str:
 
 
 # Flight lines parsed as DuckDB SQL. DuckDB's JSON reader rejects bare NaN and Infinity tokens, which
-# the flight parser reads as doubles, so they are quoted first; a line that is not a JSON object gives
+# the flight parser reads as doubles, so they are marked and quoted first; a line that is not a JSON object gives
 # nulls.
 PARSED_FLIGHTS_SQL = f"""
 SELECT line_id,
@@ -345,7 +343,7 @@ SELECT line_id,
 FROM (
     SELECT line_id, CASE WHEN json_valid(v) AND json_type(v) = 'OBJECT' THEN v END AS j
     FROM (
-        SELECT line_id, regexp_replace(value, '(:\\s*)(NaN|-?Infinity)(\\s*[,}}])', '\\1"\\2"\\3', 'g') AS v
+        SELECT line_id, regexp_replace(value, '(:\\s*)(NaN|-?Infinity)(\\s*[,}}])', '\\1"bare \\2"\\3', 'g') AS v
         FROM flight_lines
     )
 )

@@ -134,11 +134,11 @@ def hashtag_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_users(load_posts(spark, data_dir, ["user"]))
 
 
-def distinct_users_approx(p: DataFrame, log_size: int = 12) -> DataFrame:
+def distinct_users_approx(p: DataFrame, log_size: int = 14) -> DataFrame:
     """HyperLogLog estimate of distinct non-null authors per trending token.
 
     A sketch lists users one by one until there are many, so the many rare tokens cost little; it never
-    grows past 2^``log_size`` registers, which keeps the error near 1.6%.
+    grows past 2^``log_size`` registers, which keeps the standard error near 0.8%.
     """
     occ = p.select(F.col("user.id").alias("user_id"), F.explode(text_fn.trending_tokens("text")).alias("hashtag"))
     return occ.groupBy("hashtag").agg(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(log_size))), F.lit(0)).cast("bigint").alias("users"))

@@ -141,3 +141,15 @@ def test_a_lexicon_of_any_size(spark):
     assert {r.id: r.sentiment for r in sentiment.score(posts, "text", big).collect()} == {1: "neutral", 2: "neutral"}
     hits = {r.word: r.hits for r in plans.term_hits(posts, big).where("hits > 0").collect()}
     assert hits == {"b": 2, "bcd": 1}
+
+
+def test_repeated_lexicon_words(spark):
+    """A word listed twice counts once, in the same way for small and large lexicons."""
+    schema = "word string, role string, polarity decimal(4,3), subjectivity decimal(4,3), factor decimal(4,3)"
+    half, one = Decimal("0.5"), Decimal("1")
+    rows = [("good", "term", one, half, None), ("good", "term", half, half, None), ("very", "term", None, None, None), ("very", "intensifier", None, None, Decimal("1.5"))]
+    lexicon = spark.createDataFrame(rows, schema)
+    texts = spark.createDataFrame(list(enumerate(["good", "very good", "", None, "nothing known " * 3000 + "good"])), "id long, text string")
+    small = _scores(sentiment.score(texts, "text", lexicon))
+    assert small == _scores(sentiment.score(texts, "text", lexicon, max_map_entries=0))
+    assert small[0][0] == 0.5

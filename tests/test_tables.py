@@ -1,6 +1,7 @@
 """Keyed merges: re-running or splitting the input into batches gives the same table."""
 
 import os
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -26,6 +27,17 @@ def test_user_profiles_merge_is_idempotent_and_split_invariant(spark):
     assert _rows(posts.upsert_user_profiles(spark, odd)) == expected
 
 
+def test_copies_of_a_post_are_settled_by_first_delivery(spark):
+    """Copies that differ, made up for the test, give the same profile in any split and order."""
+    rows = [(d, datetime(2026, 1, 1, 0, 0, s), 7, (1, f"name {d}", d, d)) for d, s in [(3, 9), (5, 2), (4, 2), (9, 30)]]
+    p = spark.createDataFrame(rows, "delivery_id long, received_at timestamp, id long, user struct<id: long, screen_name: string, followers_count: long, friends_count: long>")
+    for order in ([3, 4, 5, 9], [9, 5, 4, 3], [4, 9, 3, 5]):
+        state = None
+        for delivery in order:
+            state = tables.merge_user_state(state, p.where(F.col("delivery_id") == delivery))
+        assert _rows(tables.profiles_from_state(state)) == [(1, "name 4", 4, 4, 7, 1)]
+
+
 def test_latest_by_key_keeps_the_greatest_order(spark):
     # Made-up rows for the test: key 1 has a tie on the order column's first part.
     df = spark.createDataFrame(
