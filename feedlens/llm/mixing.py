@@ -4,7 +4,8 @@ Every source is shuffled and cut into ``BLOCKS`` blocks of equal length in words
 row of slots, each for one block. Slot ``i`` stands at the point ``i`` times the golden ratio, modulo
 one, and belongs to the source whose share of the line from 0 to 1 covers that point. Such points
 spread evenly, so any stretch of the schedule holds the sources close to their shares. The slots of a
-source take its blocks in turn, starting over when all are taken.
+source take its blocks in turn, starting over when all are taken. Documents come out with their
+slots, so that ordering their parts by slot gives a mixture that is even from start to end.
 """
 
 from __future__ import annotations
@@ -78,9 +79,10 @@ def mix(
     size: Column | None = None,
     blocks: int = BLOCKS,
 ) -> DataFrame:
-    """The rows with ``size``, ``source_size``, ``target`` and ``taken`` added, all but the target in words.
+    """The rows with ``size``, ``source_size``, ``target``, ``taken`` and ``slots`` added, sizes in words.
 
-    ``taken`` is how many words of the document the schedule takes, repeats counted. ``size`` defaults
+    ``slots`` lists when the schedule takes the document, and how many of its words each time (a document that
+    reaches over several blocks is taken in parts). ``taken`` is their sum, repeats counted. ``size`` defaults
     to the words of column ``text``. Rows without a source form one of their own; rows without words
     stay with 0 taken. Columns that bear one of the added names are replaced.
 
@@ -89,7 +91,7 @@ def mix(
     all else about the order depends on ids alone, so a rerun gives the same mix.
     """
     size = word_count(F.col("text")) if size is None else size
-    kept = [c for c in docs.columns if c.lower() not in ("size", "source_size", "target", "taken")]
+    kept = [c for c in docs.columns if c.lower() not in ("size", "source_size", "target", "taken", "slots")]
     buckets = docs.count() // ROWS_PER_BUCKET + 1
     sized = docs.select(
         F.struct(*(F.col(f"`{c}`") for c in kept)).alias("row"),
@@ -99,7 +101,7 @@ def mix(
     ).withColumn("bucket", F.pmod("place", F.lit(buckets)))
     sums = stored(sized.groupBy("source", "bucket").agg(F.sum("size").alias("words")), "mix-buckets")
     planned = stored(targets(sums.groupBy("source").agg(F.sum("words").alias("source_size")), weights, share, most), "mix-targets")
-    uses = schedule(planned, most, blocks).groupBy("source", "block").agg(F.count("*").alias("uses"))
+    uses = schedule(planned, most, blocks).groupBy("source", "block").agg(F.sort_array(F.collect_list("slot")).alias("uses"))
     uses = uses.groupBy("source").agg(F.map_from_entries(F.collect_list(F.struct("block", "uses"))).alias("uses"))
     begin = F.sum("words").over(Window.partitionBy("source").orderBy("bucket")) - F.col("words")
     plan = sums.select("source", "bucket", begin.alias("begin")).alias("s")
@@ -110,10 +112,12 @@ def mix(
     placed = sized.withColumn("end", F.sum("size").over(within))
     placed = placed.join(plan, F.col("source").eqNullSafe(F.col("its_source")) & (F.col("bucket") == F.col("its_bucket")))
     placed = placed.withColumns({"low": F.expr("begin + end - size"), "high": F.expr("begin + end")})
-    taken = F.expr(
-        f"""if(size = 0, 0L, aggregate(
-          sequence(low * {blocks} div source_size, high * {blocks} div source_size), 0L,
-          (sum, k) -> sum + coalesce(uses[k], 0L) * greatest(0L,
-            least(high, (k + 1) * source_size div {blocks}) - greatest(low, k * source_size div {blocks}))))"""
+    slots = F.expr(
+        f"""if(size = 0, array(), array_sort(filter(flatten(transform(
+          sequence(low * {blocks} div source_size, high * {blocks} div source_size),
+          k -> transform(coalesce(uses[k], array()), slot -> struct(slot, greatest(0L,
+            least(high, (k + 1) * source_size div {blocks}) - greatest(low, k * source_size div {blocks})) as words)))), part -> part.words > 0)))"""
     )
-    return placed.select("row.*", "size", "source_size", "target", taken.alias("taken"))
+    mixed = placed.select("row", "size", "source_size", "target", slots.cast("array<struct<slot: long, words: long>>").alias("slots"))
+    taken = F.aggregate("slots", F.lit(0).cast("long"), lambda sum, part: sum + part["words"])
+    return mixed.select("row.*", "size", "source_size", "target", taken.alias("taken"), "slots")

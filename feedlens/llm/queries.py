@@ -100,10 +100,10 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document a mixture of all sources takes."""
+    """How many words of each document a mixture of all sources takes, and when."""
     docs = read_table(spark, data_dir, "documents")
     sizes = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("words")), "document-sizes")
-    return mixing.mix(sizes, size=F.col("words")).select("doc_id", "size", "source_size", "target", "taken")
+    return mixing.mix(sizes, size=F.col("words")).select("doc_id", "size", "source_size", "target", "taken", "slots")
 
 
 def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,6 +71,19 @@ def test_every_stretch_of_the_schedule_is_mixed(spark):
         assert all(abs(part.count(s) / 300 - share[s]) < 0.03 for s in share)
 
 
+def test_every_stretch_of_the_mixture_is_mixed(spark):
+    docs = spark.createDataFrame([(i, "word " * (i % 50), f"s{i % 3}") for i in range(6000)] + [(-1, "x " * 9000, "s1")], "doc_id long, text string, source string")
+    rows = mixing.mix(docs).collect()
+    assert all(r.taken == sum(p.words for p in r.slots) for r in rows)
+    parts = sorted((p.slot, r.source, p.words) for r in rows for p in r.slots)
+    total = sum(words for _, _, words in parts)
+    share = {r.source: r.target / total for r in rows}
+    for low in range(0, parts[-1][0] - 300, 300):
+        stretch = [(source, words) for slot, source, words in parts if low <= slot < low + 300]
+        size = sum(words for _, words in stretch)
+        assert all(abs(sum(words for s, words in stretch if s == source) / size - share[source]) < 0.03 for source in share)
+
+
 def test_query(spark, sf01):
     rows = queries.source_mixture(spark, sf01)
     from feedlens.sources.tables import read_table
