@@ -148,8 +148,13 @@ def labelled_sample(docs: DataFrame, text: str = "text", language: str = "lang")
     rows = docs.select(F.col(f"`{text}`").alias("text"), F.col(f"`{language}`").cast("string").alias("language"))
     rows = rows.where(F.col("language").isNotNull() & F.col("text").rlike(r"\p{L}")).withColumn("key", F.xxhash64("text"))
     keys = rows.select("language", "key", (F.length("text") > LONG_TEXT).alias("long")).distinct()
-    place = F.row_number().over(Window.partitionBy("language").orderBy("long", "key"))
-    chosen = keys.withColumn("place", place).where(F.col("place") <= TEXTS_PER_LANGUAGE).select("language", "key")
+    # The first of a language are among the first of its parts, so no task ranks a whole language.
+    keys = keys.withColumn("part", F.col("key") % 64)
+    for group in (["language", "part"], ["language"]):
+        place = F.row_number().over(Window.partitionBy(*group).orderBy("long", "key"))
+        keys = keys.withColumn("place", place).where(F.col("place") <= TEXTS_PER_LANGUAGE)
+    # A few texts per language, each of which the model holds weights for: small enough to send to every task.
+    chosen = F.broadcast(keys.select("language", "key"))
     return rows.join(chosen, ["language", "key"]).groupBy("language", "key").agg(F.min("text").alias("text")).select("text", "language")
 
 

@@ -1,10 +1,9 @@
-"""Long passages that occur more than once, found in suffix order.
+"""Long passages that occur more than once, found by the hashes of what stands around shared anchors.
 
-A byte belongs to a repeat if a string of ``LENGTH`` bytes over it also starts anywhere else. Sorted
-by content, equal strings are neighbours, and a string has an earlier match if a smaller position
-stands beside it: the longest-previous-factor array, asked only whether it reaches ``LENGTH``.
+A byte belongs to a repeat if a string of ``LENGTH`` bytes over it also starts anywhere else. Such
+strings are found as equal hashes; a string has an earlier match if its group has a smaller position.
 
-Sorting every start would need many times the corpus, so starts are first told apart by anchors. Of
+Hashing every start would need many times the corpus, so starts are first told apart by anchors. Of
 the ``CORE``-byte strings in every ``LENGTH`` bytes, the one with the least hash is an anchor; equal
 strings have equal anchors. An anchor's surroundings are all bytes of the strings that hold its core.
 
