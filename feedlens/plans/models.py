@@ -205,7 +205,7 @@ def incremental_sentiment(spark: SparkSession, data_dir: str, interval_s: int =
     the interval (before the model has seen those ratings); then the interval's valid ratings, one
     per rating row, add their post's tokens to the label counts. Until the first rating arrives,
     the lexicon scorer labels posts. The counts are stored as a new table version per interval, so
-    the job can resume from the last complete one.
+    a lost executor costs one interval at most. Every call starts from the first interval.
     """
     lexicon = read_table(spark, data_dir, "lexicon")
     feed = post_ops.english(post_ops.posts(read_table(spark, data_dir, "post_feed"), ["lang"]))
