@@ -65,3 +65,24 @@ def frequent(df: DataFrame, key: str, k: int = 10, name: str = "count") -> DataF
     summary = F.expr(f"approx_top_k(`{key}`, {int(k)}, {SUMMARY_ITEMS})")
     found = df.agg(summary.alias("found")).select(F.inline("found"))
     return found.select(F.col("item").alias(key), F.col("count").cast("bigint").alias(name))
+
+
+def medians(df: DataFrame, key: str, value: str, span: int, name: str = "median") -> DataFrame:
+    """Per key, the rows (``rows``) and the exact median of integer column ``value``: the mean of the middle two if even.
+
+    Equal values are counted first. Only the counts of the ``span``-wide ranges that hold the middle are
+    put in order, so a key with a large share of all rows never meets in one task. Nulls don't count.
+    """
+    counted = df.where(F.col(value).isNotNull()).groupBy(key, F.col(value).alias("value")).agg(F.count("*").alias("n"))
+    counted = counted.withColumn("range", F.floor(F.col("value") / span))
+    ranges = counted.groupBy(key, "range").agg(F.sum("n").alias("in_range"))
+    whole = Window.partitionBy(key)
+    below = F.sum("in_range").over(whole.orderBy("range")) - F.col("in_range")
+    ranges = ranges.select(key, "range", "in_range", below.alias("below"), F.sum("in_range").over(whole).alias("rows"))
+    # Positions of the middle two, from 1; they are the same if the number of rows is odd.
+    low, high = F.expr("(rows + 1) div 2"), F.expr("rows div 2 + 1")
+    middle = ranges.where((F.col("below") < high) & (F.col("below") + F.col("in_range") >= low)).drop("in_range")
+    until = F.col("below") + F.sum("n").over(Window.partitionBy(key, "range").orderBy("value"))
+    placed = counted.join(middle, [key, "range"]).withColumn("until", until)
+    held = placed.where((F.col("until") - F.col("n") < high) & (F.col("until") >= low))
+    return held.groupBy(key).agg(F.first("rows").alias("rows"), ((F.min("value") + F.max("value")) / 2).alias(name))

@@ -109,3 +109,15 @@ def with_neighbour(df: DataFrame, key: str, bucket: str, order: str, value: str,
     carried = F.lag("edge").over(Window.partitionBy(key).orderBy(toward(bucket))).alias("carried")
     edges = df.groupBy(key, bucket).agg(edge).select(key, bucket, carried)
     return df.withColumn(name, near).join(edges, [key, bucket]).withColumn(name, F.coalesce(name, "carried")).drop("carried")
+
+
+def with_latest(df: DataFrame, key: str, bucket: str, order: str, value: str, name: str) -> DataFrame:
+    """Add ``name``: the latest ``value`` that isn't null among the same key's rows up to this one in ``order``.
+
+    Rows with equal ``order`` see each other. Buckets are those of ``with_neighbour``.
+    """
+    near = F.last(value, ignorenulls=True).over(Window.partitionBy(key, bucket).orderBy(order))
+    edge = F.max_by(value, F.when(F.col(value).isNotNull(), F.col(order))).alias("edge")
+    before = Window.partitionBy(key).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    edges = df.groupBy(key, bucket).agg(edge).select(key, bucket, F.last("edge", ignorenulls=True).over(before).alias("carried"))
+    return df.withColumn(name, near).join(edges, [key, bucket]).withColumn(name, F.coalesce(name, "carried")).drop("carried")

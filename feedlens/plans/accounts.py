@@ -1,4 +1,4 @@
-"""Jobs about people and conversations: reply threads, the history of profiles, and influence."""
+"""Jobs about people and conversations: reply threads and times, the history of profiles, and influence."""
 
 from __future__ import annotations
 
@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from feedlens import storage
 from feedlens.functions import text as text_fn
-from feedlens.operators import graph, tables, windows
-from feedlens.plans.posts import load_posts
+from feedlens.operators import counts, graph, tables, windows
+from feedlens.plans.posts import load_posts, sent_ms
 
 FIGURES = ("screen_name", "followers_count", "friends_count")
 #: Post ids grow with time; a span of so many ids is a little over an hour.
@@ -40,6 +40,25 @@ def reply_threads(spark: SparkSession, data_dir: str) -> DataFrame:
     return threads(load_posts(spark, data_dir, ["in_reply_to_status_id", "user"]))
 
 
+def answer_times(p: DataFrame) -> DataFrame:
+    """Per account, its answers to other accounts' posts and the median time they took, in seconds.
+
+    It doesn't matter which of the two posts was delivered first, or how often. Posts without an account
+    or a time of their own are left out.
+    """
+    known = earliest(p.select("id", "received_at", "delivery_id", F.col("in_reply_to_status_id").alias("answers"), F.col("user.id").alias("user_id"), sent_ms().alias("ms")))
+    known = tables.write_version(p.sparkSession, known.where("user_id is not null and ms is not null").drop("received_at", "delivery_id"), "answer-posts")
+    asked = known.select(F.col("id").alias("answers"), F.col("user_id").alias("asker"), F.col("ms").alias("asked_ms"))
+    taken = known.join(asked, "answers").where("user_id != asker").select("user_id", (F.col("ms") - F.col("asked_ms")).alias("ms"))
+    found = counts.medians(taken, "user_id", "ms", span=60_000)
+    return found.select("user_id", F.col("rows").alias("answers"), (F.col("median").cast("double") / 1000).alias("median_seconds"))
+
+
+def reply_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast each account answers other accounts."""
+    return answer_times(load_posts(spark, data_dir, ["in_reply_to_status_id", "user", "timestamp_ms"]))
+
+
 def merge_profile_posts(known: DataFrame | None, p: DataFrame) -> DataFrame:
     """Add a batch of posts to the figures known per post; posts merged before change nothing."""
     authored = p.where(F.col("user.id").isNotNull())

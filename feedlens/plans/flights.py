@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from feedlens import schemas, storage
 from feedlens.functions import records
-from feedlens.operators import counts, tables
+from feedlens.operators import counts, tables, windows
 from feedlens.sources import read_table
 
 # The fixed bounding box of the flight feed (latitude and longitude, degrees, edges included).
@@ -220,25 +220,33 @@ def great_circle_km(lat: Column, lon: Column, lat2: Column, lon2: Column) -> Col
     return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(F.lit(1.0), chord)))
 
 
-def legs(el: DataFrame, gap_s: int = 1800) -> DataFrame:
-    """Each aircraft's flights: a new one begins where it was out of sight for more than ``gap_s``.
+def moves(el: DataFrame, bucket_s: int = 3600) -> DataFrame:
+    """Each aircraft's positions (``at``) in order of time, each with the one before (``last``, null for the first) and the distance between.
 
-    An aircraft is seen at most once or twice per poll, so its positions fit one ordered window.
+    Positions that are missing, NaN or infinite are left out. An aircraft's positions are ordered in
+    spans of ``bucket_s``, so one code that many aircraft send doesn't meet in one task.
     """
     finite = [F.col(c).isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf")) for c in ("latitude", "longitude")]
-    points = el.where(F.col("icao24").isNotNull() & finite[0] & finite[1])
-    order = Window.partitionBy("icao24").orderBy("polled_at", "poll_id", "latitude", "longitude")
-    before = {c: F.lag(c).over(order) for c in ("polled_at", "latitude", "longitude")}
-    points = points.select("icao24", "polled_at", "poll_id", "latitude", "longitude", *(v.alias(f"last_{c}") for c, v in before.items()))
-    away = F.unix_micros("polled_at") - F.unix_micros("last_polled_at")
-    starts = F.col("last_polled_at").isNull() | (away > gap_s * 1_000_000)
-    step = great_circle_km(*(F.col(c) for c in ("last_latitude", "last_longitude", "latitude", "longitude")))
-    points = points.withColumns({"leg": F.sum(starts.cast("long")).over(order), "km": F.when(starts, 0.0).otherwise(step)})
-    return (
-        points.groupBy("icao24", "leg")
-        .agg(F.min("polled_at").alias("leg_start"), F.max("polled_at").alias("leg_end"), F.count("*").alias("points"), F.sum("km").alias("distance_km"))
-        .drop("leg")
+    points = el.where(F.col("icao24").isNotNull() & finite[0] & finite[1]).select(
+        "icao24",
+        F.floor(F.unix_seconds("polled_at") / bucket_s).alias("bucket"),
+        F.struct("polled_at", "poll_id", "latitude", "longitude").alias("at"),
     )
+    step = great_circle_km(*(F.col(c) for c in ("last.latitude", "last.longitude", "at.latitude", "at.longitude")))
+    return windows.with_neighbour(points, "icao24", "bucket", "at", "at", "last").withColumn("km", step)
+
+
+def _seconds_between(earlier: str, later: str) -> Column:
+    return (F.unix_micros(later) - F.unix_micros(earlier)) / 1e6
+
+
+def legs(el: DataFrame, gap_s: int = 1800) -> DataFrame:
+    """Each aircraft's flights: a new one begins where it was out of sight for more than ``gap_s``."""
+    starts = F.col("last").isNull() | (_seconds_between("last.polled_at", "at.polled_at") > gap_s)
+    points = moves(el).select("icao24", "bucket", "at", F.when(starts, F.col("at.polled_at")).alias("start"), F.when(starts, 0.0).otherwise(F.col("km")).alias("km"))
+    points = tables.write_version(el.sparkSession, points, "flight-points")
+    flown = windows.with_latest(points, "icao24", "bucket", "at", "start", "leg_start")
+    return flown.groupBy("icao24", "leg_start").agg(F.max("at.polled_at").alias("leg_end"), F.count("*").alias("points"), F.sum("km").alias("distance_km"))
 
 
 def flight_legs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,6 +254,23 @@ def flight_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     return legs(load_elements(spark, data_dir))
 
 
+def too_fast(el: DataFrame, limit: float = 1000.0) -> DataFrame:
+    """Pairs of consecutive positions that an aircraft could only have reached above ``limit`` m/s.
+
+    Positions of the same moment have no speed and are passed over. One wrong position can give two pairs,
+    there and back.
+    """
+    speed = F.col("km") * 1000 / _seconds_between("last.polled_at", "at.polled_at")
+    timed = moves(el).where("last.polled_at != at.polled_at")
+    pairs = timed.select("icao24", F.col("last.polled_at").alias("from_at"), F.col("at.polled_at").alias("to_at"), F.col("km").alias("distance_km"), speed.alias("speed"))
+    return pairs.where(F.col("speed") > limit)
+
+
+def impossible_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reported positions that can't follow from the one before, as faulty or faked transponders send them."""
+    return too_fast(load_elements(spark, data_dir))
+
+
 def transitions(el: DataFrame, bucket_s: int = 3600) -> DataFrame:
     """Counts of (from_state, to_state) over consecutive observations of each aircraft.
 

@@ -4,7 +4,7 @@ merges, feed profiling (languages, posters, mentions, reposts, apps, domains, le
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens import storage
@@ -203,9 +203,13 @@ def quantile_rows(df: DataFrame, col: str, qs: list[float], name: str, cast: str
     ).select(F.col("q").cast("double").alias("q"), F.col(name).cast(cast).alias(name))
 
 
+def sent_ms() -> Column:
+    """When a post was sent, in milliseconds since the epoch; null unless ``timestamp_ms`` holds an integer."""
+    return F.when(F.col("timestamp_ms").rlike("^-?[0-9]+$"), F.col("timestamp_ms").try_cast("bigint")).cast("decimal(20,0)")
+
+
 def arrival_delays(p: DataFrame) -> DataFrame:
-    ms = F.when(F.col("timestamp_ms").rlike("^-?[0-9]+$"), F.col("timestamp_ms").try_cast("bigint")).cast("decimal(20,0)")
-    delay = (F.unix_micros("received_at") - ms * 1000).cast("double") / 1_000_000
+    delay = (F.unix_micros("received_at") - sent_ms() * 1000).cast("double") / 1_000_000
     return p.select(delay.alias("delay_seconds")).where(F.col("delay_seconds").isNotNull())
 
 
