@@ -1,14 +1,8 @@
-"""Tick jobs: sliding event-time windows under a watermark, the late-tick audit and progress reports.
+"""Tick jobs: sliding event-time windows under a watermark, and the audit of late ticks.
 
-A stream with a 10 s watermark and 5 s triggers drops a row when the window it would count in
-already closed, i.e. when the window end is at or before the watermark of the row's micro-batch:
-the highest event time of all earlier batches minus the delay. The batch plans below replay that
-rule on stored ticks: rows are cut into 5 s arrival batches, each batch's watermark is the running
-maximum over earlier batches, and a (row, window) pair counts when its window ends after the
-watermark. Only windows the final watermark has closed are reported, as append mode would.
-
-The running maximum is computed over one summary row per batch, not over rows, so the scan, the
-window assignment and the counts stay fully parallel whatever the number of ticks.
+A tick is late for a window if the window ended ``DELAY_S`` or more before the highest event time among
+the ticks that arrived earlier. Late ticks don't count, and only windows that the newest tick has closed
+are reported. ``live.tick_window_stream`` is the streaming form.
 """
 
 from __future__ import annotations
@@ -19,104 +13,53 @@ from pyspark.sql import functions as F
 from feedlens.operators import tables
 from feedlens.sources import read_table
 
+DELAY_S = 10
 
 
 def load_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ticks")
 
 
-def _micros(seconds: int) -> int:
-    return seconds * 1_000_000
-
+def with_high(ticks: DataFrame) -> DataFrame:
+    """Add ``high``: the highest event time among the ticks that arrived before, ties in order of value.
 
-def batch_watermarks(ticks: DataFrame, trigger_s: int = 5, delay_s: int = 10, block_s: int = 86400) -> DataFrame:
-    """Per arrival batch: the watermark in force while it runs (null for the first batches).
-
-    The running maximum over batches is taken in two levels, like the late-tick audit: inside
-    blocks of ``block_s`` seconds of batches (one window per block, blocks run in parallel), then
-    across blocks from one summary row per block, so no single task orders every batch of a long
-    span.
+    The ticks are cut into runs of about equal size by order of arrival, so a backlog that arrives in one
+    moment is split too. Each run is ordered by itself, and only its maximum is carried to later runs.
     """
-    per_batch = ticks.groupBy(F.col("batch")).agg(F.max("event_time").alias("batch_max"))
-    per_batch = per_batch.withColumn("block", F.floor(F.col("batch") / F.lit(block_s // trigger_s)).cast("long"))
-    inside = Window.partitionBy("block").orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
-    marks = per_batch.withColumn("high_in", F.max("batch_max").over(inside))
-    per_block = per_batch.groupBy("block").agg(F.max("batch_max").alias("block_max"))
-    across = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    before = per_block.select("block", F.max("block_max").over(across).alias("high_before"))
-    high = F.greatest(F.col("high_in"), F.col("high_before"))
-    return marks.join(before, "block", "left").select(
-        "batch", (high - F.expr(f"INTERVAL {delay_s} SECONDS")).alias("watermark")
-    )
-
-
-def with_batches(ticks: DataFrame, trigger_s: int = 5) -> DataFrame:
-    batch = F.floor(F.unix_micros("arrived_at") / F.lit(_micros(trigger_s))).cast("long")
-    return ticks.withColumn("batch", batch)
-
-
-def kept_pairs(
-    ticks: DataFrame, size_s: int = 10, slide_s: int = 5, trigger_s: int = 5, delay_s: int = 10
-) -> DataFrame:
-    """(window, tick) pairs that a watermarked stream counts, for windows already closed."""
-    t = with_batches(ticks.select("value", "event_time", "arrived_at"), trigger_s)
-    marks = batch_watermarks(t, trigger_s, delay_s)
-    final = t.agg((F.max("event_time") - F.expr(f"INTERVAL {delay_s} SECONDS")).alias("final_mark"))
-    w = F.window("event_time", f"{size_s} seconds", f"{slide_s} seconds")
-    pairs = t.join(marks, "batch", "left").select("value", "watermark", w.alias("w"))
-    kept = pairs.where(F.col("watermark").isNull() | (F.col("w.end") > F.col("watermark")))
-    return kept.where(F.col("w.end") <= final.scalar()).select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "value"
-    )
-
-
-def window_value_counts(ticks: DataFrame) -> DataFrame:
-    pairs = kept_pairs(ticks)
-    return pairs.groupBy("window_start", "window_end", "value").agg(F.count(F.lit(1)).alias("count"))
+    order = ["arrived_at", "value"]
+    runs = ticks.select("value", "event_time", "arrived_at").repartitionByRange(*order).withColumn("run", F.spark_partition_id())
+    runs = tables.write_version(ticks.sparkSession, runs, "tick-runs")
+    inside, across = (w.rowsBetween(Window.unboundedPreceding, -1) for w in (Window.partitionBy("run").orderBy(*order), Window.orderBy("run")))
+    highest = runs.groupBy("run").agg(F.max("event_time").alias("highest"))
+    earlier = highest.select("run", F.max("highest").over(across).alias("earlier"))
+    high = F.greatest("high", "earlier").alias("high")
+    return runs.withColumn("high", F.max("event_time").over(inside)).join(earlier, "run").select("value", "event_time", "arrived_at", high)
+
+
+def in_time(ticks: DataFrame, size_s: int = 10, slide_s: int = 5) -> DataFrame:
+    """Each tick with each closed window that it was in time for."""
+    delay = F.expr(f"INTERVAL {DELAY_S} SECONDS")
+    known = with_high(ticks)
+    newest = known.agg((F.max("event_time") - delay).alias("newest"))
+    pairs = known.select("value", "high", F.window("event_time", f"{size_s} seconds", f"{slide_s} seconds").alias("w"))
+    kept = pairs.where((F.col("high").isNull() | (F.col("w.end") > F.col("high") - delay)) & (F.col("w.end") <= newest.scalar()))
+    return kept.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "value")
 
 
 def tick_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ticks per closed 10 s window sliding by 5 s and tick value, as a watermarked stream emits."""
-    return window_value_counts(load_ticks(spark, data_dir))
-
-
-def window_totals(ticks: DataFrame) -> DataFrame:
-    pairs = kept_pairs(ticks)
-    return pairs.groupBy("window_start", "window_end").agg(F.count(F.lit(1)).alias("count"))
+    """Ticks per closed 10 s window sliding by 5 s and tick value."""
+    return in_time(load_ticks(spark, data_dir)).groupBy("window_start", "window_end", "value").agg(F.count("*").alias("count"))
 
 
 def tick_window_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All ticks per closed 10 s window sliding by 5 s, late rows dropped by the watermark."""
-    return window_totals(load_ticks(spark, data_dir))
-
+    """All ticks per closed 10 s window sliding by 5 s."""
+    return in_time(load_ticks(spark, data_dir)).groupBy("window_start", "window_end").agg(F.count("*").alias("count"))
 
-def late(ticks: DataFrame, delay_s: int = 10, bucket_s: int = 60) -> DataFrame:
-    """Ticks whose event time is more than ``delay_s`` behind the highest one seen before them.
 
-    "Before" is the order (arrived_at, value). The running maximum is computed in two levels:
-    within arrival buckets of ``bucket_s`` (a window per bucket, so buckets run in parallel), and
-    across buckets from one summary row per bucket.
-    """
-    t = ticks.select(
-        "value",
-        "event_time",
-        "arrived_at",
-        F.floor(F.unix_micros("arrived_at") / F.lit(_micros(bucket_s))).cast("long").alias("bucket"),
-    )
-    inside = Window.partitionBy("bucket").orderBy("arrived_at", "value").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    t = t.withColumn("high_in", F.max("event_time").over(inside))
-    per_bucket = t.groupBy("bucket").agg(F.max("event_time").alias("bucket_max"))
-    across = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    before = per_bucket.select("bucket", F.max("bucket_max").over(across).alias("high_before"))
-    high = F.greatest(F.col("high_in"), F.col("high_before"))
-    lag = (F.unix_micros(high) - F.unix_micros("event_time")) / F.lit(1_000_000.0)
-    return (
-        t.join(before, "bucket", "left")
-        .select("value", "event_time", "arrived_at", lag.alias("lag_seconds"))
-        .where(F.col("lag_seconds") > F.lit(float(delay_s)))
-    )
+def late(ticks: DataFrame, delay_s: int = DELAY_S) -> DataFrame:
+    """Ticks whose event time is more than ``delay_s`` behind the highest one seen before them."""
+    lag = (F.unix_micros("high") - F.unix_micros("event_time")) / 1_000_000
+    return with_high(ticks).select("value", "event_time", "arrived_at", lag.alias("lag_seconds")).where(F.col("lag_seconds") > delay_s)
 
 
 def late_ticks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,10 @@
-"""Tick windows and the late-tick audit against a brute-force replay of the watermark rule."""
+"""Tick windows and the late-tick audit against a plain walk through the ticks."""
 
 import bisect
 import os
-from datetime import timedelta
+import random
+from datetime import datetime, timedelta
+from itertools import accumulate
 
 import pandas as pd
 import pytest
@@ -70,12 +72,19 @@ def test_tick_windows_lie_between_the_watermark_bounds(spark, odd_ticks):
     assert {_naive(r["window_start"]): r["count"] for r in got_totals} == totals
 
 
-def test_watermarks_cross_block_boundaries(spark, odd_ticks):
-    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
-    t = ticks.with_batches(ticks.load_ticks(spark, odd))
-    one_block = {r["batch"]: r["watermark"] for r in ticks.batch_watermarks(t).collect()}
-    small_blocks = {r["batch"]: r["watermark"] for r in ticks.batch_watermarks(t, block_s=60).collect()}
-    assert one_block == small_blocks
+def test_highest_earlier_time_in_any_number_of_runs(spark):
+    # Half of these made-up ticks arrive in the same moment.
+    start = datetime(2026, 1, 1)
+    rng = random.Random(3)
+    rows = [(v, start + timedelta(seconds=rng.randrange(900)), start + timedelta(seconds=max(300, v))) for v in range(600)]
+    df = spark.createDataFrame(rows, "value long, event_time timestamp, arrived_at timestamp")
+    seen = [None, *accumulate((r[1] for r in rows), max)]
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    for coalesce in ("true", "false"):
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", coalesce)
+        assert {r.value: r.high for r in ticks.with_high(df).collect()} == dict(enumerate(seen[:-1]))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    assert ticks.late(df.limit(0)).count() == ticks.in_time(df.limit(0)).count() == 0
 
 
 def test_tick_stream_emits_each_closed_window_once_within_bounds(spark, odd_ticks, tmp_path):
