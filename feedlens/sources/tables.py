@@ -57,3 +57,13 @@ def stream_lines(spark: SparkSession, folder: str, max_files_per_trigger: int |
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.text(folder).select("value", "_metadata.file_name", "_metadata.file_modification_time").toDF("value", "file", "arrived_at")
+
+
+def stream_counter(spark: SparkSession, per_second: int = 1) -> DataFrame:
+    """A live counter: ``value`` goes up from 0, ``per_second`` times a second of ``event_time``.
+
+    It counts on while a query is stopped: started again on its checkpoint, the query gets every value it
+    missed, and none twice.
+    """
+    rows = spark.readStream.format("rate").option("rowsPerSecond", per_second).load()
+    return rows.select("value", "timestamp").toDF("value", "event_time")
