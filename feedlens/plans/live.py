@@ -21,18 +21,18 @@ from feedlens.operators import counts, posts as post_ops, smoothing, windows
 from feedlens.plans import archive, flights, hashtags, posts, sentiment, words
 from feedlens.plans.words import WORD_PIECES_SQL
 from feedlens.sources import stream_table
-from feedlens.streaming import run
+from feedlens.streaming import run, totals
 
 TRENDING = T.StructType([T.StructField("hashtag", T.StringType()), T.StructField("count", T.LongType())])
 
 
-def complete_totals(totals: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
+def complete_totals(result: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
     """Run a streaming aggregate in complete mode, keeping each batch's whole result by batch id.
 
     The aggregate's state is checkpointed, so a restart resumes the totals; ``run.latest_batch_result``
     reads the current result.
     """
-    return run.each_batch(totals, run.write_batch_result(out), checkpoint, "complete", trigger)
+    return run.each_batch(result, run.write_batch_result(out), checkpoint, "complete", trigger)
 
 
 def trending_totals_stream(
@@ -43,13 +43,17 @@ def trending_totals_stream(
     max_files_per_trigger: int | None = None,
     trigger: dict | None = None,
 ):
-    """Running token totals from a stream of the feed, each batch's complete result kept by batch id.
+    """Running token totals from a stream of the feed, to be read with ``totals.current``.
 
-    The totals live in the query's state store (checkpointed), so a stopped query resumes them; a
-    per-trigger file limit sets the pace and a paused query catches up file by file.
+    A batch writes only the tokens that it holds. A per-trigger file limit sets the pace, and a paused
+    query catches up file by file.
     """
-    feed = stream_table(spark, data_dir, "post_feed", max_files_per_trigger)
-    return complete_totals(hashtags.hashtag_totals(post_ops.posts(feed, [])), out, checkpoint, trigger)
+    add = totals.add_to(out)
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        add(hashtags.hashtag_totals(post_ops.posts(batch, [])), batch_id)
+
+    return run.each_batch(stream_table(spark, data_dir, "post_feed", max_files_per_trigger), count, checkpoint, trigger=trigger)
 
 
 WORD_TOTALS = T.StructType([T.StructField("word", T.StringType()), T.StructField("count", T.LongType())])
@@ -63,13 +67,17 @@ def word_totals_stream(
     max_files_per_trigger: int | None = None,
     trigger: dict | None = None,
 ):
-    """Running word totals from a stream of text lines, each batch's complete result kept by batch id.
+    """Running word totals from a stream of text lines, to be read with ``totals.current``.
 
-    The totals live in the query's checkpointed state, so a restart resumes them: no reset and no
-    double counting. ``counts.top_k`` over the latest batch result gives the running top ten.
+    A batch writes only the words that it holds, and a restart neither resets nor doubles a total.
+    ``counts.top_k`` over the totals gives the running top ten.
     """
-    lines = stream_table(spark, data_dir, "text_lines", max_files_per_trigger)
-    return complete_totals(words.word_totals(lines), out, checkpoint, trigger)
+    add = totals.add_to(out)
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        add(words.word_totals(batch), batch_id)
+
+    return run.each_batch(stream_table(spark, data_dir, "text_lines", max_files_per_trigger), count, checkpoint, trigger=trigger)
 
 
 def frequent_prefixed_words_stream(
@@ -257,7 +265,7 @@ def trending_hashtags_throttled(
     """Trending hashtags over the whole feed, read at most ``max_files_per_trigger`` files per batch."""
     out = storage.fresh_dir(spark, "trending-totals")
     trending_totals_stream(spark, data_dir, out, storage.fresh_dir(spark, "checkpoint"), max_files_per_trigger)
-    return counts.top_k(run.latest_batch_result(spark, out, TRENDING), "hashtag", k)
+    return counts.top_k(totals.current(spark, out, TRENDING), "hashtag", k)
 
 
 def land_posts(spark: SparkSession, data_dir: str, root: str, max_files_per_trigger: int | None = None, trigger: dict | None = None):
@@ -280,17 +288,16 @@ def archive_landed(spark: SparkSession, root: str, max_records_per_file: int | N
 
 def count_landed(spark: SparkSession, root: str, trigger: dict | None = None):
     """Count the trending tokens of each batch of landed posts under ``root/totals``."""
-    sink = run.write_batch_result(f"{root}/totals")
+    add = totals.add_to(f"{root}/totals")
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        sink(hashtags.hashtag_totals(batch), batch_id)
+        add(hashtags.hashtag_totals(batch), batch_id)
 
     return run.each_batch(_landed(spark, root), count, f"{root}/checkpoints/totals", trigger=trigger)
 
 
 def landed_totals(spark: SparkSession, root: str) -> DataFrame:
-    partials = spark.read.schema(TRENDING).parquet(f"{root}/totals")
-    return partials.groupBy("hashtag").agg(F.sum("count").alias("count"))
+    return totals.current(spark, f"{root}/totals", TRENDING)
 
 
 def trending_with_archive(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
