@@ -49,13 +49,13 @@ def _ngrams(host: Column, path: Column) -> Column:
 def train(labelled: DataFrame) -> tuple[HashingTF, object | None]:
     """Fit the classifier on rows of ``host``, ``path`` and ``verdict``.
 
-    At most ``LABELLED_ROWS`` rows of each verdict are used, chosen by hash. Without rows of both
-    verdicts there is nothing to tell apart, and the model is None.
+    At most ``LABELLED_ROWS`` different rows of each verdict are used, chosen by hash. Without rows of
+    both verdicts there is nothing to tell apart, and the model is None.
     """
     hashing = HashingTF(inputCol="grams", outputCol="features", numFeatures=FEATURES, binary=True)
     sample = None
     for verdict in (ALLOW, BLOCK):
-        some = labelled.where(F.col("verdict") == verdict).orderBy(F.xxhash64("host", "path")).limit(LABELLED_ROWS)
+        some = labelled.where(F.col("verdict") == verdict).distinct().orderBy(F.xxhash64("host", "path")).limit(LABELLED_ROWS)
         sample = some if sample is None else sample.unionByName(some)
     rows = hashing.transform(sample.select(_ngrams(F.col("host"), F.col("path")).alias("grams"), (F.col("verdict") == BLOCK).cast("double").alias("label"))).cache()
     try:

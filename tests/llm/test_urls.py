@@ -46,3 +46,10 @@ def test_nothing_to_learn_from(spark):
     pages = spark.createDataFrame([(1, "http://a.org/x"), (2, None)], "page_id int, url string")
     assert {r.verdict for r in urls.judge(pages, queries.URL_RULES).collect()} == {"allow"}
     assert urls.judge(pages.limit(0), queries.URL_RULES).count() == 0
+
+
+def test_repeated_urls_count_once(spark, monkeypatch):
+    monkeypatch.setattr(urls, "LABELLED_ROWS", 30)
+    rows = [(f"{word}{i}.org", f"/{word}/{i}", verdict) for word, verdict in (("news", "allow"), ("casino", "block")) for i in range(25)]
+    once, often = (urls.train(spark.createDataFrame(rows * n, "host string, path string, verdict string"))[1] for n in (1, 20))
+    assert max(abs(a - b) for a, b in zip(once.coefficients, often.coefficients)) < 1e-6
