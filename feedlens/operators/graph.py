@@ -53,24 +53,27 @@ def page_rank(links: DataFrame, damping: float = 0.85, precision: float = 1e-4)
     reach all nodes alike, so they only scale the ranks: visits are summed without them and divided
     by their total at the end. Only nodes with links of their own pass visits on, so only these take
     part in the rounds, which end when what is still to come is below ``precision`` of each rank.
+
+    All joins are merge joins. A table of nodes is small on disk, but many times larger in the memory of
+    the driver, which would hold it for every step if it were broadcast.
     """
     spark = links.sparkSession
     out = links.groupBy("source").agg((damping / F.count("*")).alias("share"))
-    shares = write_version(spark, links.join(out, "source").select("source", "target", "share"), "rank-links")
+    shares = write_version(spark, links.join(out.hint("merge"), "source").select("source", "target", "share"), "rank-links")
     passing = write_version(spark, out.select("source"), "rank-nodes")
-    inner = write_version(spark, shares.join(passing.withColumnRenamed("source", "target"), "target", "left_semi"), "rank-inner-links")
+    inner = write_version(spark, shares.join(passing.withColumnRenamed("source", "target").hint("merge"), "target", "left_semi"), "rank-inner-links")
     ranks = passing.select(F.col("source").alias("node"), F.lit(1.0).alias("rank"))
     while True:
         for _ in range(STEPS_PER_ROUND):
             kept = ranks.select("node", F.lit(1 - damping).alias("part"), F.col("rank").alias("before"))
-            flow = inner.join(ranks, inner.source == ranks.node).select("target", F.col("rank") * F.col("share"), F.lit(None).cast("double"))
+            flow = inner.join(ranks.hint("merge"), inner.source == ranks.node).select("target", F.col("rank") * F.col("share"), F.lit(None).cast("double"))
             ranks = kept.unionAll(flow).groupBy("node").agg(F.sum("part").alias("rank"), F.max("before").alias("before"))
         ranks = write_version(spark, ranks, "ranks")
         moved = ranks.agg(F.max(F.abs(F.col("rank") - F.col("before")) / F.col("rank"))).first()[0]
         if (moved or 0.0) * damping / (1 - damping) <= precision:
             break
     own = links.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    flow = shares.join(ranks, shares.source == ranks.node).select(F.col("target").alias("node"), (F.col("rank") * F.col("share")).alias("part"), F.lit(1).alias("link"))
+    flow = shares.join(ranks.hint("merge"), shares.source == ranks.node).select(F.col("target").alias("node"), (F.col("rank") * F.col("share")).alias("part"), F.lit(1).alias("link"))
     parts = own.select("node", F.lit(1 - damping).alias("part"), F.lit(0).alias("link")).unionAll(flow)
     visits = write_version(spark, parts.groupBy("node").agg(F.sum("part").alias("rank"), F.sum("link").alias("links_in")), "visits")
     total = visits.agg(F.sum("rank")).first()[0]
