@@ -20,7 +20,7 @@ from feedlens import schemas, storage
 from feedlens.operators import counts, posts as post_ops, smoothing, windows
 from feedlens.plans import archive, flights, hashtags, posts, sentiment, words
 from feedlens.plans.words import WORD_PIECES_SQL
-from feedlens.sources import stream_table
+from feedlens.sources import read_table, stream_table
 from feedlens.streaming import run, totals
 
 TRENDING = T.StructType([T.StructField("hashtag", T.StringType()), T.StructField("count", T.LongType())])
@@ -374,9 +374,18 @@ def tick_window_stream(ticks: DataFrame, size_s: int = 10, slide_s: int = 5, del
     return windows.sliding_count(ticks, "event_time", ["value"], size_s, slide_s, delay)
 
 
-def monitored_tick_windows(spark: SparkSession, data_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Run the tick window stream to a file sink and return its progress, one row per micro-batch."""
-    ticks = stream_table(spark, data_dir, "ticks", max_files_per_trigger)
+#: Every batch saves the state of all partitions, however few ticks it brings.
+MONITORED_BATCHES = 20
+
+
+def monitored_tick_windows(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run the tick window stream to a file sink and return its progress, one row per micro-batch.
+
+    By default a batch takes one file, or an equal share of the files if there are more than
+    ``MONITORED_BATCHES``, so the time goes by the number of ticks and not by that of files.
+    """
+    files = len(read_table(spark, data_dir, "ticks").inputFiles())
+    ticks = stream_table(spark, data_dir, "ticks", max_files_per_trigger or max(1, -(-files // MONITORED_BATCHES)))
     with run.keeping_reports(spark):
         q = run.to_files(
             tick_window_stream(ticks),
