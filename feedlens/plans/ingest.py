@@ -77,7 +77,9 @@ def ingest(spark: SparkSession, data_dir: str, root: str, max_files_per_trigger:
 
     def settle(batch: DataFrame, number: int) -> None:
         session = batch.sparkSession
-        rows = sort_messages(batch).persist()
+        # Kept once, in parts of even size however large the files are; only malformed messages are still needed whole.
+        rows = sort_messages(batch).withColumn("value", F.when(F.col("outcome") == "malformed", F.col("value")))
+        rows = rows.hint("rebalance", "delivery_id").persist()
         try:
             rows.where("outcome = 'malformed'").select("delivery_id", "received_at", "value").write.mode("overwrite").parquet(f"{root}/quarantine/batch={number}")
             delivery = F.struct("received_at", "delivery_id", "outcome", "folder")

@@ -70,6 +70,14 @@ def test_each_message_goes_to_one_place_whatever_the_batches(spark, scratch):
         assert {r.value for r in bad} == {value for value, outcome in MESSAGES if outcome == "malformed"}
 
 
+def test_messages_of_one_file_are_settled_in_many_tasks(spark, scratch):
+    write(spark, scratch, [(i, "cut off {") for i in range(100)])
+    ingest.ingest(spark, scratch, f"{scratch}/out")
+    bad = spark.read.parquet(f"{scratch}/out/quarantine")
+    assert bad.count() == 100
+    assert len(bad.inputFiles()) > 1
+
+
 #: Made-up copies of posts that differ in text, hour or kind, so that it shows which delivery was taken.
 LATER = "Thu Jan 01 02:00:00 +0000 2026"
 COPIES = [
