@@ -95,7 +95,7 @@ def ingest(spark: SparkSession, data_dir: str, root: str, max_files_per_trigger:
 
             columns = [field.split()[0] for field in LOG.split(", ")]
             log = settled.select(*columns).unionByName(replaced.withColumn("outcome", F.lit("redelivery")).select(*columns))
-            log = log.withColumns({"span": F.shiftright("about", SPAN_BITS), "batch": F.lit(number)}).repartition("span")
+            log = log.withColumns({"span": F.shiftright("about", SPAN_BITS), "batch": F.lit(number)}).hint("rebalance", "span")
             log.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("span", "batch").parquet(f"{root}/outcomes")
 
             new = archive.as_records(archive.slim_rows(settled.where("outcome = 'archived'")))
