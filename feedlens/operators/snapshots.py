@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Collection
 from dataclasses import astuple, dataclass, field
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,10 +103,12 @@ def compact(spark: SparkSession, root: str) -> list[str]:
     crowded = [hour for hour, folders in hours.items() if sum(f.files for f in folders) > parts[hour]]
     if crowded:
         # One row per hour that is rewritten, from a list that the driver holds anyway.
-        needed = F.broadcast(spark.createDataFrame([(hour, parts[hour]) for hour in crowded], "folder string, parts long"))
+        first = accumulate((parts[hour] for hour in crowded), initial=0)
+        needed = F.broadcast(spark.createDataFrame([(hour, parts[hour], n) for hour, n in zip(crowded, first)], "folder string, parts long, first long"))
         rows = read(spark, root, crowded).withColumn("folder", hour_folder()).join(needed, "folder")
-        rows = rows.withColumn("part", F.pmod(F.xxhash64("value"), "parts"))
-        change(spark, root, rows.repartition("folder", "part"), replace=crowded)
+        # Each file has a task of its own, so that no task holds more of a larger archive.
+        part = F.col("first") + F.pmod(F.xxhash64("value"), "parts")
+        change(spark, root, rows.repartitionById(sum(parts[hour] for hour in crowded), part.cast("int")), replace=crowded)
     return crowded
 
 

@@ -1,6 +1,9 @@
 """Archives that change in whole steps: what readers see before, during and after a change."""
 
+from functools import reduce
+
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.operators import snapshots
@@ -38,6 +41,18 @@ def test_compaction_rewrites_only_crowded_hours(spark, scratch):
     assert len(snapshots.unused(spark, scratch)) == 3
 
 
+def test_compaction_gives_every_file_a_task(spark, scratch, monkeypatch):
+    monkeypatch.setattr(snapshots, "FILE_BYTES", 40)
+    for letters in ("abcdefghij", "klmnopqrst", "uvwxyz"):
+        rows = [records(spark, letters, "00"), *(records(spark, letters[:3], hour) for hour in ("01", "02", "03"))]
+        snapshots.change(spark, scratch, reduce(DataFrame.unionByName, rows).coalesce(1))
+    assert len(snapshots.compact(spark, scratch)) == 4
+    assert sorted(f.files for f in snapshots.current(spark, scratch).folders) == [1, 1, 1, 2]
+    files = snapshots.read(spark, scratch).select(F.input_file_name()).distinct().collect()
+    assert len({name.rsplit("/", 1)[1].split("-")[1] for (name,) in files}) == 5  # "part-<task>-..."
+    assert values(spark, scratch) == sorted("abcdefghijklmnopqrstuvwxyz" + 3 * "abcklmuvw")
+
+
 def test_stopped_change_leaves_the_archive_whole(spark, scratch, monkeypatch):
     snapshots.change(spark, scratch, records(spark, "abc"))
     ids = spark.createDataFrame([("b",)], "id string")
