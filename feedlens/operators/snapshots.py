maintain_archive: settle the log once and rewrite each hour once

Symptom: Maintaining the archive read the log of outcomes three times, and hours with deleted posts were written once without them and again to merge their files.
Evidence: Over 489,600 messages maintain_archive read 3,338,601 rows, shuffled 277 MB and took 61.6 CPU seconds and 0.46 GB of disk.
Fix: The deleted posts and their hours are written as a small table that the later steps read, and removal merges the files of the hours it rewrites anyway.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1046 -> 958 s, shuffle 2.90 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 15.93 -> 9.35 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 177 -> 143 MB; at 6 GB of input CPU 3555 -> 2612 s, shuffle 17.28 -> 9.75 GB, spill 0.00 -> 0.00 GB, read 95.71 -> 56.04 GB, longest task 38 -> 34 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1084 -> 831 s, shuffle 2.90 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 15.98 -> 9.35 GB, longest task 30 -> 25 s, peak JVM execution memory of a task 177 -> 143 MB.

@@ -94,36 +94,53 @@ def change(spark: SparkSession, root: str, records: DataFrame, replace: Collecti
     tables.update(spark, f"{root}/_manifest", lambda _: spark.createDataFrame(now, MANIFEST).coalesce(1))
 
 
+def _files_needed(folders: Collection[Folder]) -> dict[str, int]:
+    """How many files the text of each hour needs."""
+    sizes: dict[str, int] = {}
+    for folder in folders:
+        sizes[folder.hour] = sizes.get(folder.hour, 0) + folder.bytes
+    return {hour: 1 + size // FILE_BYTES for hour, size in sizes.items()}
+
+
+def _merged(records: DataFrame, parts: dict[str, int]) -> DataFrame:
+    """The records dealt out so that each hour is written as so many files as ``parts`` gives it."""
+    # One row per hour that is rewritten, from a list that the driver holds anyway.
+    first = accumulate(parts.values(), initial=0)
+    rows = [(hour, n, start) for (hour, n), start in zip(parts.items(), first)]
+    needed = F.broadcast(records.sparkSession.createDataFrame(rows, "folder string, parts long, first long"))
+    # Each file has a task of its own, so that no task holds more of a larger archive.
+    part = F.col("first") + F.pmod(F.xxhash64("value"), "parts")
+    return records.withColumn("folder", hour_folder()).join(needed, "folder").repartitionById(sum(parts.values()), part.cast("int"))
+
+
 def compact(spark: SparkSession, root: str) -> list[str]:
     """Merge the files of every hour that has more than its size needs; return these hours."""
-    hours: dict[str, list[Folder]] = {}
-    for folder in current(spark, root).folders:
-        hours.setdefault(folder.hour, []).append(folder)
-    parts = {hour: 1 + sum(f.bytes for f in parts) // FILE_BYTES for hour, parts in hours.items()}
-    crowded = [hour for hour, folders in hours.items() if sum(f.files for f in folders) > parts[hour]]
+    folders = current(spark, root).folders
+    files: dict[str, int] = {}
+    for folder in folders:
+        files[folder.hour] = files.get(folder.hour, 0) + folder.files
+    crowded = {hour: parts for hour, parts in _files_needed(folders).items() if files[hour] > parts}
     if crowded:
-        # One row per hour that is rewritten, from a list that the driver holds anyway.
-        first = accumulate((parts[hour] for hour in crowded), initial=0)
-        needed = F.broadcast(spark.createDataFrame([(hour, parts[hour], n) for hour, n in zip(crowded, first)], "folder string, parts long, first long"))
-        rows = read(spark, root, crowded).withColumn("folder", hour_folder()).join(needed, "folder")
-        # Each file has a task of its own, so that no task holds more of a larger archive.
-        part = F.col("first") + F.pmod(F.xxhash64("value"), "parts")
-        change(spark, root, rows.repartitionById(sum(parts[hour] for hour in crowded), part.cast("int")), replace=crowded)
-    return crowded
+        rows = _records(spark, root, [f for f in folders if f.hour in crowded])
+        change(spark, root, _merged(rows, crowded), replace=crowded)
+    return list(crowded)
 
 
-def remove(spark: SparkSession, root: str, ids: DataFrame, record_id: Column, hours: Collection[str] | None = None) -> list[str]:
+def remove(spark: SparkSession, root: str, ids: DataFrame, record_id: Column, hours: Collection[str] | None = None, merge: bool = False) -> list[str]:
     """Take out all records whose ``record_id`` is in the only column of ``ids``; return the hours rewritten.
 
-    ``hours`` names the hour folders to search, if not all.
+    ``hours`` names the hour folders to search, if not all. With ``merge``, the hours rewritten get no more files
+    than their size needs, so that ``compact`` need not write them again.
     """
     gone = ids.toDF("gone").where("gone is not null").distinct()
-    held = read(spark, root, hours).select(hour_folder().alias("folder"), record_id.alias("gone")).join(gone, "gone", "left_semi")
-    touched = [r["folder"] for r in held.select("folder").distinct().collect()]
+    folders = [f for f in current(spark, root).folders if hours is None or f.hour in hours]
+    held = _records(spark, root, folders).select(hour_folder().alias("folder"), record_id.alias("gone")).join(gone, "gone", "left_semi")
+    touched = {r["folder"] for r in held.select("folder").distinct().collect()}
     if touched:
-        left = read(spark, root, touched)
-        change(spark, root, left.join(gone, record_id == F.col("gone"), "left_anti"), replace=touched)
-    return touched
+        folders = [f for f in folders if f.hour in touched]
+        left = _records(spark, root, folders).join(gone, record_id == F.col("gone"), "left_anti")
+        change(spark, root, _merged(left, _files_needed(folders)) if merge else left, replace=touched)
+    return list(touched)
 
 
 def unused(spark: SparkSession, root: str) -> list[str]:

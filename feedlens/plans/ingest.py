@@ -136,8 +136,11 @@ def maintain(spark: SparkSession, data_dir: str, root: str, max_files_per_trigge
     ingest(spark, data_dir, root, max_files_per_trigger)
     log = read_outcomes(spark, root)
     deleted = log.where("outcome = 'notice' and about is not null").select("about").distinct()
-    hours = log.where("outcome = 'archived'").join(deleted, "about", "left_semi").select("folder").distinct()
-    snapshots.remove(spark, f"{root}/posts", deleted, archive.record_id(), hours=[r["folder"] for r in hours.collect()])
+    held = log.where("outcome = 'archived'").join(deleted, "about", "left_semi").select("about", "folder")
+    # Written, so that the log is read once for all that follows.
+    gone = tables.write_version(spark, deleted.withColumn("folder", F.lit(None).cast("string")).unionByName(held), "deleted-posts")
+    hours = [r["folder"] for r in gone.where("folder is not null").select("folder").distinct().collect()]
+    snapshots.remove(spark, f"{root}/posts", gone.select("about"), archive.record_id(), hours=hours, merge=True)
     snapshots.compact(spark, f"{root}/posts")
     return snapshots.read(spark, f"{root}/posts")
 

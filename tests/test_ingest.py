@@ -116,6 +116,19 @@ def test_maintained_archive(spark, scratch):
     assert snapshots.current(spark, f"{root}/posts") == state
 
 
+def test_maintenance_rewrites_an_hour_once(spark, scratch):
+    """Of the first hour, one post is deleted; the second only has too many files."""
+    later = "Thu Jan 01 02:00:00 +0000 2026"
+    write(spark, scratch, [(i, post(i, created_at=CREATED if i % 2 else later)) for i in range(40)])
+    write(spark, scratch, [(40, '{"delete": {"status": {"id": 7}}}'), (41, '{"delete": {"status": {"id": 41}}}')])
+    root = f"{scratch}/out"
+    found = ingest.maintain(spark, scratch, root)
+    assert sorted(r[0] for r in found.select(archive.record_id()).collect()) == [i for i in range(40) if i != 7]
+    # The hour as it was taken in, and as it is now.
+    hours = [path.split("/change=")[1].split("/", 1)[1] for path in snapshots.unused(spark, f"{root}/posts")]
+    assert len(hours) == len(set(hours)) == 2
+
+
 def test_maintained_feed_equals_ingested_less_deleted(spark, sf001):
     gone = {r.post_id for r in ingest.deleted_ids(load_feed(spark, sf001)).collect()}
     kept = {r.delivery_id for r in ingest.ingest_feed(spark, sf001).where("outcome = 'archived'").collect()}

@@ -53,6 +53,20 @@ def test_compaction_gives_every_file_a_task(spark, scratch, monkeypatch):
     assert values(spark, scratch) == sorted("abcdefghijklmnopqrstuvwxyz" + 3 * "abcklmuvw")
 
 
+def test_removal_can_merge_the_files_it_rewrites(spark, scratch):
+    """Compaction then finds nothing to do, and each hour is written once instead of twice."""
+    for hour in ("01", None):
+        snapshots.change(spark, scratch, records(spark, ["a", "b", "b", "", "c", "d"], hour).repartition(3))
+    snapshots.change(spark, scratch, records(spark, ["e"], "03").coalesce(1))
+    ids = spark.createDataFrame([("b",), ("b",), (None,), ("e",), ("x",)], "id string")
+    assert len(snapshots.remove(spark, scratch, ids, F.col("value"), merge=True)) == 3
+    state = snapshots.current(spark, scratch)
+    assert [f.files for f in state.folders] == [1, 1]
+    assert values(spark, scratch) == sorted(["a", "", "c", "d"] * 2)
+    assert snapshots.compact(spark, scratch) == [] == snapshots.remove(spark, scratch, ids, F.col("value"), merge=True)
+    assert snapshots.current(spark, scratch) == state
+
+
 def test_stopped_change_leaves_the_archive_whole(spark, scratch, monkeypatch):
     snapshots.change(spark, scratch, records(spark, "abc"))
     ids = spark.createDataFrame([("b",)], "id string")
