ingest_feed: keep only what is written later, and work out each hour once

Symptom: The ingest shuffled and cached whole reposted posts and the text of dropped ones, worked out each post's hour twice, and looked for earlier deliveries before there were any.
Evidence: Over 489,600 messages ingest_feed shuffled 143 MB and cached 131 MB of messages and 49 MB of first deliveries; it took 43.8 CPU seconds and 15.1 s.
Fix: Of each message only the fields of archived posts and the text of malformed messages are kept, the archive takes over the hour already found, and the first batch skips the search for earlier deliveries.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 689 -> 752 s, shuffle 1.49 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 9.97 -> 5.02 GB, longest task 24 -> 27 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 2188 -> 1965 s, shuffle 8.88 -> 6.27 GB, spill 0.00 -> 0.00 GB, read 59.88 -> 30.12 GB, longest task 33 -> 32 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 779 -> 716 s, shuffle 1.49 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 10.00 -> 5.02 GB, longest task 27 -> 25 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -8,6 +8,8 @@ against folder names, so only the folders in range are listed and scanned.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,12 +42,14 @@ def archive_rows(p: DataFrame, keywords: str | None = "", tz: str = "UTC") -> Da
     return slim_rows(kept, tz)
 
 
-def slim_rows(kept: DataFrame, tz: str = "UTC") -> DataFrame:
-    """Each post's delivery, hour folder in ``tz`` and archived JSON record."""
-    ts = records.post_time("created_at")
+def slim_rows(kept: DataFrame, tz: str = "UTC", hour: Sequence[str] = ()) -> DataFrame:
+    """Each post's delivery, hour folder in ``tz`` and archived JSON record.
+
+    ``hour`` names the columns that hold the hour folder, if it is known already.
+    """
     return kept.select(
         "delivery_id",
-        *records.hour_parts(ts, tz),
+        *(hour or records.hour_parts(records.post_time("created_at"), tz)),
         records.to_json_lines(records.slim_post(F.struct(*SLIM_FIELDS)))
         .alias("record"),
     )

@@ -25,6 +25,7 @@ NOTICE = T.StructType([T.StructField("delete", T.StructType([T.StructField("stat
 
 #: ``about`` is the id of the post, or of the post that a notice deletes; ``folder`` the post's hour folder.
 LOG = "delivery_id long, received_at timestamp, about long, outcome string, folder string"
+LOG_COLUMNS = [field.split()[0] for field in LOG.split(", ")]
 #: Post ids that agree above these bits share a folder of the log: about 35 minutes of posts.
 SPAN_BITS = 43
 
@@ -53,14 +54,23 @@ def sort_messages(feed: DataFrame) -> DataFrame:
     return rows.withColumns({"about": about} | parts).withColumn("folder", snapshots.hour_folder())
 
 
+def to_write(rows: DataFrame) -> DataFrame:
+    """What is still needed of sorted messages: the text of malformed ones, and the archived fields of archived posts."""
+    needed = {"value": "malformed"} | dict.fromkeys(archive.SLIM_FIELDS, "archived")
+    fields = (F.when(F.col("outcome") == outcome, F.col(name)).alias(name) for name, outcome in needed.items())
+    return rows.select(*LOG_COLUMNS, *snapshots.HOUR, *fields)
+
+
 def _is_post() -> Column:
     return F.col("outcome").isin("archived", "dropped", "redelivery")
 
 
 def _earlier(spark: SparkSession, root: str, batch: int, rows: DataFrame) -> DataFrame:
     """The posts logged before ``batch`` whose ids are near those in ``rows``."""
-    spans = rows.where(_is_post()).select(F.shiftright("about", SPAN_BITS).alias("span")).distinct().collect()
-    paths = storage.existing(spark, (f"{root}/outcomes/span={r['span']}" for r in spans))
+    paths = storage.existing(spark, [f"{root}/outcomes"])
+    if paths:
+        spans = rows.where(_is_post()).select(F.shiftright("about", SPAN_BITS).alias("span")).distinct().collect()
+        paths = storage.existing(spark, (f"{root}/outcomes/span={r['span']}" for r in spans))
     if not paths:
         return spark.createDataFrame([], LOG)
     log = spark.read.schema(f"{LOG}, batch long").option("basePath", f"{root}/outcomes").parquet(*paths)
@@ -77,28 +87,27 @@ def ingest(spark: SparkSession, data_dir: str, root: str, max_files_per_trigger:
 
     def settle(batch: DataFrame, number: int) -> None:
         session = batch.sparkSession
-        # Kept once, in parts of even size however large the files are; only malformed messages are still needed whole.
-        rows = sort_messages(batch).withColumn("value", F.when(F.col("outcome") == "malformed", F.col("value")))
-        rows = rows.hint("rebalance", "delivery_id").persist()
+        # Kept once, in parts of even size however large the files are.
+        rows = to_write(sort_messages(batch)).hint("rebalance", "delivery_id").persist()
         try:
             rows.where("outcome = 'malformed'").select("delivery_id", "received_at", "value").write.mode("overwrite").parquet(f"{root}/quarantine/batch={number}")
             delivery = F.struct("received_at", "delivery_id", "outcome", "folder")
             now = rows.where(_is_post()).groupBy("about").agg(F.min(delivery).alias("now"))
             before = _earlier(session, root, number, rows).groupBy("about").agg(F.min(delivery).alias("before"))
             # The posts whose earliest delivery so far is in this batch, and what they replace.
-            first = now.join(before, "about", "left").where("before is null or now < before").persist()
+            first = now.join(before, "about", "left").where("before is null or now < before")
+            first = first.select("about", F.col("now.delivery_id").alias("winner"), "before").persist()
             replaced = first.where("before is not null").select("about", "before.*")
 
-            winners = first.select(F.col("now.delivery_id").alias("winner"))
+            winners = first.select("winner")
             settled = rows.join(winners, F.col("delivery_id") == F.col("winner"), "left")
             settled = settled.withColumn("outcome", F.when(_is_post() & F.col("winner").isNull(), "redelivery").otherwise(F.col("outcome")))
 
-            columns = [field.split()[0] for field in LOG.split(", ")]
-            log = settled.select(*columns).unionByName(replaced.withColumn("outcome", F.lit("redelivery")).select(*columns))
+            log = settled.select(*LOG_COLUMNS).unionByName(replaced.withColumn("outcome", F.lit("redelivery")).select(*LOG_COLUMNS))
             log = log.withColumns({"span": F.shiftright("about", SPAN_BITS), "batch": F.lit(number)}).hint("rebalance", "span")
             log.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("span", "batch").parquet(f"{root}/outcomes")
 
-            new = archive.as_records(archive.slim_rows(settled.where("outcome = 'archived'")))
+            new = archive.as_records(archive.slim_rows(settled.where("outcome = 'archived'"), hour=snapshots.HOUR))
             gone = replaced.where("outcome = 'archived'")
             hours = [r["folder"] for r in gone.select("folder").distinct().collect()]
             if hours:

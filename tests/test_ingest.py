@@ -78,6 +78,19 @@ def test_messages_of_one_file_are_settled_in_many_tasks(spark, scratch):
     assert len(bad.inputFiles()) > 1
 
 
+def test_only_what_is_written_is_kept(spark):
+    """A batch holds no reposted posts, no text of dropped ones, and each hour is worked out once."""
+    start = datetime(2026, 1, 1)
+    feed = spark.createDataFrame([(i, start, value) for i, (value, _) in enumerate(MESSAGES)], schemas.POST_FEED)
+    rows = ingest.sort_messages(feed)
+    kept = ingest.to_write(rows)
+    assert not {"retweeted_status", "in_reply_to_screen_name"} & set(kept.columns)
+    for row in kept.collect():
+        assert (row["value"] is not None, row["text"] is not None) == (row["outcome"] == "malformed", row["outcome"] == "archived")
+    slim = archive.slim_rows(kept.where("outcome = 'archived'"), hour=snapshots.HOUR)
+    assert sorted(slim.collect(), key=str) == sorted(archive.slim_rows(rows.where("outcome = 'archived'")).collect(), key=str)
+
+
 #: Made-up copies of posts that differ in text, hour or kind, so that it shows which delivery was taken.
 LATER = "Thu Jan 01 02:00:00 +0000 2026"
 COPIES = [
