@@ -113,7 +113,11 @@ def _stripes(piece: pa.RecordBatch, length: int, frequent: _Frequent | None) ->
 
 
 def _count(texts: DataFrame, length: int, least: int, frequent: _Frequent | None) -> DataFrame:
-    """The added-up stripes of phrases of ``length`` words: ``total`` of all, and ``next`` with those seen ``least`` times."""
+    """The added-up stripes of phrases of ``length`` words: ``next`` has those seen ``least`` times.
+
+    Stripes of single words also have the ``total`` of all. Of longer phrases most are rare, and are dropped as soon as
+    they are added up.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,11 +127,11 @@ def _count(texts: DataFrame, length: int, least: int, frequent: _Frequent | None
     # All three groupings keep a prefix's part together, so stripes are shuffled once.
     stripes = texts.mapInArrow(run, STRIPE).repartition("lang", "prefix", "part")
     words = stripes.select("lang", "prefix", "part", F.inline("next")).groupBy("lang", "prefix", "part", "word").agg(F.sum("n").alias("n"))
-    often = F.collect_list(F.when(F.col("n") >= least, F.struct("word", "n")))
-    merged = words.groupBy("lang", "prefix", "part").agg(F.sum("n").alias("total"), often.alias("next"))
+    total = [F.sum("n").alias("total")] if length == 1 else []
     if length > 1:
-        merged = merged.where(F.size("next") > 0)
-    return stored(merged, "phrase-stripes")
+        words = words.where(F.col("n") >= least)
+    often = F.collect_list(F.when(F.col("n") >= least, F.struct("word", "n")))
+    return stored(words.groupBy("lang", "prefix", "part").agg(*total, often.alias("next")), "phrase-stripes")
 
 
 def _phrases(stripes: DataFrame) -> DataFrame:

@@ -56,6 +56,18 @@ def test_split_stripes_and_long_ids(spark):
     assert sorted(tuple(r) for r in phrases.collocations(docs, least=5).collect()) == expected(rows, 2000, 5)
 
 
+def test_rare_phrases_go_before_stripes_are_rebuilt(spark, monkeypatch):
+    """Most longer phrases are rare; gathering them by prefix would cost as much as counting them."""
+    written, stored = [], phrases.stored
+    monkeypatch.setattr(phrases, "stored", lambda df, purpose: written.append(df) or stored(df, purpose))
+    docs = spark.createDataFrame([("en", "to be or not to be")] * 3 + [(None, None), ("en", "to be rare")], "lang string, text string")
+    assert sorted(tuple(r) for r in phrases.collocations(docs, least=3).collect()) == expected([tuple(r) for r in docs.collect()], 2000, 3)
+    plans = [df._jdf.queryExecution().optimizedPlan().toString().splitlines() for df in written]
+    assert len(plans) == 5
+    for plan in plans[1:]:
+        assert plan[0].startswith("Aggregate") and "Filter" in plan[1] and ">= 3" in plan[1]
+
+
 def test_empty_table(spark):
     assert phrases.collocations(spark.createDataFrame([], "lang string, text string, n long")).collect() == []
 
